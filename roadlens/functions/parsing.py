@@ -30,8 +30,9 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A time stamp as written in reading lines: YYYY-MM-DDThh:mm:ss.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-# A complete JSON string literal (and nothing else).
-JSON_STRING_PATTERN = r'^"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"\z'
+# A complete JSON string literal (and nothing else). Possessive quantifiers keep
+# the regex engine from recursing once per character on long payloads.
+JSON_STRING_PATTERN = r'^"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"\z'
 
 
 def split_fields(line: Column) -> Column:
