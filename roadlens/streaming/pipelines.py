@@ -1,0 +1,169 @@
+"""Streaming jobs over the message feed other than the monitor.
+
+* ``start_enriched``  -- active decoded readings joined to segment metadata;
+* ``start_ingest``    -- decoded readings and the quarantine of bad messages;
+* ``start_current_state`` -- newest reading per segment, upserted as messages arrive;
+* ``start_street_windows`` -- per street and 15-minute event-time window, emitted once final;
+* ``start_scoring``   -- every decoded reading scored by a fitted regression model.
+
+File outputs use Spark's file sink, which commits each micro-batch through a
+metadata log: a restarted query neither loses nor repeats rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from roadlens.operators.decode import decode_messages, decoded_readings
+from roadlens.operators.joins import BROADCAST_ROW_LIMIT, enrich
+from roadlens.operators.filters import same_street
+from roadlens.plans.regression import score
+from roadlens.schemas import MEASURES, SEGMENT_ATTRIBUTES
+from roadlens.streaming import store
+from roadlens.streaming.monitor import BATCH_INTERVAL
+
+WINDOW = "15 minutes"
+WINDOW_MICROS = 15 * 60 * 1_000_000
+MAX_LATENESS_SECONDS = 3_600
+# Event-time watermark delay: a little beyond the lateness rule, so the watermark
+# never drops a reading that the rule keeps.
+WINDOW_WATERMARK = "65 minutes"
+
+
+def _file_sink(df: DataFrame, path: str, checkpoint_dir: str, trigger: dict | None, partition_by=()):
+    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return writer.trigger(**(trigger or {"processingTime": BATCH_INTERVAL})).start(path)
+
+
+# --- enriched readings --------------------------------------------------------
+
+
+def enriched_stream(feed: DataFrame, segments: DataFrame, broadcast_max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Active decoded readings paired with every segment row of the same id."""
+    active = (
+        decoded_readings(feed)
+        .where(F.col("vehicle_count") > 0)
+        .withColumn("batch_start", F.window("arrived_at", BATCH_INTERVAL).start)
+        .select("message_id", "batch_start", "report_id", *MEASURES)
+    )
+    joined = enrich(active, segments, broadcast_max_rows=broadcast_max_rows)
+    return joined.select("message_id", "batch_start", "report_id", *MEASURES, *SEGMENT_ATTRIBUTES)
+
+
+def start_enriched(feed, segments, output_dir, checkpoint_dir, trigger=None) -> StreamingQuery:
+    return _file_sink(enriched_stream(feed, segments), output_dir, checkpoint_dir, trigger)
+
+
+# --- ingest -------------------------------------------------------------------
+
+
+def ingest_rows(feed: DataFrame) -> DataFrame:
+    """Decoded readings and quarantined messages in one frame, told apart by ``outcome``."""
+    d = decode_messages(feed)
+    return d.select(
+        "message_id",
+        "arrived_at",
+        "report_id",
+        *MEASURES,
+        F.when(~F.col("valid"), F.col("value")).alias("value"),
+        F.when(F.col("valid"), F.lit("typed")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+
+
+def start_ingest(feed, output_dir, checkpoint_dir, trigger=None) -> StreamingQuery:
+    """Append typed readings to ``outcome=typed`` and bad messages to ``outcome=quarantine``."""
+    return _file_sink(ingest_rows(feed), output_dir, checkpoint_dir, trigger, partition_by=("outcome",))
+
+
+# --- current state ------------------------------------------------------------
+
+
+def newest_per_segment(feed: DataFrame) -> DataFrame:
+    """Streaming aggregate: per segment id, the valid reading with the latest time stamp.
+
+    Ties go to the later arrival, then the larger message id. State holds one
+    row per segment id; a late, older reading changes nothing.
+    """
+    d = decoded_readings(feed, with_event_time=True)
+    newest = F.max(F.struct("event_time", "arrived_at", "message_id", *MEASURES))
+    return d.groupBy("report_id").agg(newest.alias("r")).select(
+        "report_id", "r.event_time", *[f"r.{m}" for m in MEASURES], "r.message_id", "r.arrived_at"
+    )
+
+
+def start_current_state(feed, output_dir, checkpoint_dir, trigger=None) -> StreamingQuery:
+    """Upsert the changed segments of every trigger into the current-state table at ``output_dir``."""
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        store.write_batch(changed.withColumn("id", F.col("report_id")), output_dir, batch_id)
+
+    writer = (
+        newest_per_segment(feed).writeStream.outputMode("update")
+        .foreachBatch(upsert)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    return writer.trigger(**(trigger or {"processingTime": BATCH_INTERVAL})).start()
+
+
+# --- event-time windows -----------------------------------------------------------
+
+
+def timely_street_readings(feed: DataFrame, segments: DataFrame, max_lateness_seconds: int = MAX_LATENESS_SECONDS):
+    """Valid readings that arrived within the lateness limit, on one-street segments."""
+    d = decoded_readings(feed, with_event_time=True)
+    lag = F.unix_micros("arrived_at") - F.unix_micros("event_time")
+    timely = d.where(lag <= F.lit(max_lateness_seconds * 1_000_000))
+    joined = enrich(timely.select("message_id", "arrived_at", "event_time", "report_id", *MEASURES), segments)
+    return same_street(joined)
+
+
+def window_stats(street_rows: DataFrame) -> DataFrame:
+    """Per 15-minute event-time window and street: rows, mean speed, vehicles."""
+    return (
+        street_rows.groupBy(F.window("event_time", WINDOW).alias("w"), "street")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("avg_speed").alias("avg_speed_avg"),
+            F.sum("vehicle_count").alias("vehicle_count_sum"),
+        )
+        .select(F.col("w.start").alias("window_start"), "street", "n", "avg_speed_avg", "vehicle_count_sum")
+    )
+
+
+def start_street_windows(feed, segments, output_dir, checkpoint_dir, trigger=None) -> StreamingQuery:
+    """Emit each (window, street) row once the watermark has passed the window's end."""
+    rows = timely_street_readings(feed, segments).withWatermark("event_time", WINDOW_WATERMARK)
+    return _file_sink(window_stats(rows), output_dir, checkpoint_dir, trigger)
+
+
+def open_windows(feed: DataFrame, segments: DataFrame, watermark_micros: int | None) -> DataFrame:
+    """Windows still open when a bounded feed ends, computed from the stored feed.
+
+    At the end of a bounded input no later reading can change any window, so
+    those that the watermark had not yet closed are final too. Only windows
+    ending after ``watermark_micros`` are computed (all when it is ``None``).
+    """
+    rows = timely_street_readings(feed, segments)
+    stats = window_stats(rows)
+    if watermark_micros is None:
+        return stats
+    window_end = F.unix_micros("window_start") + F.lit(WINDOW_MICROS)
+    return stats.where(window_end > F.lit(watermark_micros))
+
+
+# --- scoring ---------------------------------------------------------------------
+
+
+def scored_stream(feed: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every decoded reading (no vehicle filter, no join) with the model's prediction."""
+    rows = decoded_readings(feed).select("message_id", "avg_measured_time", "avg_speed")
+    return score(model, rows).select("message_id", "avg_measured_time", "avg_speed", "prediction")
+
+
+def start_scoring(feed, model, output_dir, checkpoint_dir, trigger=None) -> StreamingQuery:
+    return _file_sink(scored_stream(feed, model), output_dir, checkpoint_dir, trigger)
