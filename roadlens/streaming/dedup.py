@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from roadlens.session import ship_package
+
 REDELIVERY_SECONDS = 600
 _WINDOW_US = REDELIVERY_SECONDS * 1_000_000
 
@@ -79,6 +81,7 @@ def _dedup_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 def drop_redeliveries_stream(feed: DataFrame, slack: str = "10 minutes") -> DataFrame:
     """Streaming form of :func:`drop_redeliveries`, with state that expires per payload."""
+    ship_package(feed.sparkSession)
     return (
         feed.select("message_id", "value", "arrived_at", F.unix_micros("arrived_at").alias("arrival_us"))
         .withWatermark("arrived_at", slack)
