@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -66,28 +65,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of a local session.
-
-    Only jobs that run Python on executors (pandas state functions) need it.
-    Cluster deployments ship the package with ``--py-files`` or the executor
-    image, so a cluster session is left alone.
-    """
-    sc = spark.sparkContext
-    if not _is_local(spark) or sc.applicationId in _SHIPPED:
-        return
-    package = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(package)
-    archive = os.path.join(tempfile.mkdtemp(prefix="roadlens-pkg-"), "roadlens.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, files in os.walk(package):
-            for name in files:
-                if name.endswith(".py"):
-                    path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, parent))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)

@@ -2,95 +2,101 @@
 
 A message is a redelivery when an earlier message (by arrival time, then
 message id) has exactly the same payload and arrived at most ten minutes before
-it -- whether or not that earlier copy was itself kept. Only the latest earlier
-copy matters, so the rule needs one time stamp of state per payload.
-
-``drop_redeliveries_stream`` keeps that time stamp in Structured Streaming
-state (``applyInPandasWithState``) and lets it expire ten minutes after the
-payload was last seen, so state stays bounded by the payloads of the last ten
-minutes. It assumes messages are consumed in arrival order, as a feed read in
-offset order is.
-
-``drop_redeliveries`` is the same rule for a stored feed, written as two
-aggregations over ten-minute buckets: within one bucket every copy after the
-first is a redelivery; the first copy is one only if the previous bucket's last
-copy arrived within ten minutes. No group ever holds more than one payload's
-copies of one bucket, and the partial aggregations combine a hot payload
-inside each task.
+it -- whether or not that earlier copy was itself kept.
+
+Both forms below cut arrival time into ten-minute buckets. Inside one bucket
+every copy after the first is a redelivery, since it trails the first by less
+than ten minutes. The first copy of a bucket is a redelivery only when the
+previous bucket's last copy arrived at most ten minutes before it; older
+buckets are further away. So the rule needs, per payload and bucket, only the
+first copy and the last arrival -- two mergeable aggregates -- and no group
+ever holds more than one payload's copies of one bucket.
+
+``drop_redeliveries`` applies the rule to a stored feed (two aggregations and
+one equi-join). ``drop_redeliveries_stream`` applies it to a live feed with two
+chained stateful aggregations and no Python: buckets per payload, then
+20-minute windows sliding by 10 minutes that pair each bucket with the one
+before it. The watermark on arrival time closes buckets and pairs, so state
+holds only the payloads of the last few buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from roadlens.session import ship_package
 
 REDELIVERY_SECONDS = 600
-_WINDOW_US = REDELIVERY_SECONDS * 1_000_000
-
-OUTPUT_SCHEMA = "message_id long, value string, arrived_at timestamp"
-STATE_SCHEMA = "last_arrival_us long"
+_WIDTH_US = REDELIVERY_SECONDS * 1_000_000
+_BUCKET = "10 minutes"
+_PAIR = "20 minutes"
 
 
-def drop_redeliveries(feed: DataFrame, seconds: int = REDELIVERY_SECONDS) -> DataFrame:
-    """Messages that are not redeliveries, from a stored feed."""
-    width = seconds * 1_000_000
+def _bucket_firsts(feed: DataFrame) -> DataFrame:
     us = F.unix_micros("arrived_at")
-    buckets = feed.select("value", (us - F.pmod(us, F.lit(width))).alias("bucket"), "arrived_at", "message_id", us.alias("us"))
-    per_bucket = buckets.groupBy("value", "bucket").agg(
+    buckets = feed.select(
+        "value", (us - F.pmod(us, F.lit(_WIDTH_US))).alias("bucket"), "arrived_at", "message_id", us.alias("us")
+    )
+    return buckets.groupBy("value", "bucket").agg(
         F.min(F.struct("arrived_at", "message_id")).alias("first"),
         F.min("us").alias("first_us"),
         F.max("us").alias("last_us"),
     )
+
+
+def drop_redeliveries(feed: DataFrame) -> DataFrame:
+    """Messages that are not redeliveries, from a stored feed."""
+    per_bucket = _bucket_firsts(feed)
     previous = per_bucket.select(
-        "value", (F.col("bucket") + F.lit(width)).alias("bucket"), F.col("last_us").alias("prev_last_us")
+        "value", (F.col("bucket") + F.lit(_WIDTH_US)).alias("bucket"), F.col("last_us").alias("prev_last_us")
     )
     kept = per_bucket.join(previous, ["value", "bucket"], "left").where(
-        F.col("prev_last_us").isNull() | (F.col("first_us") - F.col("prev_last_us") > F.lit(width))
+        F.col("prev_last_us").isNull() | (F.col("first_us") - F.col("prev_last_us") > F.lit(_WIDTH_US))
     )
-    return kept.select(F.col("first.message_id").alias("message_id"), "value", F.col("first.arrived_at").alias("arrived_at"))
-
-
-def _dedup_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frame = pd.concat(list(batches), ignore_index=True)
-    if frame.empty:
-        return
-    frame = frame.sort_values(["arrival_us", "message_id"], kind="stable")
-    arrivals = frame["arrival_us"].to_numpy(dtype=np.int64)
-    last = state.get[0] if state.exists else None
-    previous = np.empty_like(arrivals)
-    previous[0] = np.iinfo(np.int64).min // 2 if last is None else last
-    previous[1:] = arrivals[:-1]
-    keep = (arrivals - previous) > _WINDOW_US
-    newest = int(arrivals.max())
-    state.update((newest,))
-    state.setTimeoutTimestamp(newest // 1_000 + REDELIVERY_SECONDS * 1_000)
-    out = frame.loc[keep, ["message_id", "value", "arrived_at"]]
-    if not out.empty:
-        yield out
-
-
-def drop_redeliveries_stream(feed: DataFrame, slack: str = "10 minutes") -> DataFrame:
-    """Streaming form of :func:`drop_redeliveries`, with state that expires per payload."""
-    ship_package(feed.sparkSession)
-    return (
-        feed.select("message_id", "value", "arrived_at", F.unix_micros("arrived_at").alias("arrival_us"))
+    return kept.select(
+        F.col("first.message_id").alias("message_id"), "value", F.col("first.arrived_at").alias("arrived_at")
+    )
+
+
+def drop_redeliveries_stream(feed: DataFrame, slack: str = "1 minute") -> DataFrame:
+    """Streaming form of :func:`drop_redeliveries`.
+
+    ``slack`` is how far behind the newest arrival a message may still arrive.
+    A bucket is decided once the watermark passes the end of the pair window in
+    which it is the later bucket, ten minutes after the bucket itself ends.
+    """
+    buckets = (
+        feed.select("value", "arrived_at", "message_id")
         .withWatermark("arrived_at", slack)
-        .groupBy("value")
-        .applyInPandasWithState(
-            _dedup_group,
-            outputStructType=OUTPUT_SCHEMA,
-            stateStructType=STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
+        .groupBy("value", F.window("arrived_at", _BUCKET).alias("bucket"))
+        .agg(F.min(F.struct("arrived_at", "message_id")).alias("first"), F.max("arrived_at").alias("last"))
+    )
+    pairs = buckets.groupBy("value", F.window(F.window_time("bucket"), _PAIR, _BUCKET).alias("pair")).agg(
+        F.collect_list(F.struct(F.col("bucket.start").alias("start"), "first", "last")).alias("buckets")
     )
+    # A pair window holds at most two buckets: the one it decides (its later
+    # half) and the bucket before it.
+    later_start = F.col("pair.start") + F.expr(f"INTERVAL {_BUCKET}")
+    decided = F.filter("buckets", lambda b: b["start"] == later_start)
+    before = F.filter("buckets", lambda b: b["start"] == F.col("pair.start"))
+    rows = pairs.select("value", F.get(decided, 0).alias("cur"), F.get(before, 0).alias("prev"))
+    rows = rows.where(F.col("cur").isNotNull())
+    gap = F.unix_micros(F.col("cur.first.arrived_at")) - F.unix_micros(F.col("prev.last"))
+    kept = rows.where(F.col("prev").isNull() | (gap > F.lit(_WIDTH_US)))
+    return kept.select(
+        F.col("cur.first.message_id").alias("message_id"), "value", F.col("cur.first.arrived_at").alias("arrived_at")
+    )
+
+
+def undecided_tail(feed: DataFrame, watermark_micros: int | None, margin_buckets: int = 3) -> DataFrame:
+    """Decisions for buckets that a bounded stream left open when its input ran out.
+
+    Computed from the stored feed with the exact batch rule, for the buckets
+    from a few buckets before ``watermark_micros`` onwards (all when ``None``);
+    callers drop the decisions the stream already emitted.
+    """
+    if watermark_micros is None:
+        return drop_redeliveries(feed)
+    aligned = watermark_micros - watermark_micros % _WIDTH_US
+    first_bucket = aligned - (margin_buckets + 1) * _WIDTH_US
+    recent = feed.where(F.unix_micros("arrived_at") >= F.lit(first_bucket - _WIDTH_US))
+    return drop_redeliveries(recent).where(F.unix_micros("arrived_at") >= F.lit(first_bucket))

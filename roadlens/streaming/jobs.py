@@ -211,7 +211,11 @@ def stream_event_time_street_windows(spark: SparkSession, data_dir: str) -> Data
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed without redelivered messages, deduplicated as a stream."""
+    """The feed without redelivered messages, deduplicated as a stream.
+
+    Buckets still open when the stored feed is exhausted are decided from the
+    stored feed with the same rule and added.
+    """
     work = new_work_dir(spark, "dedup")
     rows = dedup.drop_redeliveries_stream(feed_of(spark, data_dir))
     query = (
@@ -221,7 +225,9 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         .start(f"{work}/out")
     )
     _drain(query)
-    return spark.read.parquet(f"{work}/out")
+    emitted = spark.read.parquet(f"{work}/out")
+    tail = dedup.undecided_tail(read_feed(spark, data_dir), _final_watermark_micros(query))
+    return emitted.unionByName(tail.join(emitted.select("message_id"), "message_id", "left_anti"))
 
 
 def train_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
