@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.text import mask_non_ascii
-from roadlens.operators import filters, graph, quality, ranking, report, sketches, stats, timeseries
+from roadlens.operators import filters, graph, health, quality, ranking, report, sketches, stats, timeseries
 from roadlens.operators.joins import enrich
 from roadlens.schemas import DEFAULT_BOX
 from roadlens.sources.tables import read_areas, read_readings, read_segments
@@ -249,3 +249,16 @@ def approx_distinct_segments_per_city(spark: SparkSession, data_dir: str) -> Dat
 def approx_heavy_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments carrying at least one percent of all stored readings."""
     return sketches.heavy_hitters(read_readings(spark, data_dir), support=0.01)
+
+
+# --- sensor health and daily profile -----------------------------------------
+
+
+def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment id: rows and rows with each kind of sensor fault."""
+    return health.sensor_health(read_readings(spark, data_dir))
+
+
+def street_hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per street and UTC hour of day: rows, mean speed and mean travel time."""
+    return health.hour_of_day_profile(filters.same_street(joined_readings(spark, data_dir)))
