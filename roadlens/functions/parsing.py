@@ -87,14 +87,13 @@ def decode_payload(value: Column) -> Column:
     return strip_line_end(F.when(is_json_string, decoded).otherwise(value))
 
 
-def reading_fields(line: Column, *, with_event_time: bool = False) -> Column:
-    """Parse a reading line into a struct.
+def reading_struct(parts: Column, *, with_event_time: bool = False) -> Column:
+    """Parse the split fields of a reading line into a struct.
 
     ``valid`` is true when the line has at least nine fields and fields 1, 2 and
     6 are decimal numbers (and, with ``with_event_time``, field 5 is a well-formed
     time stamp). ``report_id`` is field 8, whole.
     """
-    parts = split_fields(line)
     time_s = field(parts, TIME_FIELD)
     speed_s = field(parts, SPEED_FIELD)
     count_s = field(parts, COUNT_FIELD)
@@ -113,14 +112,18 @@ def reading_fields(line: Column, *, with_event_time: bool = False) -> Column:
     return F.struct(*members)
 
 
-def compat_reading_fields(value: Column) -> Column:
-    """Parse a payload the way the original monitor did.
+def reading_fields(line: Column, *, with_event_time: bool = False) -> Column:
+    """Split a reading line and parse it (see :func:`reading_struct`)."""
+    return reading_struct(split_fields(line), with_event_time=with_event_time)
+
+
+def compat_reading_struct(parts: Column) -> Column:
+    """Parse the raw split of a payload the way the original monitor did.
 
-    The payload is split raw, without JSON decoding. Fields 1 and 2 must be
-    decimal numbers and field 6 an integer; the segment id is the first six
-    characters of field 8, which cuts off an encoded line end and any extra digits.
+    The payload is split without JSON decoding. Fields 1 and 2 must be decimal
+    numbers and field 6 an integer; the segment id is the first six characters
+    of field 8, which cuts off an encoded line end and any extra digits.
     """
-    parts = split_fields(value)
     time_s = field(parts, TIME_FIELD)
     speed_s = field(parts, SPEED_FIELD)
     count_s = field(parts, COUNT_FIELD)

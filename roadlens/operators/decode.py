@@ -7,31 +7,46 @@ bad message, because after a restart it would fail on the same message again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.parsing import compat_reading_fields, decode_payload, reading_fields, strip_one_cr
+from roadlens.functions.parsing import (
+    compat_reading_struct,
+    decode_payload,
+    reading_struct,
+    split_fields,
+    strip_one_cr,
+)
 from roadlens.functions.timebuckets import seconds_between
 from roadlens.schemas import MEASURES
 
 HOUR_SECONDS = 3_600
 
 
+def _parse_once(df: DataFrame, keep: list[str], line: Column, parse) -> DataFrame:
+    """Split ``line`` and parse it exactly once per row.
+
+    Decoding a payload (JSON check, JSON parse, split) is the expensive part.
+    Left as plain expressions, Catalyst would copy it into every output field
+    and every filter pushed below the projection. A one-element ``explode``
+    and an ``inline`` are generators, which Catalyst does not inline, so the
+    split and the parsed fields are each computed once and then read as columns.
+    """
+    split = df.select(*keep, F.explode(F.array(split_fields(line))).alias("_parts"))
+    return split.select(*keep, F.inline(F.array(parse(F.col("_parts")))))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Reading lines with ``valid``, ``report_id`` and the three measures added."""
-    parsed = reading_fields(strip_one_cr(F.col("line")))
-    return lines.select("file_name", "line_no", "line", parsed.alias("p")).select(
-        "file_name", "line_no", "line", "p.valid", "p.report_id", *[f"p.{m}" for m in MEASURES]
-    )
+    return _parse_once(lines, ["file_name", "line_no", "line"], strip_one_cr(F.col("line")), reading_struct)
 
 
 def decode_messages(feed: DataFrame, *, with_event_time: bool = False) -> DataFrame:
     """Feed messages with ``valid``, ``report_id``, the three measures and optionally ``event_time``."""
-    parsed = reading_fields(decode_payload(F.col("value")), with_event_time=with_event_time)
-    extra = ["p.event_time"] if with_event_time else []
-    return feed.select("message_id", "value", "arrived_at", parsed.alias("p")).select(
-        "message_id", "value", "arrived_at", "p.valid", "p.report_id", *[f"p.{m}" for m in MEASURES], *extra
-    )
+    def parse(parts):
+        return reading_struct(parts, with_event_time=with_event_time)
+
+    return _parse_once(feed, ["message_id", "value", "arrived_at"], decode_payload(F.col("value")), parse)
 
 
 def decoded_readings(feed: DataFrame, *, with_event_time: bool = False) -> DataFrame:
@@ -50,12 +65,8 @@ def decode_messages_compat(feed: DataFrame) -> DataFrame:
     Raw split with no JSON decoding, integer counts only, segment id cut to six
     characters; only rows with ``vehicle_count > 0`` remain.
     """
-    parsed = compat_reading_fields(F.col("value"))
-    return (
-        feed.select("message_id", parsed.alias("p"))
-        .where(F.col("p.valid") & (F.col("p.vehicle_count") > 0))
-        .select("message_id", "p.report_id", *[f"p.{m}" for m in MEASURES])
-    )
+    parsed = _parse_once(feed, ["message_id"], F.col("value"), compat_reading_struct)
+    return parsed.where(F.col("valid") & (F.col("vehicle_count") > 0)).select("message_id", "report_id", *MEASURES)
 
 
 def late_messages(feed: DataFrame, max_lag_seconds: int = HOUR_SECONDS) -> DataFrame:

@@ -23,11 +23,13 @@ def within_bbox(joined: DataFrame, box: BBox = DEFAULT_BOX) -> DataFrame:
 
 
 def same_street_flag():
-    return F.coalesce(F.col("street_1") == F.col("street_2"), F.lit(False))
+    """True when both ends name the same street; NULL (treated as false) when either is NULL."""
+    return F.col("street_1") == F.col("street_2")
 
 
 def same_city_flag():
-    return F.coalesce(F.col("city_1") == F.col("city_2"), F.lit(False))
+    """True when both ends name the same city; NULL (treated as false) when either is NULL."""
+    return F.col("city_1") == F.col("city_2")
 
 
 def same_street(joined: DataFrame) -> DataFrame:

@@ -106,14 +106,18 @@ class BBox:
     lon_max: float = 11.0
 
     def contains(self, lat: Column, lon: Column) -> Column:
-        """Strictly-inside test for one point; NULL compares as outside."""
-        inside = (
+        """Strictly-inside test for one point.
+
+        A NULL coordinate makes the test NULL, which ``where`` and ``when`` treat
+        as false. Plain comparisons (no ``coalesce``) let Catalyst push the test
+        into the Parquet reader.
+        """
+        return (
             (lat > F.lit(self.lat_min))
             & (lat < F.lit(self.lat_max))
             & (lon > F.lit(self.lon_min))
             & (lon < F.lit(self.lon_max))
         )
-        return F.coalesce(inside, F.lit(False))
 
     def contains_segment(self) -> Column:
         """Both end points of a joined segment row strictly inside."""

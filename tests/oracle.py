@@ -19,7 +19,7 @@ def duck_frame(sql: str, data_dir: str) -> pd.DataFrame:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return table.to_pandas(date_as_object=True)
 
 
