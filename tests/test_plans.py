@@ -10,10 +10,10 @@ import pytest
 from roadlens.plans import batch, ingest
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "simple") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain()
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -42,7 +42,7 @@ def test_segments_are_broadcast(spark, sf_small):
 
 
 def test_rectangle_reaches_the_scan(spark, sf_small):
-    plan = _plan(batch.region_summary(spark, sf_small))
+    plan = _plan(batch.region_summary(spark, sf_small), "formatted")
     assert "GreaterThan(lat_1,56.0)" in plan and "LessThan(lon_2,11.0)" in plan
 
 
