@@ -89,30 +89,43 @@ def batch_groups(rows: DataFrame, slack: str = ARRIVAL_SLACK) -> DataFrame:
     )
 
 
+def with_group_id(groups: DataFrame) -> DataFrame:
+    """Add ``gid``, a stable id of (batch_start, level, key), hashed once per group."""
+    return groups.withColumn("gid", stable_id(F.col("batch_start"), F.col("level"), F.col("key")))
+
+
 def to_long(groups: DataFrame) -> DataFrame:
-    """(batch_start, level, key, metric, value): ``n`` for batch rows, then non-NULL statistics."""
+    """(id, batch_start, level, key, metric, value): ``n`` for batch rows, then non-NULL statistics.
+
+    ``id`` is the group's id and the metric name, so it depends only on
+    (batch_start, level, key, metric) and costs no hashing per metric row.
+    """
+    if "gid" not in groups.columns:
+        groups = with_group_id(groups)
     metrics = [F.struct(F.lit("n").alias("metric"), F.col("n").cast("double").alias("value"))]
     metrics += [F.struct(F.lit(s).alias("metric"), F.col(s).alias("value")) for s in stat_names()]
-    long = groups.select("batch_start", "level", "key", F.inline(F.array(*metrics)))
+    long = groups.select("gid", "batch_start", "level", "key", F.inline(F.array(*metrics)))
     keep = F.col("value").isNotNull() & ((F.col("metric") != "n") | (F.col("level") == "batch"))
     return long.where(keep).select(
-        stable_id(F.col("batch_start"), F.col("level"), F.col("key"), F.col("metric")).alias("id"),
+        F.concat(F.col("gid"), F.lit(":"), F.col("metric")).alias("id"),
         "batch_start", "level", "key", "metric", "value",
     )
 
 
 def result_tables(groups: DataFrame) -> dict[str, DataFrame]:
-    """The rows of every result table for one set of updated groups."""
+    """The rows of every result table for one set of updated groups (with ``gid``)."""
+    if "gid" not in groups.columns:
+        groups = with_group_id(groups)
     batch = groups.where(F.col("level") == "batch")
-    batch_id = stable_id(F.col("batch_start")).alias("id")
     long = to_long(groups)
+    stats = [c for c in groups.columns if c not in ("gid",)]
     return {
         "monitor": long,
-        "groups": groups.select(stable_id(F.col("batch_start"), F.col("level"), F.col("key")).alias("id"), *groups.columns),
-        "count": batch.select(batch_id, "batch_start", F.col("n").cast("long").alias("n")),
-        "averages": batch.select(batch_id, "batch_start", *[f"{m}_avg" for m in MEASURES]),
+        "groups": groups.select(F.col("gid").alias("id"), *stats),
+        "count": batch.select(F.col("gid").alias("id"), "batch_start", F.col("n").cast("long").alias("n")),
+        "averages": batch.select(F.col("gid").alias("id"), "batch_start", *[f"{m}_avg" for m in MEASURES]),
         "extremes": batch.select(
-            batch_id, "batch_start", *[f"{m}_min" for m in MEASURES], *[f"{m}_max" for m in MEASURES]
+            F.col("gid").alias("id"), "batch_start", *[f"{m}_min" for m in MEASURES], *[f"{m}_max" for m in MEASURES]
         ),
         "keyed": long.where(F.col("level") != "batch"),
     }
@@ -129,23 +142,42 @@ def peak_rankings(groups: DataFrame, level: str) -> DataFrame:
 
 @dataclass
 class MonitorSink:
-    """``foreachBatch`` callback: write every result table, optionally show rankings."""
+    """``foreachBatch`` callback: write every result table, optionally show rankings.
+
+    The changed groups are cached and counted once, with the parallelism of the
+    stateful aggregation; the long form shared by two tables is cached too.
+    Writes then use one file per ``rows_per_file`` rows (at least one), so a
+    10-second trigger leaves one small file per table while a catch-up trigger
+    still writes in parallel.
+    """
 
     output_dir: str
     show_rankings: bool = True
+    rows_per_file: int = 250_000
 
     def __call__(self, groups: DataFrame, batch_id: int) -> None:
-        groups = groups.persist()
+        groups = with_group_id(groups).persist()
+        cached = [groups]
         try:
-            if groups.isEmpty():
+            n_groups = groups.count()
+            if n_groups == 0:
                 return
-            for name, rows in result_tables(groups).items():
-                store.write_batch(rows, f"{self.output_dir}/{name}", batch_id)
+            tables = result_tables(groups)
+            long = tables["monitor"].persist()
+            cached.append(long)
+            n_long = long.count()
+            tables["monitor"] = long
+            tables["keyed"] = long.where(F.col("level") != "batch")
+            for name, rows in tables.items():
+                n = n_long if name in ("monitor", "keyed") else n_groups
+                files = max(1, -(-n // self.rows_per_file))
+                store.write_batch(rows.coalesce(files), f"{self.output_dir}/{name}", batch_id)
             if self.show_rankings:
                 for level in ("street", "city"):
                     peak_rankings(groups, level).orderBy("batch_start", "position").show(truncate=False)
         finally:
-            groups.unpersist()
+            for df in cached:
+                df.unpersist()
 
 
 def start_monitor(
