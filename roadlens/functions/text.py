@@ -24,7 +24,8 @@ def stable_id(*cols: Column) -> Column:
     """A UUID-shaped text id derived only from the given values.
 
     NULL and the text 'null' give different ids; equal tuples give equal ids in
-    every run, so a replayed write updates rows instead of adding copies.
+    every run, so a replayed write updates rows instead of adding copies. Pass
+    time stamps as epoch numbers: their text form depends on the session time zone.
     """
     digest = F.md5(F.to_json(F.array(*[c.cast("string") for c in cols])))
     return F.concat_ws(

@@ -22,13 +22,12 @@ def _named(c: str):
 
 def street_graph(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes (``street``) and undirected edges (``src``, ``dst``, both directions)."""
-    named = _named
     nodes = (
-        segments.where(named("street_1")).select(F.col("street_1").alias("street"))
-        .union(segments.where(named("street_2")).select(F.col("street_2").alias("street")))
+        segments.where(_named("street_1")).select(F.col("street_1").alias("street"))
+        .union(segments.where(_named("street_2")).select(F.col("street_2").alias("street")))
         .distinct()
     )
-    pairs = segments.where(named("street_1") & named("street_2") & (F.col("street_1") != F.col("street_2")))
+    pairs = segments.where(_named("street_1") & _named("street_2") & (F.col("street_1") != F.col("street_2")))
     edges = (
         pairs.select(F.col("street_1").alias("src"), F.col("street_2").alias("dst"))
         .union(pairs.select(F.col("street_2").alias("src"), F.col("street_1").alias("dst")))

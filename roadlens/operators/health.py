@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.timebuckets import utc_hour_of_day
-
 # Readings stamped before 2000-01-01 00:00 UTC (in epoch microseconds) come
 # from a sensor clock reset.
 CLOCK_RESET_BEFORE_MICROS = 946_684_800_000_000
@@ -29,13 +27,12 @@ def _zero(measure: str) -> F.Column:
 
 def sensor_health(readings: DataFrame) -> DataFrame:
     """Per segment id: rows and the rows of each fault kind."""
-    zero = _zero
     return readings.groupBy("report_id").agg(
         F.count(F.lit(1)).alias("n"),
         _flag(F.col("status") == F.lit("OK")).alias("status_ok"),
         _flag(F.col("status").isNull() | (F.col("status") != F.lit("OK"))).alias("status_other"),
         _flag(F.col("avg_measured_time") == F.lit(-1.0)).alias("time_errors"),
-        _flag(zero("avg_measured_time") & zero("avg_speed") & zero("vehicle_count")).alias("stalled"),
+        _flag(_zero("avg_measured_time") & _zero("avg_speed") & _zero("vehicle_count")).alias("stalled"),
         _flag(
             F.col("avg_measured_time").isNull() | F.col("avg_speed").isNull() | F.col("vehicle_count").isNull()
         ).alias("missing_measures"),
@@ -43,15 +40,3 @@ def sensor_health(readings: DataFrame) -> DataFrame:
         _flag(F.unix_micros("observed_at") < F.lit(CLOCK_RESET_BEFORE_MICROS)).alias("clock_resets"),
     )
 
-
-def hour_of_day_profile(street_rows: DataFrame) -> DataFrame:
-    """Per street and UTC hour of day: rows, mean speed and mean travel time (the typical day)."""
-    return (
-        street_rows.where(F.col("observed_at").isNotNull())
-        .groupBy("street", utc_hour_of_day(F.col("observed_at")).alias("hour"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg("avg_speed").alias("avg_speed_avg"),
-            F.avg("avg_measured_time").alias("avg_measured_time_avg"),
-        )
-    )

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.text import mask_non_ascii
-from roadlens.operators import filters, graph, health, quality, ranking, report, sketches, stats, timeseries
+from roadlens.operators import filters, graph, health, quality, ranking, report, sketches, timeseries
+from roadlens.operators import partials as P
 from roadlens.operators.joins import enrich
+from roadlens.operators.stats import measure_aggs
 from roadlens.schemas import DEFAULT_BOX
 from roadlens.sources.tables import read_areas, read_readings, read_segments
 
@@ -23,6 +25,11 @@ def joined_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(read_readings(spark, data_dir), read_segments(spark, data_dir))
 
 
+def joined_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-segment-id partial aggregates of the readings, paired with every segment row of that id."""
+    return P.with_segments(P.per_segment(read_readings(spark, data_dir)), read_segments(spark, data_dir))
+
+
 # --- row-level views -------------------------------------------------------
 
 
@@ -56,41 +63,43 @@ def same_city_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and statistics of the joined readings inside the default rectangle."""
-    return stats.summary(filters.within_bbox(joined_readings(spark, data_dir)))
+    return filters.within_bbox(joined_partials(spark, data_dir)).agg(*P.merged_stats())
 
 
 def region_summary_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region summary with extremes seeded as the original report did."""
-    return stats.summary(filters.within_bbox(joined_readings(spark, data_dir)), compat=True)
+    return filters.within_bbox(joined_partials(spark, data_dir)).agg(*P.merged_stats(compat=True))
 
 
 def street_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per street over all joined readings."""
-    return stats.grouped_stats(filters.same_street(joined_readings(spark, data_dir)), ["street"])
+    return filters.same_street(joined_partials(spark, data_dir)).groupBy("street").agg(*P.merged_stats())
 
 
 def street_stats_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.grouped_stats(filters.same_street(joined_readings(spark, data_dir)), ["street"], compat=True)
+    rows = filters.same_street(joined_partials(spark, data_dir))
+    return rows.groupBy("street").agg(*P.merged_stats(compat=True))
 
 
 def city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per city over all joined readings."""
-    return stats.grouped_stats(filters.same_city(joined_readings(spark, data_dir)), ["city"])
+    return filters.same_city(joined_partials(spark, data_dir)).groupBy("city").agg(*P.merged_stats())
 
 
 def city_stats_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.grouped_stats(filters.same_city(joined_readings(spark, data_dir)), ["city"], compat=True)
+    rows = filters.same_city(joined_partials(spark, data_dir))
+    return rows.groupBy("city").agg(*P.merged_stats(compat=True))
 
 
 def street_stats_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per (city, street), so namesake streets in different cities stay apart."""
-    rows = filters.same_city(filters.same_street(joined_readings(spark, data_dir)))
-    return stats.grouped_stats(rows, ["city", "street"])
+    rows = filters.same_city(filters.same_street(joined_partials(spark, data_dir)))
+    return rows.groupBy("city", "street").agg(*P.merged_stats())
 
 
 def batch_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region, street and city statistics as one long table keyed by (level, key)."""
-    return report.traffic_report(joined_readings(spark, data_dir))
+    return report.traffic_report(read_readings(spark, data_dir), read_segments(spark, data_dir))
 
 
 def area_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,40 +111,39 @@ def area_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per stored segment id, with no join and no filter."""
-    return stats.grouped_stats(read_readings(spark, data_dir), ["report_id"])
+    return read_readings(spark, data_dir).groupBy("report_id").agg(*measure_aggs())
 
 
 def city_street_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per street within city, city subtotals and a grand total."""
-    rows = filters.same_city(filters.same_street(joined_readings(spark, data_dir)))
-    return report.city_street_rollup(rows)
+    return report.city_street_rollup(read_readings(spark, data_dir), read_segments(spark, data_dir))
 
 
 # --- rankings --------------------------------------------------------------
 
 
 def _peak_ranking(rows: DataFrame, key: str) -> DataFrame:
-    peaks = rows.groupBy(key).agg(F.max("vehicle_count").alias("vehicle_count_max"))
+    peaks = rows.groupBy(key).agg(P.merged_max("vehicle_count").alias("vehicle_count_max"))
     peaks = peaks.where(F.col("vehicle_count_max").isNotNull())
     return ranking.positions(peaks, [F.desc("vehicle_count_max"), F.asc(key)])
 
 
 def street_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All streets by peak vehicle count, busiest first, ties by name."""
-    return _peak_ranking(filters.same_street(joined_readings(spark, data_dir)), "street")
+    return _peak_ranking(filters.same_street(joined_partials(spark, data_dir)), "street")
 
 
 def city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cities by peak vehicle count, busiest first, ties by name."""
-    return _peak_ranking(filters.same_city(joined_readings(spark, data_dir)), "city")
+    return _peak_ranking(filters.same_city(joined_partials(spark, data_dir)), "city")
 
 
 def top_busiest_streets(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` streets with the most vehicles counted."""
     sums = (
-        filters.same_street(joined_readings(spark, data_dir))
+        filters.same_street(joined_partials(spark, data_dir))
         .groupBy("street")
-        .agg(F.sum("vehicle_count").alias("vehicle_count_sum"))
+        .agg(P.merged_sum("vehicle_count").alias("vehicle_count_sum"))
         .where(F.col("vehicle_count_sum").isNotNull())
     )
     return ranking.top_k(sums, k, [F.desc("vehicle_count_sum"), F.asc("street")])
@@ -144,9 +152,9 @@ def top_busiest_streets(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 def slowest_streets_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` streets with the lowest mean speed."""
     speeds = (
-        filters.same_street(joined_readings(spark, data_dir))
+        filters.same_street(joined_partials(spark, data_dir))
         .groupBy("street")
-        .agg(F.avg("avg_speed").alias("avg_speed_avg"), F.count(F.lit(1)).alias("n"))
+        .agg(P.merged_avg("avg_speed").alias("avg_speed_avg"), P.row_count().alias("n"))
         .where(F.col("avg_speed_avg").isNotNull())
     )
     return ranking.top_k(speeds, k, [F.asc("avg_speed_avg"), F.asc("street")]).select(
@@ -157,9 +165,9 @@ def slowest_streets_topk(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 def top_streets_per_city(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Within each city, the ``k`` streets with the most vehicles counted."""
     sums = (
-        filters.same_city(filters.same_street(joined_readings(spark, data_dir)))
+        filters.same_city(filters.same_street(joined_partials(spark, data_dir)))
         .groupBy("city", "street")
-        .agg(F.sum("vehicle_count").alias("vehicle_count_sum"))
+        .agg(P.merged_sum("vehicle_count").alias("vehicle_count_sum"))
         .where(F.col("vehicle_count_sum").isNotNull())
     )
     ranked = ranking.positions_within(sums, ["city"], [F.desc("vehicle_count_sum"), F.asc("street")], k=k)
@@ -215,17 +223,17 @@ def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_street_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, mean speed and vehicles per street and UTC hour."""
-    return timeseries.hourly_street_stats(filters.same_street(joined_readings(spark, data_dir)))
+    return timeseries.hourly_street_stats(read_readings(spark, data_dir), read_segments(spark, data_dir))
 
 
 def daily_city_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and vehicles per city and UTC day."""
-    return timeseries.daily_city_volume(filters.same_city(joined_readings(spark, data_dir)))
+    return timeseries.daily_city_volume(read_readings(spark, data_dir), read_segments(spark, data_dir))
 
 
 def peak_hour_per_street(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each street, the hour of the day with the most vehicles."""
-    return timeseries.peak_hour_per_street(filters.same_street(joined_readings(spark, data_dir)))
+    return timeseries.peak_hour_per_street(read_readings(spark, data_dir), read_segments(spark, data_dir))
 
 
 def segment_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +251,7 @@ def approx_street_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_distinct_segments_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct segments with readings per city."""
-    return sketches.distinct_segments(filters.same_city(joined_readings(spark, data_dir)))
+    return sketches.distinct_segments(filters.same_city(joined_partials(spark, data_dir)))
 
 
 def approx_heavy_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,4 +269,4 @@ def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per street and UTC hour of day: rows, mean speed and mean travel time."""
-    return health.hour_of_day_profile(filters.same_street(joined_readings(spark, data_dir)))
+    return timeseries.hour_of_day_profile(read_readings(spark, data_dir), read_segments(spark, data_dir))

@@ -10,7 +10,6 @@ never share state.
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -238,9 +237,3 @@ def train_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _drain(pipelines.start_scoring(feed_of(spark, data_dir), model, f"{work}/scored", f"{work}/checkpoint", DRAIN))
     return spark.read.parquet(f"{work}/scored")
 
-
-def wait_for_progress(query: StreamingQuery, seconds: float) -> None:
-    """Block until ``query`` reported progress or ``seconds`` passed."""
-    deadline = time.monotonic() + seconds
-    while time.monotonic() < deadline and not query.recentProgress:
-        time.sleep(0.1)

@@ -42,10 +42,6 @@ BATCH_INTERVAL = "10 seconds"
 # How long after a window closes (in arrival time) a straggler may still arrive.
 ARRIVAL_SLACK = "1 minute"
 
-LEVELS = ("batch", "street", "city")
-TABLES = ("monitor", "groups", "count", "averages", "extremes", "keyed")
-
-
 def active_messages(feed: DataFrame) -> DataFrame:
     """Decoded readings with at least one vehicle, with ``batch_start``."""
     return (
@@ -91,7 +87,8 @@ def batch_groups(rows: DataFrame, slack: str = ARRIVAL_SLACK) -> DataFrame:
 
 def with_group_id(groups: DataFrame) -> DataFrame:
     """Add ``gid``, a stable id of (batch_start, level, key), hashed once per group."""
-    return groups.withColumn("gid", stable_id(F.col("batch_start"), F.col("level"), F.col("key")))
+    # Epoch microseconds, not the timestamp's text, so the id ignores the session time zone.
+    return groups.withColumn("gid", stable_id(F.unix_micros("batch_start"), F.col("level"), F.col("key")))
 
 
 def to_long(groups: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from roadlens.operators.filters import same_street
 from roadlens.plans.regression import score
 from roadlens.schemas import MEASURES, SEGMENT_ATTRIBUTES
 from roadlens.streaming import store
-from roadlens.streaming.monitor import BATCH_INTERVAL
+from roadlens.streaming.monitor import BATCH_INTERVAL, active_messages
 
 WINDOW = "15 minutes"
 WINDOW_MICROS = 15 * 60 * 1_000_000
@@ -45,12 +45,7 @@ def _file_sink(df: DataFrame, path: str, checkpoint_dir: str, trigger: dict | No
 
 def enriched_stream(feed: DataFrame, segments: DataFrame, broadcast_max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Active decoded readings paired with every segment row of the same id."""
-    active = (
-        decoded_readings(feed)
-        .where(F.col("vehicle_count") > 0)
-        .withColumn("batch_start", F.window("arrived_at", BATCH_INTERVAL).start)
-        .select("message_id", "batch_start", "report_id", *MEASURES)
-    )
+    active = active_messages(feed).select("message_id", "batch_start", "report_id", *MEASURES)
     joined = enrich(active, segments, broadcast_max_rows=broadcast_max_rows)
     return joined.select("message_id", "batch_start", "report_id", *MEASURES, *SEGMENT_ATTRIBUTES)
 

@@ -60,8 +60,14 @@ def test_city_stats(joined):
     assert _triples(alby, "max") == (80, 80, 12)
 
 
-def test_one_pass_report_equals_separate_parts(joined):
-    rep = report.traffic_report(joined)
+def test_compat_report_clamps_street_minimum(spark):
+    rep = report.traffic_report(readings_df(spark), segments_df(spark), compat=True)
+    long_lane = [r for r in rep.collect() if r.key == "Long Lane"][0]
+    assert long_lane.avg_measured_time_min == 500.0 and long_lane.avg_measured_time_max == 700.0
+
+
+def test_one_pass_report_equals_separate_parts(spark):
+    rep = report.traffic_report(readings_df(spark), segments_df(spark))
     by_key = {(r.level, r.key): r.asDict() for r in rep.collect()}
     assert by_key[("region", None)]["n"] == 4
     assert by_key[("street", "Long Lane")]["n"] == 2
@@ -69,13 +75,13 @@ def test_one_pass_report_equals_separate_parts(joined):
     assert len(by_key) == 1 + 3 + 3
 
 
-def test_empty_box_gives_one_row_with_zero(joined):
+def test_empty_box_gives_one_row_with_zero(spark, joined):
     nowhere = BBox(0.0, 1.0, 0.0, 1.0)
     row = stats.summary(filters.within_bbox(joined, nowhere)).collect()
     assert len(row) == 1 and row[0].n == 0 and row[0].avg_speed_avg is None
     compat = stats.summary(filters.within_bbox(joined, nowhere), compat=True).first()
     assert compat.avg_speed_min == 500 and compat.avg_speed_max == 0
-    rep = report.traffic_report(joined, nowhere)
+    rep = report.traffic_report(readings_df(spark), segments_df(spark), nowhere)
     region = [r for r in rep.collect() if r.level == "region"]
     assert len(region) == 1 and region[0].n == 0
 
@@ -117,8 +123,8 @@ def test_min_le_avg_le_max_in_default_mode(joined):
 
 def test_repartitioning_changes_nothing(spark):
     rd, seg = readings_df(spark), segments_df(spark)
-    a = report.traffic_report(enrich(rd, seg)).collect()
-    b = report.traffic_report(enrich(rd.repartition(7), seg.repartition(3))).collect()
+    a = report.traffic_report(rd, seg).collect()
+    b = report.traffic_report(rd.repartition(7), seg.repartition(3)).collect()
 
     def key(r):
         return (r.level, r.key or "")
