@@ -24,7 +24,8 @@ folder. Nothing carries over between windows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,6 +152,8 @@ class MonitorSink:
     output_dir: str
     show_rankings: bool = True
     rows_per_file: int = 250_000
+    # (rows, table path, batch id) -> None; the Parquet upsert store by default.
+    write: Callable[[DataFrame, str, int], None] = field(default=store.write_batch)
 
     def __call__(self, groups: DataFrame, batch_id: int) -> None:
         groups = with_group_id(groups).persist()
@@ -168,7 +171,7 @@ class MonitorSink:
             for name, rows in tables.items():
                 n = n_long if name in ("monitor", "keyed") else n_groups
                 files = max(1, -(-n // self.rows_per_file))
-                store.write_batch(rows.coalesce(files), f"{self.output_dir}/{name}", batch_id)
+                self.write(rows.coalesce(files), f"{self.output_dir}/{name}", batch_id)
             if self.show_rankings:
                 for level in ("street", "city"):
                     peak_rankings(groups, level).orderBy("batch_start", "position").show(truncate=False)
@@ -186,17 +189,20 @@ def start_monitor(
     trigger: dict | None = None,
     show_rankings: bool = True,
     slack: str = ARRIVAL_SLACK,
+    write: Callable[[DataFrame, str, int], None] = store.write_batch,
 ) -> StreamingQuery:
     """Start the monitor on a streaming feed; results go under ``output_dir``.
 
     ``trigger`` defaults to a 10-second processing-time trigger; pass
     ``{"availableNow": True}`` to drain what is there and stop. Restarting with
-    the same ``checkpoint_dir`` resumes where the last run stopped.
+    the same ``checkpoint_dir`` resumes where the last run stopped. ``write``
+    stores each result table (the Parquet upsert store by default; see
+    ``store.cassandra_writer``).
     """
     groups = batch_groups(group_rows(feed, segments), slack)
     writer = (
         groups.writeStream.outputMode("update")
-        .foreachBatch(MonitorSink(output_dir, show_rankings))
+        .foreachBatch(MonitorSink(output_dir, show_rankings, write=write))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(**(trigger or {"processingTime": BATCH_INTERVAL}))

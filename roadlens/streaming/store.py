@@ -36,3 +36,23 @@ def read_latest(spark: SparkSession, path: str, key: str = "id") -> DataFrame:
     cols = [c for c in raw.columns if c != EPOCH]
     latest = raw.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(EPOCH)).alias("_row"))
     return latest.select("_row.*")
+
+
+def cassandra_writer(keyspace: str, options: dict[str, str] | None = None):
+    """A writer that upserts each result table into a Cassandra table of the same name.
+
+    Cassandra writes by primary key are upserts, so the stable ``id`` column
+    makes a replayed batch overwrite its own rows. Needs the Spark Cassandra
+    connector on the classpath; use it as ``MonitorSink(write=...)``.
+    """
+
+    def write(rows: DataFrame, path: str, batch_id: int) -> None:
+        table = path.rstrip("/").rsplit("/", 1)[-1]
+        (
+            rows.write.format("org.apache.spark.sql.cassandra")
+            .options(keyspace=keyspace, table=table, **(options or {}))
+            .mode("append")
+            .save()
+        )
+
+    return write

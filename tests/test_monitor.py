@@ -113,3 +113,19 @@ def test_restart_from_checkpoint_equals_uninterrupted_run(spark, staged):
     _run(spark, feed, f"{scratch}/split", f"{scratch}/ck-split", max_files=1)
     got = sorted(monitor.read_result(spark, f"{scratch}/split", "monitor").drop("id").collect(), key=str)
     assert got == expected
+
+
+def test_sink_writes_every_table_through_a_custom_writer(spark, staged):
+    feed, scratch = staged
+    written = []
+
+    def write(rows, path, batch_id):
+        written.append((path.rsplit("/", 1)[-1], batch_id, rows.count()))
+
+    q = monitor.start_monitor(
+        feed_stream(spark, feed), segments_df(spark), f"{scratch}/o", f"{scratch}/ck",
+        trigger={"availableNow": True}, show_rankings=False, write=write,
+    )
+    q.awaitTermination()
+    assert {name for name, _, _ in written} == {"monitor", "groups", "count", "averages", "extremes", "keyed"}
+    assert dict((name, n) for name, _, n in written)["keyed"] == 54

@@ -17,3 +17,12 @@ CASES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(jobs, p.stem))
 def test_stream_job_matches_sql(spark, sf_mid, name):
     df = getattr(jobs, name)(spark, sf_mid)
     assert_matches_sql(df, (SQL_DIR / f"{name}.sql").read_text(), sf_mid, rel=1e-6)
+
+
+ODD_CASES = ["stream_traffic_monitor", "stream_enriched", "stream_event_time_street_windows", "latest_reading_per_segment"]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_stream_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+    df = getattr(jobs, name)(spark, odd_dir)
+    assert_matches_sql(df, (SQL_DIR / f"{name}.sql").read_text(), odd_dir, rel=1e-6)
