@@ -17,6 +17,7 @@ from roadlens.operators import partials as P
 from roadlens.operators.joins import enrich
 from roadlens.operators.stats import measure_aggs
 from roadlens.schemas import DEFAULT_BOX
+from roadlens.session import new_work_dir
 from roadlens.sources.tables import read_areas, read_readings, read_segments
 
 
@@ -97,11 +98,29 @@ def street_stats_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("city", "street").agg(*P.merged_stats())
 
 
-def batch_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region, street and city statistics as one long table keyed by (level, key)."""
+def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region, street and city statistics as one lazy table keyed by (level, key)."""
     return report.traffic_report(read_readings(spark, data_dir), read_segments(spark, data_dir))
 
 
+def write_traffic_report(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Compute the report once and write the region, street and city tables.
+
+    One write partitioned by level gives the three tables as three folders
+    (``level=region``, ``level=street``, ``level=city``); returns their paths.
+    """
+    traffic_report(spark, data_dir).write.mode("overwrite").partitionBy("level").parquet(output_dir)
+    return {level: f"{output_dir}/level={level}" for level in ("region", "street", "city")}
+
+
+def batch_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the region, street and city result tables and return them as one table."""
+    out = new_work_dir(spark, "traffic-report")
+    write_traffic_report(spark, data_dir, out)
+    stored = spark.read.parquet(out)
+    return stored.select("level", *[c for c in stored.columns if c != "level"])
+
+
 def area_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region summary for every rectangle of the areas table."""
     return report.area_summaries(
