@@ -118,7 +118,7 @@ def reading_fields(line: Column, *, with_event_time: bool = False) -> Column:
 
 
 def compat_reading_struct(parts: Column) -> Column:
-    """Parse the raw split of a payload the way the original monitor did.
+    """Parse the raw split of a payload in the legacy way.
 
     The payload is split without JSON decoding. Fields 1 and 2 must be decimal
     numbers and field 6 an integer; the segment id is the first six characters

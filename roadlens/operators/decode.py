@@ -60,7 +60,7 @@ def rejected_messages(feed: DataFrame) -> DataFrame:
 
 
 def decode_messages_compat(feed: DataFrame) -> DataFrame:
-    """Decode as the original monitor did and keep its rows with vehicles.
+    """Decode in the legacy raw way and keep the rows with vehicles.
 
     Raw split with no JSON decoding, integer counts only, segment id cut to six
     characters; only rows with ``vehicle_count > 0`` remain.

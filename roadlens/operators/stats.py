@@ -6,7 +6,7 @@ instead of one pass per statistic.
 
 Default mode gives ordinary SQL answers: NULLs are skipped, a group with no
 values gets NULL, and extremes are the true ones. ``compat=True`` reproduces
-the original folds, whose minima started at 500 and maxima at 0: a minimum is
+the legacy folds, whose minima started at 500 and maxima at 0: a minimum is
 the smaller of 500 and the true minimum (500 when there is none) and a maximum
 the larger of 0 and the true maximum (0 when there is none).
 """
@@ -44,7 +44,7 @@ def measure_aggs(
     """``n`` and avg/min/max per measure, as aggregate expressions.
 
     ``zero_avg`` reports 0 instead of NULL for an average over no values, as the
-    original stream monitor stored. ``count`` overrides the row count expression.
+    legacy stream monitor stored. ``count`` overrides the row count expression.
     """
     aggs = [(count if count is not None else F.count(F.lit(1))).alias("n")]
     for m in measures:

@@ -68,7 +68,7 @@ def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_summary_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The region summary with extremes seeded as the original report did."""
+    """The region summary with legacy seeded extremes (minima capped at 500, maxima floored at 0)."""
     return filters.within_bbox(joined_partials(spark, data_dir)).agg(*P.merged_stats(compat=True))
 
 

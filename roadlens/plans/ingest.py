@@ -57,7 +57,7 @@ def feed_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_feed_messages_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed messages decoded as the original monitor did, with vehicles only."""
+    """Feed messages decoded in the legacy raw way (see ``decode_messages_compat``), with vehicles only."""
     return decode.decode_messages_compat(read_feed(spark, data_dir))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from roadlens.session import new_work_dir
 from roadlens.sources.tables import read_readings
 
-# The synthetic label of the original trainer: 3.55 * travel time + 6.22 * speed.
+# The synthetic training label: 3.55 * travel time + 6.22 * speed.
 LABEL_WEIGHTS: Mapping[str, float] = {"avg_measured_time": 3.55, "avg_speed": 6.22}
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 # The three measures, always in this order: travel time (s), speed (km/h), vehicles.
 MEASURES = ("avg_measured_time", "avg_speed", "vehicle_count")
 
-# Seeds of the original folds: minima start at 500, maxima at 0.
+# Seeds of the legacy extremes: minima start at 500, maxima at 0.
 COMPAT_MIN_SEED = 500.0
 COMPAT_MAX_SEED = 0.0
 
@@ -126,5 +126,5 @@ class BBox:
         )
 
 
-# The rectangle of the original report: latitude 56..57, longitude 10..11.
+# The default rectangle of the report: latitude 56..57, longitude 10..11.
 DEFAULT_BOX = BBox()

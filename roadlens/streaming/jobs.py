@@ -85,7 +85,7 @@ def stream_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_summary_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch count and statistics with the original constants for empty results."""
+    """Per batch count and statistics with the legacy constants for empty results."""
     return monitor.batch_summary(spark, run_monitor(spark, data_dir), compat=True)
 
 
@@ -121,7 +121,7 @@ def stream_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_keyed_table_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed statistics in the original layout: id, name, 32-bit value."""
+    """Keyed statistics in the legacy layout: id, name, 32-bit value."""
     return monitor.keyed_compat(_stored(spark, data_dir, "keyed"))
 
 

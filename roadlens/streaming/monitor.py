@@ -218,7 +218,7 @@ def read_result(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
 
 
 def batch_summary(spark: SparkSession, output_dir: str, *, compat: bool = False) -> DataFrame:
-    """Per batch: ``n`` and the nine statistics; ``compat`` applies the original constants."""
+    """Per batch: ``n`` and the nine statistics; ``compat`` applies the legacy constants."""
     g = read_result(spark, output_dir, "groups").where(F.col("level") == "batch")
     cols = [F.col("batch_start"), F.col("n").cast("long").alias("n")]
     for m in MEASURES:
@@ -230,7 +230,7 @@ def batch_summary(spark: SparkSession, output_dir: str, *, compat: bool = False)
 
 
 def keyed_compat(keyed: DataFrame) -> DataFrame:
-    """Keyed rows in the original layout: opaque stable id, name, 32-bit value with seeded extremes."""
+    """Keyed rows in the legacy layout: opaque stable id, name, 32-bit value with seeded extremes."""
     value = (
         F.when(F.col("metric").endswith("_min"), clamp_min(F.col("value")))
         .when(F.col("metric").endswith("_max"), clamp_max(F.col("value")))
