@@ -14,13 +14,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job in this package expects: adaptive execution with skew-join
-# splitting (one segment may carry a large share of all readings) and UTC.
+# splitting (one segment may carry a large share of all readings), UTC, and a
+# RocksDB state store so streaming state (one row per segment for the current
+# state table) lives off the JVM heap, with changelog checkpoints per trigger.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
