@@ -36,7 +36,8 @@ def _drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _final_watermark_micros(query: StreamingQuery) -> int | None:
+def final_watermark_micros(query: StreamingQuery) -> int | None:
+    """The latest event-time watermark a finished query reported, in epoch microseconds."""
     marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress]
     marks = [m for m in marks if m]
     if not marks:
@@ -204,7 +205,7 @@ def stream_event_time_street_windows(spark: SparkSession, data_dir: str) -> Data
     segments = read_segments(spark, data_dir)
     query = _drain(pipelines.start_street_windows(feed_of(spark, data_dir), segments, f"{work}/out", f"{work}/checkpoint", DRAIN))
     emitted = spark.read.parquet(f"{work}/out")
-    tail = pipelines.open_windows(read_feed(spark, data_dir), segments, _final_watermark_micros(query))
+    tail = pipelines.open_windows(read_feed(spark, data_dir), segments, final_watermark_micros(query))
     tail = tail.join(emitted.select("window_start", "street"), ["window_start", "street"], "left_anti")
     return emitted.unionByName(tail)
 
@@ -225,7 +226,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     _drain(query)
     emitted = spark.read.parquet(f"{work}/out")
-    tail = dedup.undecided_tail(read_feed(spark, data_dir), _final_watermark_micros(query))
+    tail = dedup.undecided_tail(read_feed(spark, data_dir), final_watermark_micros(query))
     return emitted.unionByName(tail.join(emitted.select("message_id"), "message_id", "left_anti"))
 
 
