@@ -43,6 +43,7 @@ BATCH_INTERVAL = "10 seconds"
 # How long after a window closes (in arrival time) a straggler may still arrive.
 ARRIVAL_SLACK = "1 minute"
 
+
 def active_messages(feed: DataFrame) -> DataFrame:
     """Decoded readings with at least one vehicle, with ``batch_start``."""
     return (
