@@ -20,7 +20,7 @@ from roadlens.plans.regression import LABEL_WEIGHTS, coefficients, train
 from roadlens.schemas import MEASURES
 from roadlens.session import new_work_dir
 from roadlens.sources.feed import feed_stream
-from roadlens.sources.tables import read_feed, read_segments, table_path
+from roadlens.sources.tables import read_areas, read_feed, read_segments, table_path
 from roadlens.streaming import dedup, monitor, pipelines, store
 
 DRAIN = {"availableNow": True}
@@ -131,6 +131,25 @@ def stream_traffic_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "monitor").select("batch_start", "level", "key", "metric", "value")
 
 
+def stream_area_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 10-second batch and named area: count and statistics of active joined readings.
+
+    The monitor runs with the areas table as an extra level; an area appears in
+    a batch when at least one active reading joined a segment lying inside it.
+    """
+    work = new_work_dir(spark, "monitor-areas")
+    areas = read_areas(spark, data_dir)
+    query = monitor.start_monitor(
+        feed_of(spark, data_dir), read_segments(spark, data_dir), f"{work}/results", f"{work}/checkpoint",
+        trigger=DRAIN, show_rankings=False, areas=areas,
+    )
+    _drain(query)
+    groups = monitor.read_result(spark, f"{work}/results", "groups").where(F.col("level") == "area")
+    stats = [c for c in groups.columns if c.endswith(("_avg", "_min", "_max"))]
+    named = groups.join(areas.select(F.col("area_id").cast("string").alias("key"), "area_id", "area_name"), "key")
+    return named.select("batch_start", "area_id", "area_name", F.col("n").cast("long").alias("n"), *stats)
+
+
 def monitor_sink_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed store after a run in which one batch is delivered twice.
 

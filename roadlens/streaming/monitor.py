@@ -57,10 +57,51 @@ def _tag(level: str, key: Column) -> Column:
     return F.struct(F.lit(level).alias("level"), key.cast("string").alias("key"))
 
 
-def group_rows(feed: DataFrame, segments: DataFrame, broadcast_max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """One row per (active reading, joined segment row, group it belongs to)."""
-    seg = segments.select("report_id", "street_1", "street_2", "city_1", "city_2").withColumn("_matched", F.lit(True))
-    seg = sized_broadcast(seg, broadcast_max_rows)
+def areas_of_segments(segments: DataFrame, areas: DataFrame, broadcast_max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Every segment row with ``area_ids``: the areas holding both of its end points (maybe none).
+
+    The containment test runs once, on the static tables, with the areas
+    broadcast after a size check; each segment row keeps its own entry, so an
+    id listed twice stays listed twice.
+    """
+    a = sized_broadcast(areas.select("area_id", "lat_min", "lat_max", "lon_min", "lon_max"), broadcast_max_rows)
+
+    def inside(lat: str, lon: str) -> Column:
+        return (
+            (F.col(lat) > F.col("lat_min")) & (F.col(lat) < F.col("lat_max"))
+            & (F.col(lon) > F.col("lon_min")) & (F.col(lon) < F.col("lon_max"))
+        )
+
+    hits = segments.join(a, inside("lat_1", "lon_1") & inside("lat_2", "lon_2"), "left")
+    # Identical segment rows group together; each copy met every one of its
+    # areas (or one NULL), so copies = joined rows / max(1, areas). Exploding
+    # that many entries restores the rows, with no row id (none is allowed in a
+    # streaming plan).
+    grouped = hits.groupBy(*segments.columns).agg(
+        F.count(F.lit(1)).alias("_rows"), F.collect_set("area_id").alias("area_ids")
+    )
+    copies = (F.col("_rows") / F.greatest(F.size("area_ids"), F.lit(1))).cast("int")
+    return grouped.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).drop("_rows", "_copy")
+
+
+def group_rows(
+    feed: DataFrame,
+    segments: DataFrame,
+    broadcast_max_rows: int = BROADCAST_ROW_LIMIT,
+    areas: DataFrame | None = None,
+) -> DataFrame:
+    """One row per (active reading, joined segment row, group it belongs to).
+
+    Groups are the batch itself, the street and the city of one-street and
+    one-city segments, and -- when ``areas`` is given -- every area holding
+    both end points of the segment.
+    """
+    seg = segments.select("report_id", "street_1", "street_2", "city_1", "city_2", "lat_1", "lon_1", "lat_2", "lon_2")
+    if areas is not None:
+        seg = areas_of_segments(seg, areas, broadcast_max_rows)
+    else:
+        seg = seg.withColumn("area_ids", F.array().cast("array<bigint>"))
+    seg = sized_broadcast(seg.drop("lat_1", "lon_1", "lat_2", "lon_2").withColumn("_matched", F.lit(True)), broadcast_max_rows)
     active = decoded_readings(feed).where(F.col("vehicle_count") > 0)
     joined = active.join(seg, "report_id", "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
@@ -69,9 +110,10 @@ def group_rows(feed: DataFrame, segments: DataFrame, broadcast_max_rows: int = B
         F.when(matched & (F.col("street_1") == F.col("street_2")), _tag("street", F.col("street_1"))),
         F.when(matched & (F.col("city_1") == F.col("city_2")), _tag("city", F.col("city_1"))),
     )
+    area_tags = F.transform(F.coalesce(F.col("area_ids"), F.array().cast("array<bigint>")), lambda a: _tag("area", a))
     return joined.select(
         "arrived_at",
-        F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("g"),
+        F.explode(F.filter(F.concat(tags, area_tags), lambda t: t.isNotNull())).alias("g"),
         *[F.when(matched, F.col(m)).alias(m) for m in MEASURES],
         matched.cast("long").alias("_joined"),
     ).select("arrived_at", "g.level", "g.key", *MEASURES, "_joined")
@@ -126,7 +168,7 @@ def result_tables(groups: DataFrame) -> dict[str, DataFrame]:
         "extremes": batch.select(
             F.col("gid").alias("id"), "batch_start", *[f"{m}_min" for m in MEASURES], *[f"{m}_max" for m in MEASURES]
         ),
-        "keyed": long.where(F.col("level") != "batch"),
+        "keyed": long.where(F.col("level").isin("street", "city")),
     }
 
 
@@ -168,7 +210,7 @@ class MonitorSink:
             cached.append(long)
             n_long = long.count()
             tables["monitor"] = long
-            tables["keyed"] = long.where(F.col("level") != "batch")
+            tables["keyed"] = long.where(F.col("level").isin("street", "city"))
             for name, rows in tables.items():
                 n = n_long if name in ("monitor", "keyed") else n_groups
                 files = max(1, -(-n // self.rows_per_file))
@@ -191,6 +233,7 @@ def start_monitor(
     show_rankings: bool = True,
     slack: str = ARRIVAL_SLACK,
     write: Callable[[DataFrame, str, int], None] = store.write_batch,
+    areas: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start the monitor on a streaming feed; results go under ``output_dir``.
 
@@ -198,9 +241,10 @@ def start_monitor(
     ``{"availableNow": True}`` to drain what is there and stop. Restarting with
     the same ``checkpoint_dir`` resumes where the last run stopped. ``write``
     stores each result table (the Parquet upsert store by default; see
-    ``store.cassandra_writer``).
+    ``store.cassandra_writer``). With ``areas``, every named area holding a
+    segment becomes a group of level ``area`` as well.
     """
-    groups = batch_groups(group_rows(feed, segments), slack)
+    groups = batch_groups(group_rows(feed, segments, areas=areas), slack)
     writer = (
         groups.writeStream.outputMode("update")
         .foreachBatch(MonitorSink(output_dir, show_rankings, write=write))

@@ -19,7 +19,13 @@ def test_stream_job_matches_sql(spark, sf_mid, name):
     assert_matches_sql(df, (SQL_DIR / f"{name}.sql").read_text(), sf_mid, rel=1e-6)
 
 
-ODD_CASES = ["stream_traffic_monitor", "stream_enriched", "stream_event_time_street_windows", "latest_reading_per_segment"]
+ODD_CASES = [
+    "stream_traffic_monitor",
+    "stream_enriched",
+    "stream_event_time_street_windows",
+    "latest_reading_per_segment",
+    "stream_area_summaries",
+]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
