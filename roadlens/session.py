@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +73,23 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
+    """Start streaming queries with ``partitions`` shuffle (and state) partitions.
+
+    A streaming plan cannot coalesce shuffle partitions adaptively, and a new
+    query fixes its state partitions from ``spark.sql.shuffle.partitions`` when
+    it starts. Within this block the setting is the cluster's default
+    parallelism (or ``partitions``); a query started here keeps it for the life
+    of its checkpoint. The session's own value is restored on exit.
+    """
+    wanted = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(wanted))
+    try:
+        yield wanted
+    finally:
+        spark.conf.set(key, before)

@@ -10,6 +10,7 @@ never share state.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadlens.operators.ranking import materialize
 from roadlens.plans.regression import LABEL_WEIGHTS, coefficients, train
 from roadlens.schemas import MEASURES
-from roadlens.session import new_work_dir
+from roadlens.session import new_work_dir, stream_partitions
 from roadlens.sources.feed import feed_stream
 from roadlens.sources.tables import read_areas, read_feed, read_segments, table_path
 from roadlens.streaming import dedup, monitor, pipelines, store
@@ -31,7 +32,10 @@ def feed_of(spark: SparkSession, data_dir: str, max_files_per_trigger: int | Non
     return feed_stream(spark, table_path(data_dir, "feed_messages"), max_files_per_trigger)
 
 
-def _drain(query: StreamingQuery) -> StreamingQuery:
+def _drain(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a stream with state partitions sized to the cluster and wait until it has drained its input."""
+    with stream_partitions(spark):
+        query = start()
     query.awaitTermination()
     return query
 
@@ -53,15 +57,14 @@ def run_monitor(spark: SparkSession, data_dir: str, *, show_rankings: bool = Fal
     """Run the monitor over the stored feed; return the folder holding its result tables."""
     work = new_work_dir(spark, "monitor")
     results = f"{work}/results"
-    query = monitor.start_monitor(
+    _drain(spark, lambda: monitor.start_monitor(
         feed_of(spark, data_dir),
         read_segments(spark, data_dir),
         results,
         f"{work}/checkpoint",
         trigger=DRAIN,
         show_rankings=show_rankings,
-    )
-    _drain(query)
+    ))
     return results
 
 
@@ -139,11 +142,10 @@ def stream_area_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "monitor-areas")
     areas = read_areas(spark, data_dir)
-    query = monitor.start_monitor(
+    _drain(spark, lambda: monitor.start_monitor(
         feed_of(spark, data_dir), read_segments(spark, data_dir), f"{work}/results", f"{work}/checkpoint",
         trigger=DRAIN, show_rankings=False, areas=areas,
-    )
-    _drain(query)
+    ))
     groups = monitor.read_result(spark, f"{work}/results", "groups").where(F.col("level") == "area")
     stats = [c for c in groups.columns if c.endswith(("_avg", "_min", "_max"))]
     named = groups.join(areas.select(F.col("area_id").cast("string").alias("key"), "area_id", "area_name"), "key")
@@ -174,15 +176,17 @@ def monitor_restart_recovery(spark: SparkSession, data_dir: str, stop_after_seco
     work = new_work_dir(spark, "monitor-restart")
     results, checkpoint = f"{work}/results", f"{work}/checkpoint"
     segments = read_segments(spark, data_dir)
-    first = monitor.start_monitor(
-        feed_of(spark, data_dir, max_files_per_trigger=1), segments, results, checkpoint, trigger=DRAIN, show_rankings=False
-    )
+    def start():
+        return monitor.start_monitor(
+            feed_of(spark, data_dir, max_files_per_trigger=1), segments, results, checkpoint,
+            trigger=DRAIN, show_rankings=False,
+        )
+
+    with stream_partitions(spark):
+        first = start()
     first.awaitTermination(stop_after_seconds)
     first.stop()
-    second = monitor.start_monitor(
-        feed_of(spark, data_dir, max_files_per_trigger=1), segments, results, checkpoint, trigger=DRAIN, show_rankings=False
-    )
-    _drain(second)
+    _drain(spark, start)
     return monitor.read_result(spark, results, "monitor").select("batch_start", "level", "key", "metric", "value")
 
 
@@ -192,14 +196,14 @@ def monitor_restart_recovery(spark: SparkSession, data_dir: str, stop_after_seco
 def stream_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active decoded readings joined to their segments, per batch."""
     work = new_work_dir(spark, "enriched")
-    _drain(pipelines.start_enriched(feed_of(spark, data_dir), read_segments(spark, data_dir), f"{work}/out", f"{work}/checkpoint", DRAIN))
+    _drain(spark, lambda: pipelines.start_enriched(feed_of(spark, data_dir), read_segments(spark, data_dir), f"{work}/out", f"{work}/checkpoint", DRAIN))
     return spark.read.parquet(f"{work}/out")
 
 
 def ingest_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the feed into a typed readings table plus quarantine; return the typed rows."""
     work = new_work_dir(spark, "ingest-feed")
-    _drain(pipelines.start_ingest(feed_of(spark, data_dir), f"{work}/out", f"{work}/checkpoint", DRAIN))
+    _drain(spark, lambda: pipelines.start_ingest(feed_of(spark, data_dir), f"{work}/out", f"{work}/checkpoint", DRAIN))
     typed = spark.read.parquet(f"{work}/out").where(F.col("outcome") == "typed")
     return typed.select("message_id", "arrived_at", "report_id", *MEASURES)
 
@@ -207,7 +211,7 @@ def ingest_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_reading_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-state table: newest reading of every segment seen in the feed."""
     work = new_work_dir(spark, "current-state")
-    _drain(pipelines.start_current_state(feed_of(spark, data_dir), f"{work}/state", f"{work}/checkpoint", DRAIN))
+    _drain(spark, lambda: pipelines.start_current_state(feed_of(spark, data_dir), f"{work}/state", f"{work}/checkpoint", DRAIN))
     return store.read_latest(spark, f"{work}/state").select(
         "report_id", "event_time", *MEASURES, "message_id", "arrived_at"
     )
@@ -222,7 +226,7 @@ def stream_event_time_street_windows(spark: SparkSession, data_dir: str) -> Data
     """
     work = new_work_dir(spark, "street-windows")
     segments = read_segments(spark, data_dir)
-    query = _drain(pipelines.start_street_windows(feed_of(spark, data_dir), segments, f"{work}/out", f"{work}/checkpoint", DRAIN))
+    query = _drain(spark, lambda: pipelines.start_street_windows(feed_of(spark, data_dir), segments, f"{work}/out", f"{work}/checkpoint", DRAIN))
     emitted = spark.read.parquet(f"{work}/out")
     tail = pipelines.open_windows(read_feed(spark, data_dir), segments, final_watermark_micros(query))
     tail = tail.join(emitted.select("window_start", "street"), ["window_start", "street"], "left_anti")
@@ -237,13 +241,12 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "dedup")
     rows = dedup.drop_redeliveries_stream(feed_of(spark, data_dir))
-    query = (
+    query = _drain(spark, lambda: (
         rows.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(**DRAIN)
         .start(f"{work}/out")
-    )
-    _drain(query)
+    ))
     emitted = spark.read.parquet(f"{work}/out")
     tail = dedup.undecided_tail(read_feed(spark, data_dir), final_watermark_micros(query))
     return emitted.unionByName(tail.join(emitted.select("message_id"), "message_id", "left_anti"))
@@ -254,6 +257,6 @@ def train_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "train-score")
     model = train(spark, data_dir, f"{work}/model")
     coefficients(spark, model, list(LABEL_WEIGHTS)).write.mode("overwrite").parquet(f"{work}/coefficients")
-    _drain(pipelines.start_scoring(feed_of(spark, data_dir), model, f"{work}/scored", f"{work}/checkpoint", DRAIN))
+    _drain(spark, lambda: pipelines.start_scoring(feed_of(spark, data_dir), model, f"{work}/scored", f"{work}/checkpoint", DRAIN))
     return spark.read.parquet(f"{work}/scored")
 

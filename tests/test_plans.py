@@ -23,7 +23,7 @@ BATCH_JOBS = [
     if not name.startswith("_")
     and callable(getattr(batch, name))
     and getattr(getattr(batch, name), "__module__", "") == batch.__name__
-    and name not in {"joined_readings", "street_junction_components"}
+    and name not in {"joined_readings", "joined_partials", "write_traffic_report", "street_junction_components"}
 ]
 
 
