@@ -18,7 +18,7 @@ from roadlens.plans import batch, ingest, regression
 from roadlens.session import build_session
 from roadlens.sources.feed import feed_stream
 from roadlens.sources.tables import read_reading_lines, read_segments
-from roadlens.streaming import monitor, pipelines
+from roadlens.streaming import feeds, monitor
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "score":
         model = regression.train(spark, args.data, f"{args.out}/model")
         regression.coefficients(spark, model, list(regression.LABEL_WEIGHTS)).show()
-        query = pipelines.start_scoring(feed_stream(spark, args.feed), model, f"{args.out}/scored", args.checkpoint, trigger)
+        query = feeds.start_scoring(feed_stream(spark, args.feed), model, f"{args.out}/scored", args.checkpoint, trigger)
         query.awaitTermination()
 
 

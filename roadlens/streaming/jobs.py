@@ -22,7 +22,7 @@ from roadlens.schemas import MEASURES
 from roadlens.session import new_work_dir, stream_partitions
 from roadlens.sources.feed import feed_stream
 from roadlens.sources.tables import read_areas, read_feed, read_segments, table_path
-from roadlens.streaming import dedup, monitor, pipelines, store
+from roadlens.streaming import dedup, feeds, monitor, store
 
 DRAIN = {"availableNow": True}
 
@@ -196,14 +196,14 @@ def monitor_restart_recovery(spark: SparkSession, data_dir: str, stop_after_seco
 def stream_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active decoded readings joined to their segments, per batch."""
     work = new_work_dir(spark, "enriched")
-    _drain(spark, lambda: pipelines.start_enriched(feed_of(spark, data_dir), read_segments(spark, data_dir), f"{work}/out", f"{work}/checkpoint", DRAIN))
+    _drain(spark, lambda: feeds.start_enriched(feed_of(spark, data_dir), read_segments(spark, data_dir), f"{work}/out", f"{work}/checkpoint", DRAIN))
     return spark.read.parquet(f"{work}/out")
 
 
 def ingest_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the feed into a typed readings table plus quarantine; return the typed rows."""
     work = new_work_dir(spark, "ingest-feed")
-    _drain(spark, lambda: pipelines.start_ingest(feed_of(spark, data_dir), f"{work}/out", f"{work}/checkpoint", DRAIN))
+    _drain(spark, lambda: feeds.start_ingest(feed_of(spark, data_dir), f"{work}/out", f"{work}/checkpoint", DRAIN))
     typed = spark.read.parquet(f"{work}/out").where(F.col("outcome") == "typed")
     return typed.select("message_id", "arrived_at", "report_id", *MEASURES)
 
@@ -211,7 +211,7 @@ def ingest_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_reading_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-state table: newest reading of every segment seen in the feed."""
     work = new_work_dir(spark, "current-state")
-    _drain(spark, lambda: pipelines.start_current_state(feed_of(spark, data_dir), f"{work}/state", f"{work}/checkpoint", DRAIN))
+    _drain(spark, lambda: feeds.start_current_state(feed_of(spark, data_dir), f"{work}/state", f"{work}/checkpoint", DRAIN))
     return store.read_latest(spark, f"{work}/state").select(
         "report_id", "event_time", *MEASURES, "message_id", "arrived_at"
     )
@@ -226,9 +226,9 @@ def stream_event_time_street_windows(spark: SparkSession, data_dir: str) -> Data
     """
     work = new_work_dir(spark, "street-windows")
     segments = read_segments(spark, data_dir)
-    query = _drain(spark, lambda: pipelines.start_street_windows(feed_of(spark, data_dir), segments, f"{work}/out", f"{work}/checkpoint", DRAIN))
+    query = _drain(spark, lambda: feeds.start_street_windows(feed_of(spark, data_dir), segments, f"{work}/out", f"{work}/checkpoint", DRAIN))
     emitted = spark.read.parquet(f"{work}/out")
-    tail = pipelines.open_windows(read_feed(spark, data_dir), segments, final_watermark_micros(query))
+    tail = feeds.open_windows(read_feed(spark, data_dir), segments, final_watermark_micros(query))
     tail = tail.join(emitted.select("window_start", "street"), ["window_start", "street"], "left_anti")
     return emitted.unionByName(tail)
 
@@ -257,6 +257,6 @@ def train_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "train-score")
     model = train(spark, data_dir, f"{work}/model")
     coefficients(spark, model, list(LABEL_WEIGHTS)).write.mode("overwrite").parquet(f"{work}/coefficients")
-    _drain(spark, lambda: pipelines.start_scoring(feed_of(spark, data_dir), model, f"{work}/scored", f"{work}/checkpoint", DRAIN))
+    _drain(spark, lambda: feeds.start_scoring(feed_of(spark, data_dir), model, f"{work}/scored", f"{work}/checkpoint", DRAIN))
     return spark.read.parquet(f"{work}/scored")
 

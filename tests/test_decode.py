@@ -16,6 +16,7 @@ from roadlens.sources.lines import read_readings_csv, read_segments_csv
 from tests.fixtures import READING_LINES, SEGMENT_LINES
 
 FEED_SCHEMA = "message_id long, value string, arrived_at timestamp"
+# Every line and payload in this file is made up for the tests.
 
 
 def _feed(spark, values):

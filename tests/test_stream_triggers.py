@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.timebuckets import truncate
 from roadlens.sources.feed import feed_stream
 from roadlens.sources.tables import read_feed, read_segments
-from roadlens.streaming import dedup, jobs, pipelines
+from roadlens.streaming import dedup, feeds, jobs
 from tests.oracle import assert_matches_sql
 
 SQL_DIR = Path(jobs.__file__).parent
@@ -35,14 +35,14 @@ def staged_feed(spark, sf_mid, tmp_path_factory):
 def test_street_windows_over_several_triggers(spark, sf_mid, staged_feed, scratch):
     feed, chunks = staged_feed
     segments = read_segments(spark, sf_mid)
-    q = pipelines.start_street_windows(
+    q = feeds.start_street_windows(
         feed_stream(spark, feed, 1), segments, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True}
     )
     q.awaitTermination()
     assert sum(1 for p in q.recentProgress if p["numInputRows"]) == chunks
     emitted = spark.read.parquet(f"{scratch}/out")
     assert emitted.count() > 0
-    tail = pipelines.open_windows(read_feed(spark, sf_mid), segments, jobs.final_watermark_micros(q))
+    tail = feeds.open_windows(read_feed(spark, sf_mid), segments, jobs.final_watermark_micros(q))
     tail = tail.join(emitted.select("window_start", "street"), ["window_start", "street"], "left_anti")
     result = emitted.unionByName(tail)
     assert_matches_sql(result, (SQL_DIR / "stream_event_time_street_windows.sql").read_text(), sf_mid, rel=1e-6)
