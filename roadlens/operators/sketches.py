@@ -1,8 +1,8 @@
 """Approximate summaries with bounded memory per group.
 
-``percentile_approx`` and ``approx_count_distinct`` keep a fixed-size sketch
-per group and merge sketches across tasks, so a street or city holding a large
-share of the rows costs no more memory than any other.
+KLL quantile sketches and HyperLogLog++ distinct counts keep a fixed-size
+sketch per group and merge sketches across tasks, so a street or city holding a
+large share of the rows costs no more memory than any other.
 """
 
 from __future__ import annotations
@@ -10,20 +10,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rank error of percentile_approx is at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+from roadlens.operators.filters import same_street
+from roadlens.operators.partials import with_segments
+
+# KLL sketch size: rank error about 0.15% at k = 2000 (exact below k values).
+KLL_K = 2_000
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01
 
 
-def speed_quantiles(street_rows: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per street: exact count of speeds and approximate median and 90th percentile."""
-    q = F.percentile_approx("avg_speed", [0.5, 0.9], accuracy)
-    return (
-        street_rows.where(F.col("avg_speed").isNotNull())
-        .groupBy("street")
-        .agg(F.count("avg_speed").alias("n"), q.alias("q"))
-        .select("street", "n", F.col("q")[0].alias("speed_p50"), F.col("q")[1].alias("speed_p90"))
+def speed_quantiles(readings: DataFrame, segments: DataFrame, k: int = KLL_K) -> DataFrame:
+    """Per street: exact count of speeds and approximate median and 90th percentile.
+
+    A KLL sketch of the speeds is built per segment id in every task (bounded
+    size, mergeable); only the sketches are shuffled and joined to the segment
+    rows, then merged per street. The readings never meet the segment table,
+    and a hot street merges sketches instead of gathering its values.
+    """
+    speeds = readings.where(F.col("avg_speed").isNotNull())
+    per_segment = speeds.groupBy("report_id").agg(
+        F.kll_sketch_agg_double("avg_speed", F.lit(k)).alias("_sketch"), F.count(F.lit(1)).alias("_n")
+    )
+    rows = same_street(with_segments(per_segment, segments, ["street_1", "street_2"]))
+    merged = rows.groupBy("street").agg(
+        F.kll_merge_agg_double("_sketch", F.lit(k)).alias("_sketch"), F.sum("_n").alias("n")
+    )
+    return merged.select(
+        "street",
+        F.col("n").cast("long").alias("n"),
+        F.kll_sketch_get_quantile_double("_sketch", F.lit(0.5)).alias("speed_p50"),
+        F.kll_sketch_get_quantile_double("_sketch", F.lit(0.9)).alias("speed_p90"),
     )
 
 

@@ -265,7 +265,7 @@ def segment_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_street_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of speed per street."""
-    return sketches.speed_quantiles(filters.same_street(joined_readings(spark, data_dir)))
+    return sketches.speed_quantiles(read_readings(spark, data_dir), read_segments(spark, data_dir))
 
 
 def approx_distinct_segments_per_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,10 +73,22 @@ def test_components_match_union_find(spark):
 
 def test_speed_quantiles_within_rank_error(spark):
     rnd = random.Random(11)
-    rows = [("hot", float(rnd.randint(0, 150))) for _ in range(3000)] + [("small", float(v)) for v in (5, 1, 9)]
-    df = spark.createDataFrame(rows, "street string, avg_speed double")
-    for r in sketches.speed_quantiles(df).collect():
-        values = sorted(v for s, v in rows if s == r.street)
+    # Made-up readings: a hot street over two segments, a one-segment street with
+    # three values, a segment listed twice and a NULL speed.
+    readings = [("1", float(rnd.randint(0, 150))) for _ in range(2000)]
+    readings += [("2", float(rnd.randint(0, 150))) for _ in range(1500)]
+    readings += [("3", v) for v in (5.0, 1.0, 9.0)] + [("3", None)]
+    rd = spark.createDataFrame(readings, "report_id string, avg_speed double")
+    seg = spark.createDataFrame(
+        [("1", "hot", "hot"), ("2", "hot", "hot"), ("3", "small", "small"), ("3", "small", "small")],
+        "report_id string, street_1 string, street_2 string",
+    )
+    expected_values = {
+        "hot": [v for r, v in readings if r in ("1", "2")],
+        "small": [v for r, v in readings if r == "3" and v is not None] * 2,
+    }
+    for r in sketches.speed_quantiles(rd, seg).collect():
+        values = sorted(expected_values[r.street])
         n = len(values)
         assert r.n == n
         for q, got in ((0.5, r.speed_p50), (0.9, r.speed_p90)):
