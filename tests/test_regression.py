@@ -21,6 +21,12 @@ def test_regression_job_matches_sql(spark, sf_mid, name):
     assert_matches_sql(df, (SQL_DIR / f"{name}.sql").read_text(), sf_mid, rel=1e-6)
 
 
+@pytest.mark.parametrize("name", ["regression_coefficients", "batch_predictions"])
+def test_regression_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+    df = getattr(regression, name)(spark, odd_dir)
+    assert_matches_sql(df, (SQL_DIR / f"{name}.sql").read_text(), odd_dir, rel=1e-6)
+
+
 def test_fit_recovers_weights_on_hand_rows(spark):
     # Eight made-up readings: time, speed.
     rows = [(1, 60.0, 50.0), (2, 80.0, 40.0), (3, 100.0, 30.0), (4, 40.0, 80.0),
