@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.text import mask_non_ascii
-from roadlens.operators import filters, graph, health, quality, ranking, report, sketches, timeseries
+from roadlens.operators import anomalies, filters, graph, health, quality, ranking, report, sketches, timeseries
 from roadlens.operators import partials as P
 from roadlens.operators.joins import enrich
 from roadlens.operators.stats import measure_aggs
@@ -289,3 +289,8 @@ def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def street_hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per street and UTC hour of day: rows, mean speed and mean travel time."""
     return timeseries.hour_of_day_profile(read_readings(spark, data_dir), read_segments(spark, data_dir))
+
+
+def segment_speed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose speed is less than half or more than twice their segment's typical speed for the hour."""
+    return anomalies.speed_anomalies(read_readings(spark, data_dir))
