@@ -96,12 +96,13 @@ def group_rows(
     one-city segments, and -- when ``areas`` is given -- every area holding
     both end points of the segment.
     """
-    seg = segments.select("report_id", "street_1", "street_2", "city_1", "city_2", "lat_1", "lon_1", "lat_2", "lon_2")
+    names = ["report_id", "street_1", "street_2", "city_1", "city_2"]
     if areas is not None:
-        seg = areas_of_segments(seg, areas, broadcast_max_rows)
+        ends = ["lat_1", "lon_1", "lat_2", "lon_2"]
+        seg = areas_of_segments(segments.select(*names, *ends), areas, broadcast_max_rows).drop(*ends)
     else:
-        seg = seg.withColumn("area_ids", F.array().cast("array<bigint>"))
-    seg = sized_broadcast(seg.drop("lat_1", "lon_1", "lat_2", "lon_2").withColumn("_matched", F.lit(True)), broadcast_max_rows)
+        seg = segments.select(*names)
+    seg = sized_broadcast(seg.withColumn("_matched", F.lit(True)), broadcast_max_rows)
     active = decoded_readings(feed).where(F.col("vehicle_count") > 0)
     joined = active.join(seg, "report_id", "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
@@ -110,10 +111,12 @@ def group_rows(
         F.when(matched & (F.col("street_1") == F.col("street_2")), _tag("street", F.col("street_1"))),
         F.when(matched & (F.col("city_1") == F.col("city_2")), _tag("city", F.col("city_1"))),
     )
-    area_tags = F.transform(F.coalesce(F.col("area_ids"), F.array().cast("array<bigint>")), lambda a: _tag("area", a))
+    if areas is not None:
+        area_ids = F.coalesce(F.col("area_ids"), F.array().cast("array<bigint>"))
+        tags = F.concat(tags, F.transform(area_ids, lambda a: _tag("area", a)))
     return joined.select(
         "arrived_at",
-        F.explode(F.filter(F.concat(tags, area_tags), lambda t: t.isNotNull())).alias("g"),
+        F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("g"),
         *[F.when(matched, F.col(m)).alias(m) for m in MEASURES],
         matched.cast("long").alias("_joined"),
     ).select("arrived_at", "g.level", "g.key", *MEASURES, "_joined")
