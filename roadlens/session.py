@@ -49,19 +49,21 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Uses ``spark.checkpoint.dir`` when the session names one. Only a local
-    session may fall back to a fresh folder of its own; a cluster session
-    without the setting is a configuration error, because a machine-local
-    folder is not visible to other executors.
+    Uses ``spark.checkpoint.dir`` (or a folder already given to
+    ``SparkContext.setCheckpointDir``). Only a local session may fall back to a
+    fresh folder of its own; a cluster session without the setting is a
+    configuration error, because a machine-local folder is not visible to other
+    executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="roadlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="roadlens-"))
+        root = sc.getCheckpointDir()
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
