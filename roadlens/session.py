@@ -7,7 +7,6 @@ this module reads it from the session and only invents one for local runs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -68,13 +67,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run."""
+    """A fresh, uniquely named path for a folder under the checkpoint root for one run."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/roadlens/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
-
+    return f"{root.rstrip('/')}/roadlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
