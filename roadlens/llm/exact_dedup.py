@@ -6,10 +6,8 @@ have a copy; any other text certainly has none. The second pass groups the
 possible copies by their full digest, so only those rows are shuffled, and the
 rest pass straight through.
 
-The filter is sparse and holds at most ``FILTER_BITS`` bits, so what is
-broadcast stays below some 50 MB for any corpus. A corpus that outgrows it sends
-more rows through the exact grouping, which decides alone; the result is the
-same for every filter size.
+The filter's size is fixed. A corpus that outgrows it sends more rows through the
+exact grouping, which decides alone; the result is the same for every filter size.
 """
 
 from __future__ import annotations
@@ -19,10 +17,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.bitfilter import FILTER_BITS, filter_words, with_test
 from roadlens.llm.tables import null_as_empty, stored
 
-FILTER_BITS = 1 << 26
-
 
 def folded(text: Column) -> Column:
     """``text`` with A-Z, and no other letter, in lower case."""
@@ -35,36 +32,6 @@ def text_digest(text: str = "text") -> Column:
     return F.unhex(F.sha2(folded(null_as_empty(text)).cast("binary"), 256))
 
 
-def _filter_word(digest: Column, bits: int) -> Column:
-    return F.pmod(F.xxhash64(digest), F.lit(bits // 64))
-
-
-def _filter_bits(digest: Column) -> list[Column]:
-    """The two bits of a digest within its filter word."""
-    spread = F.xxhash64(digest, F.lit(1))
-    return [F.pmod(spread, F.lit(64)).cast("int"), F.pmod(F.shiftright(spread, 8), F.lit(64)).cast("int")]
-
-
-def repeated_bits(digests: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
-    """First pass: the filter's words, each with the bits that more than one row hit."""
-    hits = digests.select(
-        _filter_word(F.col("digest"), bits).alias("word"),
-        F.explode(F.array_distinct(F.array(*_filter_bits(F.col("digest"))))).alias("bit"),
-    )
-    again = hits.groupBy("word", "bit").count().where("count > 1")
-    return again.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("hit"))
-
-
-def with_possible_copies(digests: DataFrame, bits: int = FILTER_BITS, rows: DataFrame | None = None) -> DataFrame:
-    """``rows`` (``digests`` by default) with a column ``possible``: whether the row may have a copy."""
-    rows = digests if rows is None else rows
-    words = repeated_bits(digests, bits)
-    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in _filter_bits(F.col("digest")))
-    mask = first.bitwiseOR(second)
-    joined = rows.withColumn("word", _filter_word(F.col("digest"), bits)).join(F.broadcast(words), "word", "left")
-    return joined.withColumn("possible", F.coalesce(F.col("hit").bitwiseAND(mask) == mask, F.lit(False))).drop("word", "hit")
-
-
 def copies(docs: DataFrame, key: str = "doc_id", text: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
     """Which documents say the same: ``key``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
 
@@ -74,7 +41,8 @@ def copies(docs: DataFrame, key: str = "doc_id", text: str = "text", filter_bits
     against any other key. Other columns are ignored.
     """
     digests = stored(docs.select(F.col(key).alias("id"), text_digest(text).alias("digest")), "text-digests")
-    tested = with_possible_copies(digests, filter_bits)
+    repeated = filter_words(digests, ["digest"], least=2, bits=filter_bits)
+    tested = with_test(digests, ["digest"], repeated, "possible", filter_bits)
     single = tested.where(~F.col("possible")).select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("size"), "digest")
     possible = tested.where("possible").drop("possible")
     groups = possible.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("size"))
@@ -92,7 +60,8 @@ def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", fil
     """
     digests = stored(docs.select(text_digest(text).alias("digest")), "text-digests")
     rows = docs.select(text_digest(text).alias("digest"), F.struct(F.struct(F.col(key)).alias("order"), F.struct("*").alias("row")).alias("doc"))
-    tested = with_possible_copies(digests, filter_bits, rows)
+    repeated = filter_words(digests, ["digest"], least=2, bits=filter_bits)
+    tested = with_test(rows, ["digest"], repeated, "possible", filter_bits)
     single = tested.where(~F.col("possible")).select("doc.row.*")
     best = tested.where("possible").groupBy("digest").agg(F.max_by("doc.row", "doc.order").alias("row"))
     return single.unionByName(best.select("row.*"))

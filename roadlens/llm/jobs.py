@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, decontaminate, exact_dedup, langid, license_scan, quality, simhash, token_rollup
+from roadlens.llm import bpe, decontaminate, exact_dedup, langid, license_scan, quality, repeats, simhash, token_rollup
 from roadlens.llm.tables import read_table, stored
 from roadlens.session import new_work_dir
 
@@ -100,3 +100,15 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch, changes in (("load", loaded), ("takedown", taken_down), ("load", loaded)):
         token_rollup.commit(changes, rollup, batch)
     return token_rollup.totals(spark, rollup)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with how much of it repeats in long passages, and the digest of what is left without them."""
+    found = repeats.without_repeats(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
