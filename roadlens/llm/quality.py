@@ -122,13 +122,13 @@ def fit(docs: DataFrame, ratings: DataFrame, top: int, key: str = "doc_id", text
                 grades.append(batch.column(1).slice(first, end - first).to_numpy())
         if grades:
             model = fit_ordinal(np.concatenate(found), np.concatenate(rows), np.concatenate(grades), top)
-        else:
-            model = np.zeros(BUCKETS), np.full(top, -40.0)
-        packed = [pa.array([x.astype("<f8").tobytes()], pa.binary()) for x in model]
-        yield pa.RecordBatch.from_arrays(packed, names=["weights", "thresholds"])
+            packed = [pa.array([x.astype("<f8").tobytes()], pa.binary()) for x in model]
+            yield pa.RecordBatch.from_arrays(packed, names=["weights", "thresholds"])
 
     one_task = sample.select("_text", F.col("_grade").cast("long")).coalesce(1)
     model = one_task.mapInArrow(train, "weights binary, thresholds binary").first()
+    if model is None:
+        return GradeModel(np.zeros(BUCKETS), np.full(top, -40.0))
     return GradeModel(*(np.frombuffer(x, "<f8") for x in model))
 
 
