@@ -1,10 +1,10 @@
 """Attach segment metadata to readings.
 
-The segment table is a dimension: one line per road segment. It is broadcast
-only after a bounded check shows it is small (``limit(n + 1).count()`` reads at
-most ``n + 1`` rows). A larger table falls back to a shuffle join, where
-adaptive execution splits the partition of a hot segment id (one segment may
-carry a large share of all readings) instead of sending it to one task.
+The segment table is a dimension: one line per road segment. Whether it is
+broadcast is left to Spark, which knows its size in bytes and decides anew for
+every query and every trigger of a stream. Beyond the broadcast threshold the join
+shuffles, and adaptive execution splits the partition of a hot segment id (one
+segment may carry a large share of all readings) instead of sending it to one task.
 """
 
 from __future__ import annotations
@@ -14,26 +14,11 @@ from pyspark.sql import functions as F
 
 from roadlens.schemas import SEGMENT_ATTRIBUTES
 
-# Segment rows we are willing to ship to every executor (about 100 bytes each).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def enrich(
     readings: DataFrame,
     segments: DataFrame,
     *,
     how: str = "inner",
-    broadcast_max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Join readings to every segment row with exactly the same ``report_id``.
 
@@ -43,7 +28,6 @@ def enrich(
     readings' columns followed by the segment attributes.
     """
     seg = segments.select("report_id", *SEGMENT_ATTRIBUTES)
-    seg = sized_broadcast(seg, broadcast_max_rows)
     joined = readings.alias("r").join(seg.alias("s"), F.col("r.report_id") == F.col("s.report_id"), how)
     return joined.select(
         *[F.col(f"r.{c}") for c in readings.columns],

@@ -22,7 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.operators.joins import BROADCAST_ROW_LIMIT, sized_broadcast
 from roadlens.operators.stats import clamp_max, clamp_min
 from roadlens.schemas import MEASURES, SEGMENT_ATTRIBUTES
 
@@ -57,10 +56,9 @@ def with_segments(
     partials: DataFrame,
     segments: DataFrame,
     attributes: Sequence[str] = SEGMENT_ATTRIBUTES,
-    broadcast_max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Pair every partial row with every segment row of exactly the same id."""
-    seg = sized_broadcast(segments.select("report_id", *attributes), broadcast_max_rows)
+    seg = segments.select("report_id", *attributes)
     return partials.join(seg, "report_id")
 
 

@@ -1,8 +1,7 @@
 """Data-quality checks on readings and segment metadata.
 
 Each check is one anti-join or one aggregation; none collects rows to the
-driver. The anti-joins broadcast the segment side only behind the same bounded
-size check as the enrichment join.
+driver. Readings are counted per id in every task before anything is joined.
 """
 
 from __future__ import annotations
@@ -10,18 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.operators.joins import BROADCAST_ROW_LIMIT, sized_broadcast
 
 
-def unmatched_readings(readings: DataFrame, segments: DataFrame, broadcast_max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def unmatched_readings(readings: DataFrame, segments: DataFrame) -> DataFrame:
     """Segment ids of readings with no metadata row, with their row counts (repeats included)."""
-    ids = sized_broadcast(segments.select("report_id").distinct(), broadcast_max_rows)
-    return (
-        readings.select("report_id")
-        .join(ids, "report_id", "left_anti")
-        .groupBy("report_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    counted = readings.groupBy("report_id").agg(F.count(F.lit(1)).alias("n"))
+    return counted.join(segments.select("report_id").distinct(), "report_id", "left_anti")
 
 
 def unused_segments(readings: DataFrame, segments: DataFrame) -> DataFrame:
@@ -45,10 +38,6 @@ def duplicate_segment_ids(segments: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(readings: DataFrame) -> DataFrame:
-    """Readings delivered more than once: all columns equal, NULL equal to NULL."""
-    return (
-        readings.groupBy(*readings.columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-        .select("reading_id", "report_id", "copies")
-    )
+    """Readings delivered more than once. ``reading_id`` identifies a reading: rows that share it are copies."""
+    copies = readings.groupBy("reading_id", "report_id").agg(F.count(F.lit(1)).alias("copies"))
+    return copies.where(F.col("copies") > 1).select("reading_id", "report_id", "copies")

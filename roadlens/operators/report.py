@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from roadlens.operators import partials as P
 from roadlens.operators.filters import same_city_flag, same_street_flag
-from roadlens.operators.joins import BROADCAST_ROW_LIMIT, sized_broadcast
 from roadlens.schemas import DEFAULT_BOX, MEASURES, BBox
 
 
@@ -56,16 +55,15 @@ def area_summaries(
     readings: DataFrame,
     segments: DataFrame,
     areas: DataFrame,
-    broadcast_max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """The region summary for every named rectangle, empty areas included.
 
     The containment test runs on the dimension tables (segment rows against
-    areas, areas broadcast after a size check), giving (segment row, area)
+    areas), giving (segment row, area)
     pairs; per-segment partials of the readings then meet those pairs with an
     equi-join on the segment id. Readings never take part in a range comparison.
     """
-    a = sized_broadcast(areas.select("area_id", "lat_min", "lat_max", "lon_min", "lon_max"), broadcast_max_rows)
+    a = areas.select("area_id", "lat_min", "lat_max", "lon_min", "lon_max")
 
     def inside(lat: str, lon: str) -> Column:
         return (
@@ -74,7 +72,7 @@ def area_summaries(
         )
 
     seg_areas = segments.join(a, inside("lat_1", "lon_1") & inside("lat_2", "lon_2")).select("report_id", "area_id")
-    joined = P.with_segments(P.per_segment(readings), seg_areas, ["area_id"], broadcast_max_rows)
+    joined = P.with_segments(P.per_segment(readings), seg_areas, ["area_id"])
     stats = joined.groupBy("area_id").agg(*P.merged_stats())
     return (
         areas.select("area_id", "area_name")

@@ -16,6 +16,7 @@ from roadlens.session import new_work_dir
 from roadlens.sources.tables import read_feed, read_reading_lines
 
 OUTCOME = "outcome"
+LOADED_SCHEMA = "file_name string, line_no long, line string, report_id string, " + ", ".join(f"{m} double" for m in MEASURES) + f", {OUTCOME} string"
 
 
 def load_reading_lines(lines: DataFrame, output_dir: str) -> tuple[str, str]:
@@ -47,8 +48,9 @@ def reading_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored reading lines into a typed table plus quarantine; return the typed table."""
     out = new_work_dir(spark, "ingest-lines")
-    typed, _ = load_reading_lines(read_reading_lines(spark, data_dir), out)
-    return spark.read.parquet(typed).select("file_name", "line_no", "report_id", *MEASURES)
+    load_reading_lines(read_reading_lines(spark, data_dir), out)
+    stored = spark.read.schema(LOADED_SCHEMA).parquet(out).where(F.col(OUTCOME) == "typed")
+    return stored.select("file_name", "line_no", "report_id", *MEASURES)
 
 
 def feed_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

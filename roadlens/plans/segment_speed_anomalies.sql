@@ -14,6 +14,6 @@ r AS (
 ),
 med AS (SELECT report_id, hour, avg_speed AS typical_speed FROM r WHERE k = CAST(ceil(n * 0.5) AS BIGINT))
 SELECT t.reading_id, t.report_id, t.observed_at, t.hour, t.avg_speed, m.typical_speed,
-       t.avg_speed / m.typical_speed AS ratio
+       CASE WHEN m.typical_speed = 0 THEN 'inf'::DOUBLE ELSE t.avg_speed / m.typical_speed END AS ratio
 FROM t JOIN med m ON t.report_id = m.report_id AND t.hour = m.hour
-WHERE m.typical_speed > 0 AND (t.avg_speed / m.typical_speed < 0.5 OR t.avg_speed / m.typical_speed > 2)
+WHERE t.avg_speed * 2 < m.typical_speed OR t.avg_speed > m.typical_speed * 2

@@ -12,91 +12,57 @@ buckets are further away. So the rule needs, per payload and bucket, only the
 first copy and the last arrival -- two mergeable aggregates -- and no group
 ever holds more than one payload's copies of one bucket.
 
-``drop_redeliveries`` applies the rule to a stored feed (two aggregations and
-one equi-join). ``drop_redeliveries_stream`` applies it to a live feed with two
-chained stateful aggregations and no Python: buckets per payload, then
-20-minute windows sliding by 10 minutes that pair each bucket with the one
-before it. The watermark on arrival time closes buckets and pairs, so state
-holds only the payloads of the last few buckets.
+``drop_redeliveries`` applies the rule to a stored feed. ``start_dedup`` applies it
+to a live one: every trigger stores the two aggregates of its payloads and buckets,
+and ``kept_messages`` merges what is stored and decides. A partition of the feed that
+is read hours after the others still counts in its buckets, whichever of its copies
+came first, and nothing has to be kept in memory between triggers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from roadlens.streaming import store
 
 REDELIVERY_SECONDS = 600
 _WIDTH_US = REDELIVERY_SECONDS * 1_000_000
-_BUCKET = "10 minutes"
-_PAIR = "20 minutes"
+BUCKET_SCHEMA = "value string, bucket long, first struct<arrived_at: timestamp, message_id: bigint>, last_us long"
 
 
 def _bucket_firsts(feed: DataFrame) -> DataFrame:
     us = F.unix_micros("arrived_at")
-    buckets = feed.select(
-        "value", (us - F.pmod(us, F.lit(_WIDTH_US))).alias("bucket"), "arrived_at", "message_id", us.alias("us")
-    )
-    return buckets.groupBy("value", "bucket").agg(
-        F.min(F.struct("arrived_at", "message_id")).alias("first"),
-        F.min("us").alias("first_us"),
-        F.max("us").alias("last_us"),
+    return feed.groupBy("value", (us - F.pmod(us, F.lit(_WIDTH_US))).alias("bucket")).agg(
+        F.min(F.struct("arrived_at", "message_id")).alias("first"), F.max(us).alias("last_us")
     )
 
 
-def drop_redeliveries(feed: DataFrame) -> DataFrame:
-    """Messages that are not redeliveries, from a stored feed."""
-    per_bucket = _bucket_firsts(feed)
+def _first_copies(per_bucket: DataFrame) -> DataFrame:
+    """The messages that are no redeliveries, from one row per payload and bucket. NULL payloads equal each other."""
     previous = per_bucket.select(
-        "value", (F.col("bucket") + F.lit(_WIDTH_US)).alias("bucket"), F.col("last_us").alias("prev_last_us")
-    )
-    kept = per_bucket.join(previous, ["value", "bucket"], "left").where(
-        F.col("prev_last_us").isNull() | (F.col("first_us") - F.col("prev_last_us") > F.lit(_WIDTH_US))
-    )
-    return kept.select(
-        F.col("first.message_id").alias("message_id"), "value", F.col("first.arrived_at").alias("arrived_at")
+        F.col("value").alias("_value"), (F.col("bucket") + F.lit(_WIDTH_US)).alias("_bucket"), F.col("last_us").alias("prev_last_us")
     )
+    same = F.col("value").eqNullSafe(F.col("_value")) & (F.col("bucket") == F.col("_bucket"))
+    gap = F.unix_micros("first.arrived_at") - F.col("prev_last_us")
+    kept = per_bucket.join(previous, same, "left").where(gap.isNull() | (gap > F.lit(_WIDTH_US)))
+    return kept.select("first.message_id", "value", "first.arrived_at")
 
 
-def drop_redeliveries_stream(feed: DataFrame, slack: str = "1 minute") -> DataFrame:
-    """Streaming form of :func:`drop_redeliveries`.
+def drop_redeliveries(feed: DataFrame) -> DataFrame:
+    """Messages that are not redeliveries, from a stored feed."""
+    return _first_copies(_bucket_firsts(feed))
 
-    ``slack`` is how far behind the newest arrival a message may still arrive.
-    A bucket is decided once the watermark passes the end of the pair window in
-    which it is the later bucket, ten minutes after the bucket itself ends.
-    """
-    buckets = (
-        feed.select("value", "arrived_at", "message_id")
-        .withWatermark("arrived_at", slack)
-        .groupBy("value", F.window("arrived_at", _BUCKET).alias("bucket"))
-        .agg(F.min(F.struct("arrived_at", "message_id")).alias("first"), F.max("arrived_at").alias("last"))
-    )
-    pairs = buckets.groupBy("value", F.window(F.window_time("bucket"), _PAIR, _BUCKET).alias("pair")).agg(
-        F.collect_list(F.struct(F.col("bucket.start").alias("start"), "first", "last")).alias("buckets")
-    )
-    # A pair window holds at most two buckets: the one it decides (its later
-    # half) and the bucket before it.
-    later_start = F.col("pair.start") + F.expr(f"INTERVAL {_BUCKET}")
-    decided = F.filter("buckets", lambda b: b["start"] == later_start)
-    before = F.filter("buckets", lambda b: b["start"] == F.col("pair.start"))
-    rows = pairs.select("value", F.get(decided, 0).alias("cur"), F.get(before, 0).alias("prev"))
-    rows = rows.where(F.col("cur").isNotNull())
-    gap = F.unix_micros(F.col("cur.first.arrived_at")) - F.unix_micros(F.col("prev.last"))
-    kept = rows.where(F.col("prev").isNull() | (gap > F.lit(_WIDTH_US)))
-    return kept.select(
-        F.col("cur.first.message_id").alias("message_id"), "value", F.col("cur.first.arrived_at").alias("arrived_at")
-    )
 
+def start_dedup(feed: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the table behind :func:`kept_messages` at ``output_dir`` up to date with a live feed."""
+    store.create(feed.sparkSession, output_dir)
+    writer = feed.writeStream.foreachBatch(lambda rows, epoch: store.write_batch(_bucket_firsts(rows), output_dir, epoch))
+    return writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
-def undecided_tail(feed: DataFrame, watermark_micros: int | None, margin_buckets: int = 3) -> DataFrame:
-    """Decisions for buckets that a bounded stream left open when its input ran out.
 
-    Computed from the stored feed with the exact batch rule, for the buckets
-    from a few buckets before ``watermark_micros`` onwards (all when ``None``);
-    callers drop the decisions the stream already emitted.
-    """
-    if watermark_micros is None:
-        return drop_redeliveries(feed)
-    aligned = watermark_micros - watermark_micros % _WIDTH_US
-    first_bucket = aligned - (margin_buckets + 1) * _WIDTH_US
-    recent = feed.where(F.unix_micros("arrived_at") >= F.lit(first_bucket - _WIDTH_US))
-    return drop_redeliveries(recent).where(F.unix_micros("arrived_at") >= F.lit(first_bucket))
+def kept_messages(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Messages that are not redeliveries among all that :func:`start_dedup` has read so far."""
+    parts = store.read_batches(spark, output_dir, BUCKET_SCHEMA)
+    return _first_copies(parts.groupBy("value", "bucket").agg(F.min("first").alias("first"), F.max("last_us").alias("last_us")))

@@ -3,7 +3,7 @@
 * ``start_enriched``  -- active decoded readings joined to segment metadata;
 * ``start_ingest``    -- decoded readings and the quarantine of bad messages;
 * ``start_current_state`` -- newest reading per segment, upserted as messages arrive;
-* ``start_street_windows`` -- per street and 15-minute event-time window, emitted once final;
+* ``start_street_windows`` -- per street and 15-minute event-time window, readable once final;
 * ``start_scoring``   -- every decoded reading scored by a fitted regression model.
 
 File outputs use Spark's file sink, which commits each micro-batch through a
@@ -13,12 +13,12 @@ metadata log: a restarted query neither loses nor repeats rows.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.operators.decode import decode_messages, decoded_readings
-from roadlens.operators.joins import BROADCAST_ROW_LIMIT, enrich
+from roadlens.operators.joins import enrich
 from roadlens.operators.filters import same_street
 from roadlens.plans.regression import score
 from roadlens.schemas import MEASURES, SEGMENT_ATTRIBUTES
@@ -28,12 +28,10 @@ from roadlens.streaming.monitor import BATCH_INTERVAL, active_messages
 WINDOW = "15 minutes"
 WINDOW_MICROS = 15 * 60 * 1_000_000
 MAX_LATENESS_SECONDS = 3_600
-# Event-time watermark delay: a little beyond the lateness rule, so the watermark
-# never drops a reading that the rule keeps.
-WINDOW_WATERMARK = "65 minutes"
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint_dir: str, trigger: dict | None, partition_by=()):
+    df.sparkSession.createDataFrame([], df.schema).write.mode("append").partitionBy(*partition_by).parquet(path)
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -43,10 +41,10 @@ def _file_sink(df: DataFrame, path: str, checkpoint_dir: str, trigger: dict | No
 # --- enriched readings --------------------------------------------------------
 
 
-def enriched_stream(feed: DataFrame, segments: DataFrame, broadcast_max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def enriched_stream(feed: DataFrame, segments: DataFrame) -> DataFrame:
     """Active decoded readings paired with every segment row of the same id."""
     active = active_messages(feed).select("message_id", "batch_start", "report_id", *MEASURES)
-    joined = enrich(active, segments, broadcast_max_rows=broadcast_max_rows)
+    joined = enrich(active, segments)
     return joined.select("message_id", "batch_start", "report_id", *MEASURES, *SEGMENT_ATTRIBUTES)
 
 
@@ -77,78 +75,94 @@ def start_ingest(feed, output_dir, checkpoint_dir, trigger=None) -> StreamingQue
 
 # --- current state ------------------------------------------------------------
 
+STATE_SCHEMA = "id string, report_id string, event_time timestamp, " + ", ".join(f"{m} double" for m in MEASURES) + (
+    ", message_id long, arrived_at timestamp, version struct<event_time: timestamp, arrived_at: timestamp, message_id: bigint>"
+)
 
-def newest_per_segment(feed: DataFrame) -> DataFrame:
-    """Streaming aggregate: per segment id, the valid reading with the latest time stamp.
 
-    Ties go to the later arrival, then the larger message id. State holds one
-    row per segment id; a late, older reading changes nothing.
+def newest_per_segment(messages: DataFrame) -> DataFrame:
+    """Per segment id, the valid reading with the latest time stamp, as a row of the current-state table.
+
+    Ties go to the later arrival, then the larger message id. The three are the row's ``version``.
     """
-    d = decoded_readings(feed, with_event_time=True)
+    d = decoded_readings(messages, with_event_time=True)
     newest = F.max(F.struct("event_time", "arrived_at", "message_id", *MEASURES))
     return d.groupBy("report_id").agg(newest.alias("r")).select(
-        "report_id", "r.event_time", *[f"r.{m}" for m in MEASURES], "r.message_id", "r.arrived_at"
-    )
+        F.col("report_id").alias("id"), "report_id", "r.event_time", *[f"r.{m}" for m in MEASURES], "r.message_id", "r.arrived_at",
+        F.struct("r.event_time", "r.arrived_at", "r.message_id").alias("version"),
+    )
 
 
 def start_current_state(feed, output_dir, checkpoint_dir, trigger=None) -> StreamingQuery:
-    """Upsert the changed segments of every trigger into the current-state table at ``output_dir``."""
+    """Upsert the newest reading of every trigger's segments into the table at ``output_dir``."""
+    store.create(feed.sparkSession, output_dir)
+    return _each_batch(feed, lambda rows, epoch: store.write_batch(newest_per_segment(rows), output_dir, epoch), checkpoint_dir, trigger)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        store.write_batch(changed.withColumn("id", F.col("report_id")), output_dir, batch_id)
 
-    writer = (
-        newest_per_segment(feed).writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+def _each_batch(feed, write, checkpoint_dir, trigger) -> StreamingQuery:
+    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"processingTime": BATCH_INTERVAL})).start()
 
 
 # --- event-time windows -----------------------------------------------------------
 
+WINDOW_SCHEMA = "window_start timestamp, street string, n long, speed_sum double, speed_count long, vehicle_count_sum double"
+PROGRESS_SCHEMA = "kafka_partition int, arrived_at timestamp"
+
+
+def window_partials(messages: DataFrame, segments: DataFrame, max_lateness_seconds: int = MAX_LATENESS_SECONDS) -> DataFrame:
+    """Mergeable figures per 15-minute event-time window and street.
 
-def timely_street_readings(feed: DataFrame, segments: DataFrame, max_lateness_seconds: int = MAX_LATENESS_SECONDS):
-    """Valid readings that arrived within the lateness limit, on one-street segments."""
-    d = decoded_readings(feed, with_event_time=True)
+    Of valid readings that arrived within the lateness limit, on segments that
+    start and end on one street. Readings are summed up per segment id before they
+    meet the segments.
+    """
+    d = decoded_readings(messages, with_event_time=True)
     lag = F.unix_micros("arrived_at") - F.unix_micros("event_time")
     timely = d.where(lag <= F.lit(max_lateness_seconds * 1_000_000))
-    joined = enrich(timely.select("message_id", "arrived_at", "event_time", "report_id", *MEASURES), segments)
-    return same_street(joined)
-
-
-def window_stats(street_rows: DataFrame) -> DataFrame:
-    """Per 15-minute event-time window and street: rows, mean speed, vehicles."""
-    return (
-        street_rows.groupBy(F.window("event_time", WINDOW).alias("w"), "street")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg("avg_speed").alias("avg_speed_avg"),
-            F.sum("vehicle_count").alias("vehicle_count_sum"),
-        )
-        .select(F.col("w.start").alias("window_start"), "street", "n", "avg_speed_avg", "vehicle_count_sum")
+    figures = {"speed_sum": F.sum("avg_speed"), "speed_count": F.count("avg_speed"), "vehicle_count_sum": F.sum("vehicle_count")}
+    per_segment = timely.groupBy(F.window("event_time", WINDOW).start.alias("window_start"), "report_id").agg(
+        F.count(F.lit(1)).alias("n"), *[f.alias(name) for name, f in figures.items()]
     )
+    streets = same_street(segments).select("report_id", "street")
+    return _merged(per_segment.join(streets, "report_id"))
+
+
+def _merged(parts: DataFrame) -> DataFrame:
+    sums = [F.sum(c).alias(c) for c in ("n", "speed_sum", "speed_count", "vehicle_count_sum")]
+    return parts.groupBy("window_start", "street").agg(*sums)
 
 
 def start_street_windows(feed, segments, output_dir, checkpoint_dir, trigger=None) -> StreamingQuery:
-    """Emit each (window, street) row once the watermark has passed the window's end."""
-    rows = timely_street_readings(feed, segments).withWatermark("event_time", WINDOW_WATERMARK)
-    return _file_sink(window_stats(rows), output_dir, checkpoint_dir, trigger)
+    """Store every trigger's share of the windows, and how far each partition of the feed has been read."""
+
+    def write(rows: DataFrame, epoch: int) -> None:
+        store.write_batch(window_partials(rows, segments), f"{output_dir}/windows", epoch)
+        newest = rows.groupBy("kafka_partition").agg(F.max("arrived_at").alias("arrived_at"))
+        store.write_batch(newest, f"{output_dir}/progress", epoch)
+
+    for table in ("windows", "progress"):
+        store.create(feed.sparkSession, f"{output_dir}/{table}")
+    return _each_batch(feed, write, checkpoint_dir, trigger)
 
 
-def open_windows(feed: DataFrame, segments: DataFrame, watermark_micros: int | None) -> DataFrame:
-    """Windows still open when a bounded feed ends, computed from the stored feed.
+def street_windows(spark: SparkSession, output_dir: str, partitions: int | None = None) -> DataFrame:
+    """Per 15-minute event-time window and street: readings, mean speed, vehicles.
 
-    At the end of a bounded input no later reading can change any window, so
-    those that the watermark had not yet closed are final too. Only windows
-    ending after ``watermark_micros`` are computed (all when it is ``None``).
+    With ``partitions``, the number of partitions of a live feed, only windows that
+    can no longer change: every partition has been read to a time at which a
+    reading of the window would be too late. A sensor clock running ahead closes
+    nothing. Without it the feed is taken to have ended, and all windows are final.
     """
-    rows = timely_street_readings(feed, segments)
-    stats = window_stats(rows)
-    if watermark_micros is None:
-        return stats
-    window_end = F.unix_micros("window_start") + F.lit(WINDOW_MICROS)
-    return stats.where(window_end > F.lit(watermark_micros))
+    merged = _merged(store.read_batches(spark, f"{output_dir}/windows", WINDOW_SCHEMA))
+    if partitions is not None:
+        read = store.read_batches(spark, f"{output_dir}/progress", PROGRESS_SCHEMA)
+        read = read.groupBy("kafka_partition").agg(F.max("arrived_at").alias("arrived_at"))
+        until = read.agg(F.count("*").alias("_seen"), F.min(F.unix_micros("arrived_at")).alias("_until"))
+        last = F.unix_micros("window_start") + F.lit(WINDOW_MICROS + MAX_LATENESS_SECONDS * 1_000_000)
+        merged = merged.crossJoin(until).where((F.col("_seen") >= partitions) & (last <= F.col("_until")))
+    speed = F.when(F.col("speed_count") > 0, F.col("speed_sum") / F.col("speed_count"))
+    return merged.select("window_start", "street", "n", speed.alias("avg_speed_avg"), "vehicle_count_sum")
 
 
 # --- scoring ---------------------------------------------------------------------

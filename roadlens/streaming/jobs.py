@@ -9,7 +9,6 @@ never share state.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,36 +39,21 @@ def _drain(spark: SparkSession, start: Callable[[], StreamingQuery]) -> Streamin
     return query
 
 
-def final_watermark_micros(query: StreamingQuery) -> int | None:
-    """The latest event-time watermark a finished query reported, in epoch microseconds."""
-    marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress]
-    marks = [m for m in marks if m]
-    if not marks:
-        return None
-    latest = max(dt.datetime.fromisoformat(m.replace("Z", "+00:00")) for m in marks)
-    return int(latest.timestamp() * 1_000_000)
-
-
 # --- the monitor ------------------------------------------------------------
 
 
-def run_monitor(spark: SparkSession, data_dir: str, *, show_rankings: bool = False) -> str:
-    """Run the monitor over the stored feed; return the folder holding its result tables."""
+def run_monitor(spark: SparkSession, data_dir: str, *tables: str, areas: DataFrame | None = None) -> str:
+    """Run the monitor over the stored feed for the result ``tables`` named; return the folder that holds them."""
     work = new_work_dir(spark, "monitor")
-    results = f"{work}/results"
     _drain(spark, lambda: monitor.start_monitor(
-        feed_of(spark, data_dir),
-        read_segments(spark, data_dir),
-        results,
-        f"{work}/checkpoint",
-        trigger=DRAIN,
-        show_rankings=show_rankings,
+        feed_of(spark, data_dir), read_segments(spark, data_dir), f"{work}/results", f"{work}/checkpoint",
+        trigger=DRAIN, tables=tables, areas=areas,
     ))
-    return results
+    return f"{work}/results"
 
 
 def _stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return monitor.read_result(spark, run_monitor(spark, data_dir), table)
+    return monitor.read_result(spark, run_monitor(spark, data_dir, table), table)
 
 
 def stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,59 +63,64 @@ def stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each measure per batch, as stored in the averages table."""
-    return _stored(spark, data_dir, "averages").select("batch_start", *[f"{m}_avg" for m in MEASURES])
+    return _stored(spark, data_dir, "averages").drop("id")
 
 
 def stream_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum and maximum of each measure per batch, as stored in the extremes table."""
-    cols = [f"{m}_min" for m in MEASURES] + [f"{m}_max" for m in MEASURES]
-    return _stored(spark, data_dir, "extremes").select("batch_start", *cols)
+    return _stored(spark, data_dir, "extremes").drop("id")
 
 
 def stream_summary_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch count and statistics with the legacy constants for empty results."""
-    return monitor.batch_summary(spark, run_monitor(spark, data_dir), compat=True)
+    """Per batch count and statistics with the legacy constants for empty results.
+
+    The run also writes the count, aggregated and folded tables of the legacy
+    layout, whose 32-bit columns other systems read.
+    """
+    results = run_monitor(spark, data_dir, "groups", "count_int", "aggregated", "folded")
+    return monitor.batch_summary(monitor.read_result(spark, results, "groups"), compat=True)
 
 
-def _level_stats(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
-    groups = _stored(spark, data_dir, "groups").where(F.col("level") == level)
+def _level_stats(groups: DataFrame, level: str) -> DataFrame:
     stats = [c for c in groups.columns if c.endswith(("_avg", "_min", "_max"))]
-    return groups.select("batch_start", F.col("key").alias(level), F.col("n").cast("long").alias("n"), *stats)
+    own = groups.where(F.col("level") == level)
+    return own.select("batch_start", F.col("key").alias(level), F.col("n").cast("long").alias("n"), *stats)
 
 
 def stream_street_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per street within each batch."""
-    return _level_stats(spark, data_dir, "street")
+    return _level_stats(_stored(spark, data_dir, "groups"), "street")
 
 
 def stream_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per city within each batch."""
-    return _level_stats(spark, data_dir, "city")
+    return _level_stats(_stored(spark, data_dir, "groups"), "city")
 
 
 def stream_street_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streets of each batch by peak vehicle count."""
-    return monitor.peak_rankings(_stored(spark, data_dir, "groups"), "street")
+    """Streets of each batch by peak vehicle count, as stored in the street ranking."""
+    return _stored(spark, data_dir, "street_ranking").drop("id")
 
 
 def stream_city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cities of each batch by peak vehicle count."""
-    return monitor.peak_rankings(_stored(spark, data_dir, "groups"), "city")
+    """Cities of each batch by peak vehicle count, as stored in the city ranking."""
+    return _stored(spark, data_dir, "city_ranking").drop("id")
 
 
 def stream_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every street and city statistic of every batch as its own row."""
-    return _stored(spark, data_dir, "keyed").select("batch_start", "level", "key", "metric", "value")
+    return _stored(spark, data_dir, "keyed").drop("id")
 
 
 def stream_keyed_table_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed statistics in the legacy layout: id, name, 32-bit value."""
-    return monitor.keyed_compat(_stored(spark, data_dir, "keyed"))
+    return _stored(spark, data_dir, "keyed_compat")
 
 
 def stream_traffic_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole monitor output in long form: batch, street and city rows."""
-    return _stored(spark, data_dir, "monitor").select("batch_start", "level", "key", "metric", "value")
+    """The whole monitor with all its tables; returns the long form: batch, street and city rows."""
+    results = run_monitor(spark, data_dir, *monitor.TABLES)
+    return monitor.read_result(spark, results, "monitor").drop("id")
 
 
 def stream_area_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,16 +129,11 @@ def stream_area_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     The monitor runs with the areas table as an extra level; an area appears in
     a batch when at least one active reading joined a segment lying inside it.
     """
-    work = new_work_dir(spark, "monitor-areas")
     areas = read_areas(spark, data_dir)
-    _drain(spark, lambda: monitor.start_monitor(
-        feed_of(spark, data_dir), read_segments(spark, data_dir), f"{work}/results", f"{work}/checkpoint",
-        trigger=DRAIN, show_rankings=False, areas=areas,
-    ))
-    groups = monitor.read_result(spark, f"{work}/results", "groups").where(F.col("level") == "area")
-    stats = [c for c in groups.columns if c.endswith(("_avg", "_min", "_max"))]
-    named = groups.join(areas.select(F.col("area_id").cast("string").alias("key"), "area_id", "area_name"), "key")
-    return named.select("batch_start", "area_id", "area_name", F.col("n").cast("long").alias("n"), *stats)
+    results = run_monitor(spark, data_dir, "groups", areas=areas)
+    groups = _level_stats(monitor.read_result(spark, results, "groups"), "area").withColumnRenamed("area", "_area")
+    named = groups.join(areas.select("area_id", "area_name"), F.col("_area") == F.col("area_id").cast("string")).drop("_area")
+    return named.select("batch_start", "area_id", "area_name", *[c for c in groups.columns if c not in ("batch_start", "_area")])
 
 
 def monitor_sink_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,34 +144,38 @@ def monitor_sink_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     (an upstream redelivery). Reading the store resolves every copy to one row
     per id.
     """
-    results = run_monitor(spark, data_dir)
+    results = run_monitor(spark, data_dir, "monitor")
     path = f"{results}/monitor"
-    bounds = spark.read.parquet(path).agg(F.min(store.EPOCH), F.max(store.EPOCH)).first()
+    written = store.read_batches(spark, path, monitor.result_schema(spark, "monitor"))
+    bounds = written.agg(F.min(store.EPOCH), F.max(store.EPOCH)).first()
     if bounds[0] is not None:
-        first, last = int(bounds[0]), int(bounds[1])
-        replay = materialize(spark.read.parquet(f"{path}/{store.EPOCH}={first}"))
-        store.write_batch(replay, path, first)
-        store.write_batch(replay, path, last + 1)
-    return store.read_latest(spark, path).select("id", "batch_start", "level", "key", "metric", "value")
+        replay = materialize(written.where(F.col(store.EPOCH) == bounds[0]).drop(store.EPOCH))
+        store.write_batch(replay, path, bounds[0])
+        store.write_batch(replay, path, bounds[1] + 1)
+    return monitor.read_result(spark, results, "monitor")
 
 
-def monitor_restart_recovery(spark: SparkSession, data_dir: str, stop_after_seconds: float = 2.0) -> DataFrame:
-    """Stop the monitor mid-run, restart it from its checkpoint, and return the stored result."""
+def monitor_restart_recovery(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
+    """Stop the monitor between two triggers, restart it from its checkpoint, and return the stored result.
+
+    The feed is laid out in ``files`` files by arrival, one for each trigger.
+    """
     work = new_work_dir(spark, "monitor-restart")
-    results, checkpoint = f"{work}/results", f"{work}/checkpoint"
+    read_feed(spark, data_dir).repartitionByRange(files, "arrived_at").write.parquet(f"{work}/feed")
     segments = read_segments(spark, data_dir)
-    def start():
+
+    def start() -> StreamingQuery:
         return monitor.start_monitor(
-            feed_of(spark, data_dir, max_files_per_trigger=1), segments, results, checkpoint,
-            trigger=DRAIN, show_rankings=False,
+            feed_stream(spark, f"{work}/feed", 1), segments, f"{work}/results", f"{work}/checkpoint",
+            trigger=DRAIN, tables=["monitor"],
         )
 
-    with stream_partitions(spark):
-        first = start()
-    first.awaitTermination(stop_after_seconds)
+    first = start()
+    while first.isActive and not any(p["numInputRows"] for p in first.recentProgress):
+        first.awaitTermination(0.2)
     first.stop()
     _drain(spark, start)
-    return monitor.read_result(spark, results, "monitor").select("batch_start", "level", "key", "metric", "value")
+    return monitor.read_result(spark, f"{work}/results", "monitor").drop("id")
 
 
 # --- other streams ------------------------------------------------------------------
@@ -204,7 +192,8 @@ def ingest_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the feed into a typed readings table plus quarantine; return the typed rows."""
     work = new_work_dir(spark, "ingest-feed")
     _drain(spark, lambda: feeds.start_ingest(feed_of(spark, data_dir), f"{work}/out", f"{work}/checkpoint", DRAIN))
-    typed = spark.read.parquet(f"{work}/out").where(F.col("outcome") == "typed")
+    schema = feeds.ingest_rows(read_feed(spark, data_dir)).schema
+    typed = spark.read.schema(schema).parquet(f"{work}/out").where(F.col("outcome") == "typed")
     return typed.select("message_id", "arrived_at", "report_id", *MEASURES)
 
 
@@ -212,44 +201,22 @@ def latest_reading_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-state table: newest reading of every segment seen in the feed."""
     work = new_work_dir(spark, "current-state")
     _drain(spark, lambda: feeds.start_current_state(feed_of(spark, data_dir), f"{work}/state", f"{work}/checkpoint", DRAIN))
-    return store.read_latest(spark, f"{work}/state").select(
-        "report_id", "event_time", *MEASURES, "message_id", "arrived_at"
-    )
+    return store.read_latest(spark, f"{work}/state", feeds.STATE_SCHEMA).drop("id")
 
 
 def stream_event_time_street_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per street and 15-minute event-time window: rows, mean speed, vehicles.
-
-    The stream emits each window once the watermark closes it. When the stored
-    feed is exhausted, the windows still open are final as well; they are
-    computed from the stored feed and added.
-    """
+    """Per street and 15-minute event-time window: rows, mean speed, vehicles."""
     work = new_work_dir(spark, "street-windows")
     segments = read_segments(spark, data_dir)
-    query = _drain(spark, lambda: feeds.start_street_windows(feed_of(spark, data_dir), segments, f"{work}/out", f"{work}/checkpoint", DRAIN))
-    emitted = spark.read.parquet(f"{work}/out")
-    tail = feeds.open_windows(read_feed(spark, data_dir), segments, final_watermark_micros(query))
-    tail = tail.join(emitted.select("window_start", "street"), ["window_start", "street"], "left_anti")
-    return emitted.unionByName(tail)
+    _drain(spark, lambda: feeds.start_street_windows(feed_of(spark, data_dir), segments, f"{work}/out", f"{work}/checkpoint", DRAIN))
+    return feeds.street_windows(spark, f"{work}/out")
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed without redelivered messages, deduplicated as a stream.
-
-    Buckets still open when the stored feed is exhausted are decided from the
-    stored feed with the same rule and added.
-    """
+    """The feed without redelivered messages, deduplicated as a stream."""
     work = new_work_dir(spark, "dedup")
-    rows = dedup.drop_redeliveries_stream(feed_of(spark, data_dir))
-    query = _drain(spark, lambda: (
-        rows.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(**DRAIN)
-        .start(f"{work}/out")
-    ))
-    emitted = spark.read.parquet(f"{work}/out")
-    tail = dedup.undecided_tail(read_feed(spark, data_dir), final_watermark_micros(query))
-    return emitted.unionByName(tail.join(emitted.select("message_id"), "message_id", "left_anti"))
+    _drain(spark, lambda: dedup.start_dedup(feed_of(spark, data_dir), f"{work}/out", f"{work}/checkpoint", DRAIN))
+    return dedup.kept_messages(spark, f"{work}/out")
 
 
 def train_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,42 +6,52 @@ time, rather than by whatever the trigger happened to pick up, makes the
 results reproducible: a replay, a restart or a slower cluster gives the same
 batches.
 
-Plan, per message:
-
-1. decode the payload; drop what does not decode; keep ``vehicle_count > 0``;
-2. left-join to the segment table (broadcast behind a size check), so a batch
-   whose readings match no segment still reports ``n = 0``;
-3. tag the row with its groups -- the batch itself, its street when the segment
-   starts and ends on one street, its city likewise -- and explode the tags;
-4. one streaming aggregation by (window, level, key): ``n`` and avg/min/max of
-   the three measures. A watermark on arrival time bounds the state.
-
-Each trigger emits the groups it changed (update mode). ``foreachBatch`` then
-writes them to the upsert store (``roadlens.streaming.store``): a window split
-over two triggers is simply updated, and a replayed trigger rewrites its own
-folder. Nothing carries over between windows.
+Every trigger reduces its messages to mergeable partial rows (counts, sums,
+minima, maxima) per window and segment id, joins those to the segments, tags
+them with their groups -- the batch itself, its street when the segment starts
+and ends on one street, its city likewise -- and stores one partial row per
+group. The final figures of the windows it touched are then merged from all
+partial rows stored so far. A partition of the feed that is read minutes or
+hours after the others therefore adds to its windows; there is no watermark that
+could drop it, and no state but the stored rows.
+
+The join is planned anew for every trigger, from the segment table as it is then.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions.text import stable_id
-from roadlens.operators.decode import decoded_readings
-from roadlens.operators.joins import BROADCAST_ROW_LIMIT, sized_broadcast
+from roadlens.operators import partials as P
+from roadlens.operators.decode import decoded_readings, rejected_messages
 from roadlens.operators.ranking import positions_within
-from roadlens.operators.stats import clamp_max, clamp_min, measure_aggs, stat_names
+from roadlens.operators.stats import clamp_max, clamp_min, stat_names
 from roadlens.schemas import MEASURES
 from roadlens.streaming import store
 
+log = logging.getLogger(__name__)
+
 BATCH_INTERVAL = "10 seconds"
-# How long after a window closes (in arrival time) a straggler may still arrive.
-ARRIVAL_SLACK = "1 minute"
+PARTIALS = "partials"
+QUARANTINE = "quarantine"
+PARTIAL_SCHEMA = "batch_start timestamp, level string, key string, seen long, _n long, " + ", ".join(
+    f"_sum_{m} double, _cnt_{m} long, _min_{m} double, _max_{m} double" for m in MEASURES
+)
+# The result tables of a full monitor; a caller may ask for fewer.
+TABLES = ("monitor", "count", "averages", "extremes", "keyed", "street_ranking", "city_ranking", QUARANTINE)
+# The groups that a table needs besides the batch itself.
+LEVELS = {
+    "monitor": ("street", "city"), "groups": ("street", "city"), "keyed": ("street", "city"), "keyed_compat": ("street", "city"),
+    "street_ranking": ("street",), "city_ranking": ("city",),
+}
 
 
 def active_messages(feed: DataFrame) -> DataFrame:
@@ -57,14 +67,8 @@ def _tag(level: str, key: Column) -> Column:
     return F.struct(F.lit(level).alias("level"), key.cast("string").alias("key"))
 
 
-def areas_of_segments(segments: DataFrame, areas: DataFrame, broadcast_max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Every segment row with ``area_ids``: the areas holding both of its end points (maybe none).
-
-    The containment test runs once, on the static tables, with the areas
-    broadcast after a size check; each segment row keeps its own entry, so an
-    id listed twice stays listed twice.
-    """
-    a = sized_broadcast(areas.select("area_id", "lat_min", "lat_max", "lon_min", "lon_max"), broadcast_max_rows)
+def areas_of_segments(segments: DataFrame, areas: DataFrame) -> DataFrame:
+    """Every segment row with ``area_ids``: the areas holding both of its end points (maybe none)."""
 
     def inside(lat: str, lon: str) -> Column:
         return (
@@ -72,158 +76,148 @@ def areas_of_segments(segments: DataFrame, areas: DataFrame, broadcast_max_rows:
             & (F.col(lon) > F.col("lon_min")) & (F.col(lon) < F.col("lon_max"))
         )
 
-    hits = segments.join(a, inside("lat_1", "lon_1") & inside("lat_2", "lon_2"), "left")
-    # Identical segment rows group together; each copy met every one of its
-    # areas (or one NULL), so copies = joined rows / max(1, areas). Exploding
-    # that many entries restores the rows, with no row id (none is allowed in a
-    # streaming plan).
-    grouped = hits.groupBy(*segments.columns).agg(
-        F.count(F.lit(1)).alias("_rows"), F.collect_set("area_id").alias("area_ids")
-    )
-    copies = (F.col("_rows") / F.greatest(F.size("area_ids"), F.lit(1))).cast("int")
-    return grouped.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).drop("_rows", "_copy")
+    rows = segments.withColumn("_row", F.monotonically_increasing_id())
+    bounds = areas.select("area_id", "lat_min", "lat_max", "lon_min", "lon_max")
+    hits = rows.join(bounds, inside("lat_1", "lon_1") & inside("lat_2", "lon_2"), "left")
+    return hits.groupBy("_row", *segments.columns).agg(F.collect_set("area_id").alias("area_ids")).drop("_row")
 
 
-def group_rows(
-    feed: DataFrame,
-    segments: DataFrame,
-    broadcast_max_rows: int = BROADCAST_ROW_LIMIT,
-    areas: DataFrame | None = None,
-) -> DataFrame:
-    """One row per (active reading, joined segment row, group it belongs to).
+def batch_partials(messages: DataFrame, segments: DataFrame, levels: Iterable[str], areas: DataFrame | None = None) -> DataFrame:
+    """One partial row per window and group of the messages given (``PARTIAL_SCHEMA``).
 
-    Groups are the batch itself, the street and the city of one-street and
-    one-city segments, and -- when ``areas`` is given -- every area holding
-    both end points of the segment.
+    ``levels`` names the groups wanted besides the batch itself: ``street``,
+    ``city``. With ``areas``, every area holding both end points of a segment is a
+    group too. ``seen`` counts active readings, matched or not, and only grows
+    when partial rows are merged.
     """
     names = ["report_id", "street_1", "street_2", "city_1", "city_2"]
-    if areas is not None:
-        ends = ["lat_1", "lon_1", "lat_2", "lon_2"]
-        seg = areas_of_segments(segments.select(*names, *ends), areas, broadcast_max_rows).drop(*ends)
-    else:
+    if areas is None:
         seg = segments.select(*names)
-    seg = sized_broadcast(seg.withColumn("_matched", F.lit(True)), broadcast_max_rows)
-    active = decoded_readings(feed).where(F.col("vehicle_count") > 0)
-    joined = active.join(seg, "report_id", "left")
-    matched = F.coalesce(F.col("_matched"), F.lit(False))
-    tags = F.array(
-        _tag("batch", F.lit(None)),
-        F.when(matched & (F.col("street_1") == F.col("street_2")), _tag("street", F.col("street_1"))),
-        F.when(matched & (F.col("city_1") == F.col("city_2")), _tag("city", F.col("city_1"))),
-    )
+    else:
+        ends = ["lat_1", "lon_1", "lat_2", "lon_2"]
+        seg = areas_of_segments(segments.select(*names, *ends), areas).drop(*ends)
+    per_segment = P.per_segment(active_messages(messages), ["batch_start"])
+    joined = per_segment.join(seg.withColumn("_matched", F.lit(True)), "report_id", "left")
+    matched = F.col("_matched").isNotNull()
+    tags = [_tag("batch", F.lit(None))]
+    for level in levels:
+        first, second = F.col(f"{level}_1"), F.col(f"{level}_2")
+        tags.append(F.when(matched & (first == second), _tag(level, first)))
+    groups = F.array(*tags)
     if areas is not None:
-        area_ids = F.coalesce(F.col("area_ids"), F.array().cast("array<bigint>"))
-        tags = F.concat(tags, F.transform(area_ids, lambda a: _tag("area", a)))
-    return joined.select(
-        "arrived_at",
-        F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("g"),
-        *[F.when(matched, F.col(m)).alias(m) for m in MEASURES],
-        matched.cast("long").alias("_joined"),
-    ).select("arrived_at", "g.level", "g.key", *MEASURES, "_joined")
-
-
-def batch_groups(rows: DataFrame, slack: str = ARRIVAL_SLACK) -> DataFrame:
-    """Streaming aggregate: per (batch window, level, key), ``n`` and the nine statistics."""
-    return (
-        rows.withWatermark("arrived_at", slack)
-        .groupBy(F.window("arrived_at", BATCH_INTERVAL).alias("w"), "level", "key")
-        .agg(*measure_aggs(count=F.sum("_joined")))
-        .select(F.col("w.start").alias("batch_start"), "level", "key", *["n", *stat_names()])
-    )
+        own = F.coalesce("area_ids", F.array().cast("array<bigint>"))
+        groups = F.concat(groups, F.transform(own, lambda a: _tag("area", a)))
+    tagged = joined.withColumn("_group", F.explode(F.filter(groups, lambda t: t.isNotNull())))
+    merge = [F.sum("_n").alias("seen"), F.sum(F.when(matched, F.col("_n")).otherwise(0)).alias("_n")]
+    for m in MEASURES:
+        for part, f in (("sum", F.sum), ("cnt", F.sum), ("min", F.min), ("max", F.max)):
+            merge.append(f(F.when(matched, F.col(f"_{part}_{m}"))).alias(f"_{part}_{m}"))
+    return tagged.groupBy("batch_start", "_group.level", "_group.key").agg(*merge)
 
 
-def with_group_id(groups: DataFrame) -> DataFrame:
-    """Add ``gid``, a stable id of (batch_start, level, key), hashed once per group."""
+def merged_groups(partials: DataFrame) -> DataFrame:
+    """Final figures per (batch_start, level, key): ``n``, the nine statistics, ``gid`` and ``version``.
+
+    ``gid`` is a stable id of the group. ``version`` is the number of readings seen in
+    the whole window so far, so of two results for a window the later one is larger.
+    """
+    groups = partials.groupBy("batch_start", "level", "key").agg(*P.merged_stats(), F.sum("seen").alias("_seen"))
+    version = F.max("_seen").over(Window.partitionBy("batch_start"))
     # Epoch microseconds, not the timestamp's text, so the id ignores the session time zone.
-    return groups.withColumn("gid", stable_id(F.unix_micros("batch_start"), F.col("level"), F.col("key")))
+    gid = stable_id(F.unix_micros("batch_start"), F.col("level"), F.col("key"))
+    return groups.withColumns({"version": version, "gid": gid}).drop("_seen")
 
 
 def to_long(groups: DataFrame) -> DataFrame:
-    """(id, batch_start, level, key, metric, value): ``n`` for batch rows, then non-NULL statistics.
+    """(id, batch_start, level, key, metric, value, version): ``n`` for batch rows, then non-NULL statistics.
 
     ``id`` is the group's id and the metric name, so it depends only on
     (batch_start, level, key, metric) and costs no hashing per metric row.
     """
-    if "gid" not in groups.columns:
-        groups = with_group_id(groups)
     metrics = [F.struct(F.lit("n").alias("metric"), F.col("n").cast("double").alias("value"))]
     metrics += [F.struct(F.lit(s).alias("metric"), F.col(s).alias("value")) for s in stat_names()]
-    long = groups.select("gid", "batch_start", "level", "key", F.inline(F.array(*metrics)))
+    long = groups.select("gid", "batch_start", "level", "key", "version", F.inline(F.array(*metrics)))
     keep = F.col("value").isNotNull() & ((F.col("metric") != "n") | (F.col("level") == "batch"))
-    return long.where(keep).select(
-        F.concat(F.col("gid"), F.lit(":"), F.col("metric")).alias("id"),
-        "batch_start", "level", "key", "metric", "value",
-    )
+    ident = F.concat(F.col("gid"), F.lit(":"), F.col("metric"))
+    return long.where(keep).select(ident.alias("id"), "batch_start", "level", "key", "metric", "value", "version")
 
 
 def result_tables(groups: DataFrame) -> dict[str, DataFrame]:
-    """The rows of every result table for one set of updated groups (with ``gid``)."""
-    if "gid" not in groups.columns:
-        groups = with_group_id(groups)
-    batch = groups.where(F.col("level") == "batch")
-    long = to_long(groups)
-    stats = [c for c in groups.columns if c not in ("gid",)]
+    """The rows of every result table for one set of merged groups, each with ``id`` and ``version``.
+
+    ``count_int``, ``aggregated`` and ``folded`` hold count, means and extremes in
+    the legacy layout: 32-bit columns, with the legacy constants where a batch has
+    no value. ``keyed_compat`` has an opaque id, a name and one 32-bit value.
+    """
+    batch = groups.where(F.col("level") == "batch").withColumnRenamed("gid", "id")
+    keep = lambda *cols: batch.select("id", "batch_start", *cols, "version")
+    avgs, lows, highs = ([f"{m}_{s}" for m in MEASURES] for s in ("avg", "min", "max"))
+    keyed = to_long(groups).where(F.col("level").isin("street", "city"))
     return {
-        "monitor": long,
-        "groups": groups.select(F.col("gid").alias("id"), *stats),
-        "count": batch.select(F.col("gid").alias("id"), "batch_start", F.col("n").cast("long").alias("n")),
-        "averages": batch.select(F.col("gid").alias("id"), "batch_start", *[f"{m}_avg" for m in MEASURES]),
-        "extremes": batch.select(
-            F.col("gid").alias("id"), "batch_start", *[f"{m}_min" for m in MEASURES], *[f"{m}_max" for m in MEASURES]
+        "monitor": to_long(groups),
+        "groups": groups.withColumnRenamed("gid", "id"),
+        "count": keep(F.col("n").cast("long").alias("n")),
+        "averages": keep(*avgs),
+        "extremes": keep(*lows, *highs),
+        "keyed": keyed,
+        "street_ranking": peak_rankings(groups, "street"),
+        "city_ranking": peak_rankings(groups, "city"),
+        "count_int": keep(F.col("n").cast("int").alias("n")),
+        "aggregated": keep(*[F.coalesce(F.col(c), F.lit(0.0)).cast("float").alias(c) for c in avgs]),
+        "folded": keep(
+            *[clamp_min(F.col(c)).cast("float").alias(c) for c in lows], *[clamp_max(F.col(c)).cast("float").alias(c) for c in highs]
         ),
-        "keyed": long.where(F.col("level").isin("street", "city")),
-    }
+        "keyed_compat": keyed_compat(keyed),
+    }
 
 
 def peak_rankings(groups: DataFrame, level: str) -> DataFrame:
     """Per batch: every street (or city) by peak vehicle count, busiest first, ties by name."""
-    peaks = groups.where(F.col("level") == level).select(
-        "batch_start", F.col("key").alias(level), "vehicle_count_max"
-    ).where(F.col("vehicle_count_max").isNotNull())
+    peaks = groups.where((F.col("level") == level) & F.col("vehicle_count_max").isNotNull())
+    peaks = peaks.select(F.col("gid").alias("id"), "batch_start", F.col("key").alias(level), "vehicle_count_max", "version")
     ranked = positions_within(peaks, ["batch_start"], [F.desc("vehicle_count_max"), F.asc(level)])
-    return ranked.select("batch_start", "position", level, "vehicle_count_max")
+    return ranked.select("id", "batch_start", "position", level, "vehicle_count_max", "version")
+
+
+def quarantined(messages: DataFrame) -> DataFrame:
+    """The messages that do not decode into a reading."""
+    bad = rejected_messages(messages)
+    return bad.select(F.col("message_id").cast("string").alias("id"), "*", F.lit(1).cast("long").alias("version"))
 
 
 @dataclass
 class MonitorSink:
-    """``foreachBatch`` callback: write every result table, optionally show rankings.
-
-    The changed groups are cached and counted once, with the parallelism of the
-    stateful aggregation; the long form shared by two tables is cached too.
-    Writes then use one file per ``rows_per_file`` rows (at least one), so a
-    10-second trigger leaves one small file per table while a catch-up trigger
-    still writes in parallel.
-    """
+    """``foreachBatch`` callback: store the trigger's partial rows, then the result tables of the windows it touched."""
 
     output_dir: str
+    segments: DataFrame
+    tables: tuple[str, ...] = TABLES
+    areas: DataFrame | None = None
     show_rankings: bool = True
-    rows_per_file: int = 250_000
     # (rows, table path, batch id) -> None; the Parquet upsert store by default.
     write: Callable[[DataFrame, str, int], None] = field(default=store.write_batch)
 
-    def __call__(self, groups: DataFrame, batch_id: int) -> None:
-        groups = with_group_id(groups).persist()
-        cached = [groups]
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        spark, path = messages.sparkSession, f"{self.output_dir}/{PARTIALS}"
+        levels = sorted({level for table in self.tables for level in LEVELS.get(table, ())})
+        if QUARANTINE in self.tables:
+            self.write(quarantined(messages), f"{self.output_dir}/{QUARANTINE}", batch_id)
+        store.write_batch(batch_partials(messages, self.segments, levels, self.areas), path, batch_id)
+        partials = store.read_batches(spark, path, PARTIAL_SCHEMA).where(F.col(store.EPOCH) <= batch_id)
+        touched = partials.where(F.col(store.EPOCH) == batch_id).select("batch_start").distinct()
+        merged = merged_groups(partials.join(touched, "batch_start", "left_semi")).persist()
         try:
-            n_groups = groups.count()
-            if n_groups == 0:
-                return
-            tables = result_tables(groups)
-            long = tables["monitor"].persist()
-            cached.append(long)
-            n_long = long.count()
-            tables["monitor"] = long
-            tables["keyed"] = long.where(F.col("level").isin("street", "city"))
-            for name, rows in tables.items():
-                n = n_long if name in ("monitor", "keyed") else n_groups
-                files = max(1, -(-n // self.rows_per_file))
-                self.write(rows.coalesce(files), f"{self.output_dir}/{name}", batch_id)
+            rows = result_tables(merged)
+            for name in self.tables:
+                if name != QUARANTINE:
+                    self.write(rows[name], f"{self.output_dir}/{name}", batch_id)
             if self.show_rankings:
                 for level in ("street", "city"):
-                    peak_rankings(groups, level).orderBy("batch_start", "position").show(truncate=False)
+                    if f"{level}_ranking" in self.tables:
+                        latest = rows[f"{level}_ranking"].orderBy(F.desc("batch_start"), "position").take(20)
+                        log.info("latest %s ranking: %s", level, [(str(r[1]), *r[2:5]) for r in latest])
         finally:
-            for df in cached:
-                df.unpersist()
+            merged.unpersist()
 
 
 def start_monitor(
@@ -233,8 +227,8 @@ def start_monitor(
     checkpoint_dir: str,
     *,
     trigger: dict | None = None,
+    tables: Iterable[str] = TABLES,
     show_rankings: bool = True,
-    slack: str = ARRIVAL_SLACK,
     write: Callable[[DataFrame, str, int], None] = store.write_batch,
     areas: DataFrame | None = None,
 ) -> StreamingQuery:
@@ -242,32 +236,37 @@ def start_monitor(
 
     ``trigger`` defaults to a 10-second processing-time trigger; pass
     ``{"availableNow": True}`` to drain what is there and stop. Restarting with
-    the same ``checkpoint_dir`` resumes where the last run stopped. ``write``
-    stores each result table (the Parquet upsert store by default; see
-    ``store.cassandra_writer``). With ``areas``, every named area holding a
-    segment becomes a group of level ``area`` as well.
+    the same ``checkpoint_dir`` resumes where the last run stopped. Only the
+    result tables named in ``tables`` are computed. ``write`` stores each of them
+    (the Parquet upsert store by default; see ``store.cassandra_writer``). With
+    ``areas``, every named area holding a segment becomes a group of level
+    ``area`` as well.
     """
-    groups = batch_groups(group_rows(feed, segments, areas=areas), slack)
-    writer = (
-        groups.writeStream.outputMode("update")
-        .foreachBatch(MonitorSink(output_dir, show_rankings, write=write))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(**(trigger or {"processingTime": BATCH_INTERVAL}))
-    return writer.start()
+    sink = MonitorSink(output_dir, segments, tuple(tables), areas, show_rankings, write)
+    for table in (PARTIALS, *sink.tables):
+        store.create(feed.sparkSession, f"{output_dir}/{table}")
+    writer = feed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(**(trigger or {"processingTime": BATCH_INTERVAL})).start()
 
 
 # --- reading the stored results ---------------------------------------------
 
 
+def result_schema(spark: SparkSession, table: str) -> T.StructType:
+    """The columns a result table is stored with."""
+    if table == QUARANTINE:
+        return T.StructType.fromDDL("id string, message_id long, value string, arrived_at timestamp, version long")
+    return result_tables(merged_groups(spark.createDataFrame([], PARTIAL_SCHEMA)))[table].schema
+
+
 def read_result(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
-    """One result table of a monitor run, upserts resolved."""
-    return store.read_latest(spark, f"{output_dir}/{table}")
+    """One result table of a monitor run, upserts resolved; empty if the feed was."""
+    return store.read_latest(spark, f"{output_dir}/{table}", result_schema(spark, table))
 
 
-def batch_summary(spark: SparkSession, output_dir: str, *, compat: bool = False) -> DataFrame:
+def batch_summary(groups: DataFrame, *, compat: bool = False) -> DataFrame:
     """Per batch: ``n`` and the nine statistics; ``compat`` applies the legacy constants."""
-    g = read_result(spark, output_dir, "groups").where(F.col("level") == "batch")
+    g = groups.where(F.col("level") == "batch")
     cols = [F.col("batch_start"), F.col("n").cast("long").alias("n")]
     for m in MEASURES:
         avg, lo, hi = F.col(f"{m}_avg"), F.col(f"{m}_min"), F.col(f"{m}_max")
@@ -284,4 +283,4 @@ def keyed_compat(keyed: DataFrame) -> DataFrame:
         .when(F.col("metric").endswith("_max"), clamp_max(F.col("value")))
         .otherwise(F.col("value"))
     )
-    return keyed.select("id", F.col("key").alias("val1"), value.cast("float").alias("val2"))
+    return keyed.select(F.md5("id").alias("id"), F.col("key").alias("val1"), value.cast("float").alias("val2"), "version")

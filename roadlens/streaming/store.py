@@ -3,9 +3,11 @@
 Each micro-batch writes its rows to ``<table>/epoch=<batch id>``, replacing
 that folder only (dynamic partition overwrite). A batch that is processed again
 after a failure or restart rewrites its own folder, so a replay never adds
-copies. Reading the table keeps, for every ``id``, the row of the latest
-batch -- an upsert by id, resolved with one partial aggregation instead of a
-rewrite of the whole table per batch.
+copies.
+
+Rows have an ``id`` and a ``version`` that grows with what went into them. Reading
+keeps, for every ``id``, the row with the largest version, so an old result that
+is delivered again, under whatever batch id, never replaces a newer one.
 
 With a transactional table format on the classpath the same rows can go to a
 ``MERGE INTO`` instead; the row ids are stable across runs for that reason.
@@ -15,10 +17,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 EPOCH = "epoch"
 
 
+def create(spark: SparkSession, path: str) -> None:
+    """Make sure the table at ``path`` exists, so it can be read before any row arrives."""
+    spark.createDataFrame([], f"id string, {EPOCH} long").write.mode("append").partitionBy(EPOCH).parquet(path)
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Replace the rows of ``batch_id`` in the table at ``path``."""
     (
@@ -30,11 +38,17 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_latest(spark: SparkSession, path: str, key: str = "id") -> DataFrame:
-    """The table at ``path`` with one row per ``key``: the one written by the latest batch."""
-    raw = spark.read.parquet(path)
-    cols = [c for c in raw.columns if c != EPOCH]
-    latest = raw.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(EPOCH)).alias("_row"))
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """All rows of the table at ``path`` as written, with the batch id in ``epoch``."""
+    kind = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.read.schema(T.StructType([*kind.fields, T.StructField(EPOCH, T.LongType())])).parquet(path)
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table at ``path`` with the latest version of each ``id``, without ``version``."""
+    raw = read_batches(spark, path, schema)
+    cols = [c for c in raw.columns if c not in (EPOCH, "version")]
+    latest = raw.groupBy("id").agg(F.max_by(F.struct(*cols), F.struct("version", EPOCH)).alias("_row"))
     return latest.select("_row.*")
 
 

@@ -31,14 +31,17 @@ def _stage_feed(spark, folder):
     return f"{folder}/batch-*"
 
 
-def _run(spark, feed_glob, out, checkpoint, max_files=None):
+ALL = (*monitor.TABLES, "groups", "count_int", "aggregated", "folded", "keyed_compat")
+
+
+def _run(spark, feed_glob, out, checkpoint, max_files=None, tables=ALL):
     q = monitor.start_monitor(
         feed_stream(spark, feed_glob, max_files),
         segments_df(spark),
         out,
         checkpoint,
         trigger={"availableNow": True},
-        show_rankings=False,
+        tables=tables,
     )
     q.awaitTermination()
     return q
@@ -55,8 +58,8 @@ def test_batches_in_default_and_compat_mode(spark, staged):
     _run(spark, feed, out, f"{scratch}/ck")
     counts = {r.batch_start.second: r.n for r in monitor.read_result(spark, out, "count").collect()}
     assert counts == {0: 5, 20: 0}
-    default = {r.batch_start.second: r for r in monitor.batch_summary(spark, out).collect()}
-    compat = {r.batch_start.second: r for r in monitor.batch_summary(spark, out, compat=True).collect()}
+    default = {r.batch_start.second: r for r in monitor.batch_summary(monitor.read_result(spark, out, "groups")).collect()}
+    compat = {r.batch_start.second: r for r in monitor.batch_summary(monitor.read_result(spark, out, "groups"), compat=True).collect()}
     b0 = compat[0]
     assert (b0.avg_measured_time_avg, b0.avg_speed_avg, b0.vehicle_count_avg) == pytest.approx((184, 38, 6.4))
     assert (b0.avg_measured_time_min, b0.avg_speed_min, b0.vehicle_count_min) == (40, 10, 2)
@@ -73,9 +76,8 @@ def test_rankings_per_batch(spark, staged):
     feed, scratch = staged
     out = f"{scratch}/out"
     _run(spark, feed, out, f"{scratch}/ck")
-    groups = monitor.read_result(spark, out, "groups")
-    streets = [(r.position, r.street, r.vehicle_count_max) for r in monitor.peak_rankings(groups, "street").orderBy("position").collect()]
-    cities = [(r.position, r.city) for r in monitor.peak_rankings(groups, "city").orderBy("position").collect()]
+    streets = [(r.position, r.street, r.vehicle_count_max) for r in monitor.read_result(spark, out, "street_ranking").orderBy("position").collect()]
+    cities = [(r.position, r.city) for r in monitor.read_result(spark, out, "city_ranking").orderBy("position").collect()]
     assert streets == [(1, "Nørre Alle", 8.0), (2, "Coast Road", 6.0), (3, "Long Lane", 2.0)]
     assert cities == [(1, "Alby"), (2, "Borup"), (3, "Corby")]
 
@@ -102,7 +104,7 @@ def test_restart_from_checkpoint_equals_uninterrupted_run(spark, staged):
 
     first = monitor.start_monitor(
         feed_stream(spark, feed, 1), segments_df(spark), f"{scratch}/split", f"{scratch}/ck-split",
-        trigger={"processingTime": "1 second"}, show_rankings=False,
+        trigger={"processingTime": "1 second"},
     )
     deadline = dt.datetime.now() + dt.timedelta(seconds=60)
     while dt.datetime.now() < deadline and not any(p["numInputRows"] for p in first.recentProgress):
@@ -115,17 +117,59 @@ def test_restart_from_checkpoint_equals_uninterrupted_run(spark, staged):
     assert got == expected
 
 
-def test_sink_writes_every_table_through_a_custom_writer(spark, staged):
+def test_sink_writes_only_the_tables_asked_for(spark, staged):
     feed, scratch = staged
     written = []
 
     def write(rows, path, batch_id):
-        written.append((path.rsplit("/", 1)[-1], batch_id, rows.count()))
+        written.append((path.rsplit("/", 1)[-1], rows.count()))
 
     q = monitor.start_monitor(
         feed_stream(spark, feed), segments_df(spark), f"{scratch}/o", f"{scratch}/ck",
-        trigger={"availableNow": True}, show_rankings=False, write=write,
+        trigger={"availableNow": True}, tables=["count", "keyed"], write=write,
     )
     q.awaitTermination()
-    assert {name for name, _, _ in written} == {"monitor", "groups", "count", "averages", "extremes", "keyed"}
-    assert dict((name, n) for name, _, n in written)["keyed"] == 54
+    assert dict(written) == {"count": 2, "keyed": 54}
+
+
+def test_legacy_tables_and_quarantine(spark, staged):
+    feed, scratch = staged
+    out = f"{scratch}/out"
+    junk = [(99, "readings", 1, 0, "made-up junk", T0)]
+    spark.createDataFrame(junk, FEED_SCHEMA).write.parquet(feed.replace("*", "junk"))
+    _run(spark, feed, out, f"{scratch}/ck")
+    read = lambda table: monitor.read_result(spark, out, table)
+    assert [r.message_id for r in read("quarantine").collect()] == [99]
+    assert dict(read("count_int").dtypes)["n"] == "int"
+    for table in ("aggregated", "folded"):
+        assert {t for c, t in read(table).dtypes if c not in ("id", "batch_start")} == {"float"}
+    keyed = read("keyed_compat").collect()
+    assert len({r.id for r in keyed}) == 54 and not any(":" in r.id for r in keyed)
+
+
+def test_a_partition_read_late_adds_to_its_batches(spark, scratch):
+    """Five minutes of one partition are read after the other has reached its tenth minute."""
+    line = READING_LINES[0] + "\n"
+    early = [(i, "readings", 0, i, line, T0 + dt.timedelta(seconds=10 * i)) for i in range(60)]
+    late = [(100 + i, "readings", 1, i, line, T0 + dt.timedelta(seconds=5 + 10 * i)) for i in range(30)]
+    for k, rows in enumerate((early, late)):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/part-{k}")
+    segments = segments_df(spark)
+    _run(spark, f"{scratch}/feed/part-*", f"{scratch}/out", f"{scratch}/ck", max_files=1, tables=["monitor", "count"])
+    _run(spark, f"{scratch}/feed/part-*", f"{scratch}/once", f"{scratch}/ck1", tables=["monitor", "count"])
+    several, once = (
+        {(r.batch_start, r.key, r.metric): r.value for r in monitor.read_result(spark, f"{scratch}/{run}", "monitor").collect()}
+        for run in ("out", "once")
+    )
+    assert several == once
+    copies = segments.where(F.col("report_id") == line.strip().rsplit(",", 1)[-1]).count()
+    assert monitor.read_result(spark, f"{scratch}/out", "count").agg(F.sum("n")).first()[0] == 90 * copies
+
+
+def test_an_old_result_delivered_again_brings_no_old_value_back(spark, scratch):
+    rows = lambda value, version: spark.createDataFrame([("a", value, version)], "id string, value int, version long")
+    store.create(spark, f"{scratch}/t")
+    assert store.read_latest(spark, f"{scratch}/t", rows(0, 0).schema).count() == 0
+    for value, version, epoch in ((1, 1, 0), (2, 2, 1), (1, 1, 2)):
+        store.write_batch(rows(value, version), f"{scratch}/t", epoch)
+    assert [r.value for r in store.read_latest(spark, f"{scratch}/t", rows(0, 0).schema).collect()] == [2]

@@ -32,3 +32,9 @@ ODD_CASES = [
 def test_stream_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_matches_sql(df, (SQL_DIR / f"{name}.sql").read_text(), odd_dir, rel=1e-6)
+
+
+def test_store_after_a_redelivery_holds_the_monitor_rows_once(spark, sf_small):
+    rows = jobs.monitor_sink_upsert(spark, sf_small)
+    assert rows.select("id").distinct().count() == rows.count()
+    assert_matches_sql(rows.drop("id"), (SQL_DIR / "stream_traffic_monitor.sql").read_text(), sf_small, rel=1e-6)

@@ -1,61 +1,68 @@
-"""Append-mode streams over several triggers: nothing dropped, nothing doubled.
-
-The stored feed is staged as four folders of twelve hours of arrival each, read
-one per trigger, so watermarks advance between triggers and windows close
-mid-stream. Emitted rows plus the windows still open at the end must equal the
-reference SQL over the whole feed.
-"""
+"""Streams over several triggers and out of order: nothing dropped, nothing doubled."""
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from roadlens.functions.timebuckets import truncate
 from roadlens.sources.feed import feed_stream
 from roadlens.sources.tables import read_feed, read_segments
 from roadlens.streaming import dedup, feeds, jobs
 from tests.oracle import assert_matches_sql
 
 SQL_DIR = Path(jobs.__file__).parent
+DRAIN = {"availableNow": True}
 
 
 @pytest.fixture(scope="module")
-def staged_feed(spark, sf_mid, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("feed")
-    feed = read_feed(spark, sf_mid).withColumn("_chunk", truncate(F.col("arrived_at"), 12 * 3600))
-    starts = sorted(r[0] for r in feed.select("_chunk").distinct().collect())
-    for i, start in enumerate(starts):
-        feed.where(F.col("_chunk") == F.lit(start)).drop("_chunk").write.parquet(f"{folder}/chunk-{i:02d}")
-    return f"{folder}/chunk-*", len(starts)
-
-
-def test_street_windows_over_several_triggers(spark, sf_mid, staged_feed, scratch):
-    feed, chunks = staged_feed
-    segments = read_segments(spark, sf_mid)
+def shuffled_feed(spark, sf_mid, tmp_path_factory):
+    """The feed in four files of twelve hours, the second of which is read last."""
+    folder = str(tmp_path_factory.mktemp("feed"))
+    feed = read_feed(spark, sf_mid).withColumn("_part", F.ntile(4).over(Window.orderBy("arrived_at")))
+    for place, part in enumerate((1, 3, 4, 2)):
+        feed.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(f"{folder}/part-{place}")
+    return f"{folder}/part-*"
+
+
+def test_street_windows_with_a_part_read_late(spark, sf_mid, shuffled_feed, scratch):
     q = feeds.start_street_windows(
-        feed_stream(spark, feed, 1), segments, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True}
+        feed_stream(spark, shuffled_feed, 1), read_segments(spark, sf_mid), f"{scratch}/out", f"{scratch}/ck", DRAIN
     )
     q.awaitTermination()
-    assert sum(1 for p in q.recentProgress if p["numInputRows"]) == chunks
-    emitted = spark.read.parquet(f"{scratch}/out")
-    assert emitted.count() > 0
-    tail = feeds.open_windows(read_feed(spark, sf_mid), segments, jobs.final_watermark_micros(q))
-    tail = tail.join(emitted.select("window_start", "street"), ["window_start", "street"], "left_anti")
-    result = emitted.unionByName(tail)
+    result = feeds.street_windows(spark, f"{scratch}/out")
     assert_matches_sql(result, (SQL_DIR / "stream_event_time_street_windows.sql").read_text(), sf_mid, rel=1e-6)
 
 
-def test_dedup_over_several_triggers(spark, sf_mid, staged_feed, scratch):
-    feed, chunks = staged_feed
-    q = (
-        dedup.drop_redeliveries_stream(feed_stream(spark, feed, 1)).writeStream.format("parquet")
-        .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start(f"{scratch}/out")
-    )
-    q.awaitTermination()
-    emitted = spark.read.parquet(f"{scratch}/out")
-    tail = dedup.undecided_tail(read_feed(spark, sf_mid), jobs.final_watermark_micros(q))
-    result = emitted.unionByName(tail.join(emitted.select("message_id"), "message_id", "left_anti"))
+def test_dedup_with_a_part_read_late(spark, sf_mid, shuffled_feed, scratch):
+    dedup.start_dedup(feed_stream(spark, shuffled_feed, 1), f"{scratch}/out", f"{scratch}/ck", DRAIN).awaitTermination()
+    result = dedup.kept_messages(spark, f"{scratch}/out")
     assert_matches_sql(result, (SQL_DIR / "stream_dedup_messages.sql").read_text(), sf_mid)
+
+
+def test_windows_close_by_what_was_read_not_by_sensor_clocks(spark, scratch):
+    """A made-up sensor clock a day ahead closes no window; a partition that lags keeps them open."""
+    start = dt.datetime(2026, 5, 30, 12)
+    at = lambda minutes: start + dt.timedelta(minutes=minutes)
+    line = lambda stamp: f"OK,60,50,1,60,{stamp:%Y-%m-%dT%H:%M:%S},3,1,s1"
+    rows = [(1, 0, line(at(1)), at(2)), (2, 0, line(at(24 * 60)), at(3)), (3, 0, line(at(5)), at(6)), (4, 0, "junk", at(90)), (5, 1, line(at(2)), at(4))]
+    schema = "message_id long, topic string, kafka_partition int, msg_offset long, value string, arrived_at timestamp"
+    feed = spark.createDataFrame([(i, "t", p, i, v, a) for i, p, v, a in rows], schema)
+    segments = spark.createDataFrame([("s1", "Long Lane", "Long Lane")], "report_id string, street_1 string, street_2 string")
+    for n, part in enumerate((feed.where("message_id < 5"), feed.where("message_id = 5"), feed.where("message_id = 4").withColumn("kafka_partition", F.lit(1)))):
+        part.coalesce(1).write.parquet(f"{scratch}/feed/part-{n}")
+        feeds.start_street_windows(feed_stream(spark, f"{scratch}/feed/part-*"), segments, f"{scratch}/out", f"{scratch}/ck", DRAIN).awaitTermination()
+        closed = [r.n for r in feeds.street_windows(spark, f"{scratch}/out", partitions=2).collect()]
+        assert closed == ([3] if n == 2 else [])
+    assert sorted(r.n for r in feeds.street_windows(spark, f"{scratch}/out").collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("name", ["stream_counts", "stream_traffic_monitor", "stream_dedup_messages", "stream_event_time_street_windows", "latest_reading_per_segment", "ingest_feed_messages", "stream_enriched"])
+def test_an_empty_feed_gives_no_rows(spark, sf_small, name, tmp_path):
+    for table in ("feed_messages", "road_segments"):
+        spark.read.parquet(f"{sf_small}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    result = getattr(jobs, name)(spark, str(tmp_path))
+    assert result.count() == 0 and result.columns == getattr(jobs, name)(spark, sf_small).columns
