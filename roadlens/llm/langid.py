@@ -93,16 +93,20 @@ def learn(texts: DataFrame, text: str = "text", lang: str = "lang", keep: int =
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             names = batch.column(1).dictionary_encode()
             for i, name in enumerate(names.dictionary.to_pylist()):
                 own = batch.column(0).filter(pa.array(names.indices.to_numpy() == i))
-                for _, _, data, offsets in text_blocks(own, limit=32 << 20):
+                for _, _, data, offsets in text_blocks(own):
                     codes, n = np.unique(sequences(data, offsets), return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([name] * len(codes)), pa.array(codes.astype(np.int64)), pa.array(n.astype(np.int64))],
-                        names=["lang", "code", "n"],
-                    )
+                    if name in held:  # one entry per sequence and task
+                        codes, where = np.unique(np.append(held[name][0], codes), return_inverse=True)
+                        n = np.bincount(where, np.append(held[name][1], n)).astype(np.int64)
+                    held[name] = codes, n
+        for name, (codes, n) in held.items():
+            columns = [pa.array([name] * len(codes)), pa.array(codes.astype(np.int64)), pa.array(n.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "code", "n"])
 
     known = texts.where(F.col(lang).isNotNull()).select(null_as_empty(text).alias("text"), F.col(lang).alias("lang"))
     counts = known.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
