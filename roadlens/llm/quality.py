@@ -125,7 +125,7 @@ def fit(docs: DataFrame, ratings: DataFrame, top: int, key: str = "doc_id", text
             packed = [pa.array([x.astype("<f8").tobytes()], pa.binary()) for x in model]
             yield pa.RecordBatch.from_arrays(packed, names=["weights", "thresholds"])
 
-    one_task = sample.select("_text", F.col("_grade").cast("long")).coalesce(1)
+    one_task = sample.select("_text", F.col("_grade").cast("long")).repartition(1)
     model = one_task.mapInArrow(train, "weights binary, thresholds binary").first()
     if model is None:
         return GradeModel(np.zeros(BUCKETS), np.full(top, -40.0))
