@@ -138,15 +138,6 @@ def test_dedup_stream_matches_batch_rule(spark, scratch):
     df = spark.createDataFrame(rows, "message_id long, value string, arrived_at timestamp")
     df.write.parquet(f"{scratch}/feed")
     stream = spark.readStream.schema(df.schema).parquet(f"{scratch}/feed")
-    q = (
-        dedup.drop_redeliveries_stream(stream).writeStream.format("parquet")
-        .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start(f"{scratch}/out")
-    )
-    q.awaitTermination()
-    emitted = spark.read.parquet(f"{scratch}/out")
-    marks = [p["eventTime"].get("watermark") for p in q.recentProgress if p.get("eventTime")]
-    wm = max(dt.datetime.fromisoformat(m.replace("Z", "+00:00")) for m in marks)
-    tail = dedup.undecided_tail(df, int(wm.timestamp() * 1_000_000))
-    allkept = emitted.unionByName(tail.join(emitted.select("message_id"), "message_id", "left_anti"))
-    assert sorted(r.message_id for r in allkept.collect()) == _brute_dedup(rows)
-    assert emitted.count() > 0
+    dedup.start_dedup(stream, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True}).awaitTermination()
+    kept = dedup.kept_messages(spark, f"{scratch}/out")
+    assert sorted(r.message_id for r in kept.collect()) == _brute_dedup(rows)
