@@ -20,6 +20,7 @@ TIME_FIELD = 1
 SPEED_FIELD = 2
 TIMESTAMP_FIELD = 5
 COUNT_FIELD = 6
+READING_ID_FIELD = 7
 REPORT_ID_FIELD = 8
 MIN_FIELDS = 9
 
@@ -76,15 +77,16 @@ def strip_one_cr(text: Column) -> Column:
     return F.regexp_replace(text, r"\r\z", "")
 
 
-def decode_payload(value: Column) -> Column:
-    """Turn a feed payload into a reading line.
-
-    A payload that is exactly one JSON string literal is decoded; anything else
-    (a bare line, junk, other JSON) is taken as is. Trailing line ends go.
-    """
+def payload_text(value: Column) -> Column:
+    """The text of a feed payload: decoded if it is exactly one JSON string literal, else as it is."""
     is_json_string = F.coalesce(value.rlike(JSON_STRING_PATTERN), F.lit(False))
     decoded = F.try_variant_get(F.try_parse_json(value), "$", "string")
-    return strip_line_end(F.when(is_json_string, decoded).otherwise(value))
+    return F.when(is_json_string, decoded).otherwise(value)
+
+
+def decode_payload(value: Column) -> Column:
+    """Turn a feed payload into one reading line: its text without trailing line ends."""
+    return strip_line_end(payload_text(value))
 
 
 def reading_struct(parts: Column, *, with_event_time: bool = False) -> Column:
@@ -112,11 +114,6 @@ def reading_struct(parts: Column, *, with_event_time: bool = False) -> Column:
     return F.struct(*members)
 
 
-def reading_fields(line: Column, *, with_event_time: bool = False) -> Column:
-    """Split a reading line and parse it (see :func:`reading_struct`)."""
-    return reading_struct(split_fields(line), with_event_time=with_event_time)
-
-
 def compat_reading_struct(parts: Column) -> Column:
     """Parse the raw split of a payload in the legacy way.
 

@@ -23,7 +23,7 @@ from roadlens.schemas import MEASURES
 HOUR_SECONDS = 3_600
 
 
-def _parse_once(df: DataFrame, keep: list[str], line: Column, parse) -> DataFrame:
+def parse_once(df: DataFrame, keep: list[str], line: Column, parse) -> DataFrame:
     """Split ``line`` and parse it exactly once per row.
 
     Decoding a payload (JSON check, JSON parse, split) is the expensive part.
@@ -38,7 +38,7 @@ def _parse_once(df: DataFrame, keep: list[str], line: Column, parse) -> DataFram
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Reading lines with ``valid``, ``report_id`` and the three measures added."""
-    return _parse_once(lines, ["file_name", "line_no", "line"], strip_one_cr(F.col("line")), reading_struct)
+    return parse_once(lines, ["file_name", "line_no", "line"], strip_one_cr(F.col("line")), reading_struct)
 
 
 def decode_messages(feed: DataFrame, *, with_event_time: bool = False) -> DataFrame:
@@ -46,7 +46,7 @@ def decode_messages(feed: DataFrame, *, with_event_time: bool = False) -> DataFr
     def parse(parts):
         return reading_struct(parts, with_event_time=with_event_time)
 
-    return _parse_once(feed, ["message_id", "value", "arrived_at"], decode_payload(F.col("value")), parse)
+    return parse_once(feed, ["message_id", "value", "arrived_at"], decode_payload(F.col("value")), parse)
 
 
 def decoded_readings(feed: DataFrame, *, with_event_time: bool = False) -> DataFrame:
@@ -65,7 +65,7 @@ def decode_messages_compat(feed: DataFrame) -> DataFrame:
     Raw split with no JSON decoding, integer counts only, segment id cut to six
     characters; only rows with ``vehicle_count > 0`` remain.
     """
-    parsed = _parse_once(feed, ["message_id"], F.col("value"), compat_reading_struct)
+    parsed = parse_once(feed, ["message_id"], F.col("value"), compat_reading_struct)
     return parsed.where(F.col("valid") & (F.col("vehicle_count") > 0)).select("message_id", "report_id", *MEASURES)
 
 

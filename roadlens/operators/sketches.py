@@ -7,9 +7,10 @@ large share of the rows costs no more memory than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.functions.timebuckets import utc_day
 from roadlens.operators.filters import same_street
 from roadlens.operators.partials import with_segments
 
@@ -43,6 +44,28 @@ def speed_quantiles(readings: DataFrame, segments: DataFrame, k: int = KLL_K) ->
     )
 
 
+def travel_time_trend(readings: DataFrame, segments: DataFrame, k: int = KLL_K) -> DataFrame:
+    """Per street and UTC day: rows, median travel time, and its change against seven days before.
+
+    Sketches are built per segment id and day and merged per street, as in
+    ``speed_quantiles``. ``change`` is NULL where the street has no row for the day a
+    week earlier; other weeks never fill a gap.
+    """
+    timed = readings.where(F.col("avg_measured_time").isNotNull() & F.col("observed_at").isNotNull())
+    per_segment = timed.groupBy("report_id", utc_day(F.col("observed_at")).alias("day")).agg(
+        F.kll_sketch_agg_double("avg_measured_time", F.lit(k)).alias("_sketch"), F.count(F.lit(1)).alias("_n")
+    )
+    rows = same_street(with_segments(per_segment, segments, ["street_1", "street_2"]))
+    daily = rows.groupBy("street", "day").agg(
+        F.kll_merge_agg_double("_sketch", F.lit(k)).alias("_sketch"), F.sum("_n").alias("n")
+    )
+    medians = daily.select(
+        "street", "day", "n", F.kll_sketch_get_quantile_double("_sketch", F.lit(0.5)).alias("median_time")
+    )
+    week_before = Window.partitionBy("street").orderBy(F.unix_date("day")).rangeBetween(-7, -7)
+    return medians.withColumn("change", F.col("median_time") - F.max("median_time").over(week_before))
+
+
 def distinct_segments(city_rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per city: estimated number of distinct segment ids among its rows."""
     return city_rows.groupBy("city").agg(F.approx_count_distinct("report_id", rsd).alias("segments"))

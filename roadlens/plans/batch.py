@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.text import mask_non_ascii
-from roadlens.operators import anomalies, filters, graph, health, quality, ranking, report, sketches, timeseries
+from roadlens.operators import anomalies, congestion, filters, graph, health, names, quality, ranking, report, sketches, timeseries
 from roadlens.operators import partials as P
 from roadlens.operators.joins import enrich
 from roadlens.operators.stats import measure_aggs
@@ -117,7 +117,12 @@ def batch_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the region, street and city result tables and return them as one table."""
     out = new_work_dir(spark, "traffic-report")
     write_traffic_report(spark, data_dir, out)
-    stored = spark.read.parquet(out)
+    return read_traffic_report(spark, out)
+
+
+def read_traffic_report(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored region, street and city tables as one table."""
+    stored = spark.read.parquet(output_dir)
     return stored.select("level", *[c for c in stored.columns if c != "level"])
 
 
@@ -208,6 +213,11 @@ def ascii_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.select("street", mask_non_ascii(F.col("street")).alias("ascii_name"))
 
 
+def street_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a street name with its uses and the standard name of that street."""
+    return names.standard_names(read_segments(spark, data_dir))
+
+
 def street_junction_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streets grouped into networks connected by segments that join two streets."""
     nodes, edges = graph.street_graph(read_segments(spark, data_dir))
@@ -260,6 +270,16 @@ def segment_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.segment_daily_coverage(read_readings(spark, data_dir))
 
 
+def street_travel_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median travel time per street and UTC day, and its change against the same weekday a week earlier."""
+    return sketches.travel_time_trend(read_readings(spark, data_dir), read_segments(spark, data_dir))
+
+
+def segment_congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each segment was congested: start, end, lowest speed and vehicles of every episode."""
+    return congestion.episodes(read_readings(spark, data_dir))
+
+
 # --- approximate summaries -------------------------------------------------
 
 

@@ -24,7 +24,7 @@ def _check(ok, message: str, line):
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every text file under ``path``, with the file it came from."""
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
     )
 
@@ -49,6 +49,10 @@ def read_segments_csv(spark: SparkSession, path: str, on_error: str = "fail") ->
 
     Field 0 is the segment id; fields 1 to 8 are street, latitude, longitude and
     city of the first end point, then of the second.
+
+    ``on_error='fail'`` stops the job on a short line or a coordinate that is no
+    number, ``'drop'`` skips such lines, and ``'null'`` skips only short lines and
+    reads the coordinate as NULL.
     """
     line = strip_one_cr(F.col("value"))
     parts = split_fields(line)
@@ -62,8 +66,10 @@ def read_segments_csv(spark: SparkSession, path: str, on_error: str = "fail") ->
             cols.append(F.when(number_ok, text.cast("double")).alias(f.name))
         else:
             cols.append(text.alias(f.name))
-    raw = spark.read.text(path)
-    if on_error == "fail":
+    raw = spark.read.text(path, lineSep="\n")
+    if on_error == "null":
+        checked = raw.where(F.size(parts) >= len(SEGMENTS_SCHEMA.fields))
+    elif on_error == "fail":
         checked = raw.where(_check(ok, "bad segment line: ", F.col("value")))
     else:
         checked = raw.where(ok)

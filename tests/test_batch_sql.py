@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from roadlens.plans import batch, ingest, publish
+from roadlens.plans import batch, ingest, publish, raw_files
 from tests.oracle import assert_matches_sql
 
 SQL_DIR = Path(batch.__file__).parent
-MODULES = (batch, ingest, publish)
+MODULES = (batch, ingest, publish, raw_files)
 
 
 def _job(name: str):
