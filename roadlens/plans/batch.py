@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.text import mask_non_ascii
-from roadlens.operators import anomalies, congestion, filters, graph, health, names, quality, ranking, report, sketches, timeseries
+from roadlens.operators import anomalies, congestion, filters, forecast, graph, health, names, quality, ranking, report, sketches, timeseries
 from roadlens.operators import partials as P
 from roadlens.operators.joins import enrich
 from roadlens.operators.stats import measure_aggs
@@ -314,3 +314,17 @@ def street_hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_speed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose speed is less than half or more than twice their segment's typical speed for the hour."""
     return anomalies.speed_anomalies(read_readings(spark, data_dir))
+
+
+def travel_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for the last seven days from all days before, beside what was observed.
+
+    The model, the forecasts and their mean absolute error are kept in one folder.
+    """
+    out = new_work_dir(spark, "travel-time-forecast")
+    training, test = forecast.split_last_days(forecast.usable(read_readings(spark, data_dir)))
+    forecast.fit(training, f"{out}/model")
+    forecast.forecast(spark, test, f"{out}/model").write.parquet(f"{out}/forecasts")
+    found = spark.read.parquet(f"{out}/forecasts")
+    forecast.mean_absolute_error(found).write.parquet(f"{out}/error")
+    return found
