@@ -21,7 +21,7 @@ from roadlens.schemas import MEASURES
 from roadlens.session import new_work_dir, stream_partitions
 from roadlens.sources.feed import feed_stream
 from roadlens.sources.tables import read_areas, read_feed, read_segments, table_path
-from roadlens.streaming import dedup, feeds, monitor, store
+from roadlens.streaming import dedup, feeds, monitor, silence, store
 
 DRAIN = {"availableNow": True}
 
@@ -219,6 +219,13 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.kept_messages(spark, f"{work}/out")
 
 
+def stream_silent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of more than an hour of known segments, those that still last included."""
+    work = new_work_dir(spark, "silences")
+    _drain(spark, lambda: silence.start_listening(feed_of(spark, data_dir), f"{work}/out", f"{work}/checkpoint", DRAIN))
+    return silence.silences(spark, read_segments(spark, data_dir), f"{work}/out")
+
+
 def train_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the stored readings, report the fit, then score every decoded feed message."""
     work = new_work_dir(spark, "train-score")

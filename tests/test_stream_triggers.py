@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlens.sources.feed import feed_stream
 from roadlens.sources.tables import read_feed, read_segments
-from roadlens.streaming import dedup, feeds, jobs
+from roadlens.streaming import dedup, feeds, jobs, silence
 from tests.oracle import assert_matches_sql
 
 SQL_DIR = Path(jobs.__file__).parent
@@ -43,6 +43,12 @@ def test_dedup_with_a_part_read_late(spark, sf_mid, shuffled_feed, scratch):
     assert_matches_sql(result, (SQL_DIR / "stream_dedup_messages.sql").read_text(), sf_mid)
 
 
+def test_silences_with_a_part_read_late(spark, sf_mid, shuffled_feed, scratch):
+    silence.start_listening(feed_stream(spark, shuffled_feed, 1), f"{scratch}/out", f"{scratch}/ck", DRAIN).awaitTermination()
+    result = silence.silences(spark, read_segments(spark, sf_mid), f"{scratch}/out")
+    assert_matches_sql(result, (SQL_DIR / "stream_silent_segments.sql").read_text(), sf_mid)
+
+
 def test_windows_close_by_what_was_read_not_by_sensor_clocks(spark, scratch):
     """A made-up sensor clock a day ahead closes no window; a partition that lags keeps them open."""
     start = dt.datetime(2026, 5, 30, 12)
@@ -60,7 +66,7 @@ def test_windows_close_by_what_was_read_not_by_sensor_clocks(spark, scratch):
     assert sorted(r.n for r in feeds.street_windows(spark, f"{scratch}/out").collect()) == [1, 3]
 
 
-@pytest.mark.parametrize("name", ["stream_counts", "stream_traffic_monitor", "stream_dedup_messages", "stream_event_time_street_windows", "latest_reading_per_segment", "ingest_feed_messages", "stream_enriched"])
+@pytest.mark.parametrize("name", ["stream_counts", "stream_traffic_monitor", "stream_dedup_messages", "stream_event_time_street_windows", "latest_reading_per_segment", "ingest_feed_messages", "stream_enriched", "stream_silent_segments"])
 def test_an_empty_feed_gives_no_rows(spark, sf_small, name, tmp_path):
     for table in ("feed_messages", "road_segments"):
         spark.read.parquet(f"{sf_small}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
