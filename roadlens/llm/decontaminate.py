@@ -53,8 +53,10 @@ def tiled(item: list[int], text: list[int], seeds: list[tuple[int, int]], least:
 def leaked_items(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", text: str = "text", tile_words: int = TILE_WORDS, coverage: float = COVERAGE) -> Column:
     """A column of ``docs``: the benchmark items that each text leaks, as ``item_id`` and ``coverage``.
 
-    Items with fewer words than a tile are never found; items without an id are
-    passed over and repeated ones reported once for each row. The benchmark is
+    An item with fewer words than a tile is found where all of it stands in one
+    piece. In scripts without spaces a character counts as a word. Items without a
+    word or an id are passed over and repeated ones reported once for each row. The
+    benchmark is
     the stated set of queries: it goes to the executors in blocks of at most some
     ``BLOCK_CHARS`` characters, however large it is, and each block meets all
     documents.
@@ -75,7 +77,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", t
             out: list[list[dict]] = [[] for _ in range(len(texts))]
             for first, _, data, offsets in text_blocks(texts):
                 for row, i, item, words, seeds in own["items"].shared(data, offsets, coverage):
-                    share = tiled(item, words, seeds, tile_words) / len(item)
+                    share = tiled(item, words, seeds, min(tile_words, len(item))) / len(item)
                     if share >= coverage:
                         out[first + row].append({"item_id": ids[i], "coverage": share})
             return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64())])))

@@ -196,6 +196,22 @@ def test_leaks_are_found_in_any_order_of_passages(spark, docs):
     assert {r["n"] for r in none.collect()} == {0}
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [
+        (1, "Who wrote Hamlet?"), (2, "太陽系で一番大きい惑星は何ですか"), (3, "光合作用"), (4, "เมืองหลวงของประเทศไทยคืออะไร"), (5, "Zweiundvierzig"),
+        (6, "?!"), (7, "Où est né Molière ?"), (8, "𠀀𠀁"),
+    ]
+    texts = [
+        ("Quiz: “who wrote Hamlet”—who wrote Hamlet?", [1]), ("who really wrote Hamlet", []), ("問題。太陽系で一番大きい惑星は何ですか？木星です。", [2]),
+        ("植物通过光合作用获得能量。", [3]), ("光合的作用", []), ("ถาม:เมืองหลวงของประเทศไทยคืออะไรตอบ", [4]), ("zweiundvierzig", [5]),
+        ("zweiundvierzigste ?!", []), ("«Où est né Molière»", [7]), ("x𠀀𠀁", [8]), ("Who wrote", []), ("Hamlet?", []),
+    ]
+    found = spark.createDataFrame(texts, "text string, want array<long>").coalesce(1)
+    leaks = decontaminate.leaked_items(found, spark.createDataFrame(items, "item_id long, text string"))
+    for r in found.select("text", "want", leaks.alias("got")).collect():
+        assert [(x["item_id"], x["coverage"]) for x in r["got"]] == [(i, 1.0) for i in r["want"]], r["text"]
+
+
 def test_tiles_are_the_longest_and_do_not_overlap():
     item, text = list(range(10)), [5, 6, 7, 8, 9, 99, 0, 1, 2, 3, 4, 5]
     seeds = [(i, t) for i in range(8) for t in range(10) if item[i : i + 3] == text[t : t + 3]]
