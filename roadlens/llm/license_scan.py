@@ -5,33 +5,28 @@ Places that share a few words in a row with a license template are aligned with
 it. Words that occur once in both sides are anchors; the longest chain of anchors
 in the same order is kept, and the gaps between them are aligned the same way. The
 share of the template's words that found a partner tells how sure the match is.
+The words that name the license and its version have to be there as they are.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadlens.llm.license_texts import TEMPLATES
 from roadlens.llm.passages import Passages
 from roadlens.llm.tables import null_as_empty, text_blocks
+from roadlens.llm.words import tokens
 
-# Notices by which works name their license.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "all rights reserved": "All rights reserved.",
-}
 SEED_WORDS = 2
 COVERAGE = 0.8
+INSERTED = 2  # so many words may be put in between two parts of a license's name
 
 
 def aligned(text: list[int], template: list[int]) -> int:
@@ -73,39 +68,71 @@ def longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def best_alignment(template: list[int], words: list[int], seeds: list[tuple[int, int]]) -> float:
-    """The largest share of ``template`` aligned at one place of ``words``.
+def naming_spans(template: str) -> list[tuple[int, int]]:
+    """The places of the words between braces, as first word and end."""
+    spans, at = [], 0
+    for n, part in enumerate(re.split("[{}]", template)):
+        data = np.frombuffer(part.encode(), np.uint8)
+        end = at + int(tokens(data, np.array([0, len(data)]), characters=True).words.sum())
+        if n % 2:
+            spans.append((at, end))
+        at = end
+    return spans
 
-    Places are where seeds lie close together; each is as long as the template
-    and as much again on either side.
-    """
-    long, best, end = len(template), 0, -1
-    for i, t in sorted(seeds, key=lambda seed: seed[1]):
-        start = t - i  # where the template would begin
-        if start >= end:
-            best = max(best, aligned(words[max(start - long // 2, 0) : start + 2 * long], template))
-            end = start + long
-    return best / long
 
+def best_alignment(template: list[int], words: list[int], naming: list[tuple[int, int]]) -> float:
+    """The largest share of ``template`` aligned at one place of ``words``.
 
-def licenses(text: str = "text", notices: dict[str, str] = NOTICES, coverage: float = COVERAGE) -> Column:
+    Places are where the spans ``naming`` of the template stand in ``words`` as they
+    are, one soon after another. What lies before, between and after them is aligned.
+    """
+    (first, end), *others = naming
+    best, t = 0, -1
+    while best < len(template):
+        try:
+            t = words.index(template[first], t + 1)
+        except ValueError:
+            break
+        if words[t : t + end - first] != template[first:end]:
+            continue
+        matched, at, done = end - first, t + end - first, end
+        for i, k in others:
+            starts = range(at, at + i - done + INSERTED + 1)
+            found = next((u for u in starts if words[u : u + k - i] == template[i:k]), None)
+            if found is None:
+                break
+            matched += k - i + aligned(words[at:found], template[done:i])
+            at, done = found + k - i, k
+        else:
+            before, after = template[:first], template[done:]
+            matched += aligned(words[max(t - len(before) * 3 // 2, 0) : t], before)
+            best = max(best, matched + aligned(words[at : at + len(after) * 3 // 2], after))
+    return best / len(template)
+
+
+def licenses(text: str = "text", templates: dict[str, list[str]] = TEMPLATES, coverage: float = COVERAGE) -> Column:
     """A column with the licenses each text names: an array of ``license`` and ``coverage``.
 
-    Whole texts are searched. A notice said several times is reported once, at its
-    best. NULL counts as empty; no notice gives an empty array.
+    ``templates`` has the texts that tell of each license, with its name between
+    braces. Whole texts are searched. A license named several times is reported
+    once, at its best. NULL counts as empty; no notice gives an empty array.
     """
-    names, own = list(notices), {}
+    names = [name for name, own in templates.items() for _ in own]
+    notices, own = [notice for own in templates.values() for notice in own], {}
 
     @F.arrow_udf("array<struct<license: string, coverage: double>>")
     def named(texts: pa.Array) -> pa.Array:
         if not own:
-            own["notices"] = Passages(list(notices.values()), SEED_WORDS)
-        out: list[list[dict]] = [[] for _ in range(len(texts))]
+            own["naming"] = [naming_spans(notice) for notice in notices]
+            own["notices"] = Passages(notices, SEED_WORDS)
+        out: list[dict[str, float]] = [{} for _ in range(len(texts))]
         for first, _, data, offsets in text_blocks(texts):
-            for row, i, template, words, seeds in own["notices"].shared(data, offsets, coverage / 2):
-                share = best_alignment(template, words, seeds)
+            for row, i, template, words, _ in own["notices"].shared(data, offsets, coverage / 2):
+                share = best_alignment(template, words, own["naming"][i])
                 if share >= coverage:
-                    out[first + row].append({"license": names[i], "coverage": share})
-        return pa.array(out, pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64())])))
+                    best = out[first + row]
+                    best[names[i]] = max(share, best.get(names[i], 0))
+        found = [[{"license": name, "coverage": share} for name, share in best.items()] for best in out]
+        return pa.array(found, pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64())])))
 
     return named(null_as_empty(text))

@@ -229,6 +229,20 @@ def test_licenses_with_changed_words(spark):
         assert sorted(x["license"] for x in r["got"]) == r["want"]
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    texts = [
+        ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]), ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+        ("Licensed under CC BY 4.0. Licensed under CC BY-NC 4.0.", ["CC-BY-4.0", "CC-BY-NC-4.0"]),
+        ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+        ("Released under the Foo License.", []), ("Licensed under the Apache License, Version 3.0.", []), ("All images: some rights reserved.", []),
+    ]
+    found = spark.createDataFrame(texts, "text string, want array<string>").select("text", "want", license_scan.licenses().alias("got"))
+    for r in found.collect():
+        assert sorted(x["license"] for x in r["got"]) == r["want"], r["text"]
+
+
 def test_patience_alignment():
     assert license_scan.longest_rising([(3, 0), (1, 1), (2, 2), (0, 3), (5, 4)]) == [(1, 1), (2, 2), (5, 4)]
     assert license_scan.aligned([1, 2, 9, 3, 4, 4, 5], [1, 2, 3, 4, 5]) == 5
