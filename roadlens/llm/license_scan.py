@@ -25,6 +25,8 @@ from roadlens.llm.tables import null_as_empty, text_blocks
 from roadlens.llm.words import tokens
 
 SEED_WORDS = 2
+LONG_SEED_WORDS = 4  # a text of 20 words or more that is covered enough has such a run, or very many words put in
+NAME_SEED_WORDS = 6
 COVERAGE = 0.8
 INSERTED = 2  # so many words may be put in between two parts of a license's name
 
@@ -80,6 +82,18 @@ def naming_spans(template: str) -> list[tuple[int, int]]:
     return spans
 
 
+def seed_words(template: str, coverage: float) -> int:
+    """How long the runs may be by which places of ``template`` are found.
+
+    A name that makes up enough of the template is searched by itself, as it has to
+    be there in one piece.
+    """
+    name, size = max(end - at for at, end in naming_spans(template)), naming_spans(f"{{{re.sub('[{}]', ' ', template)}}}")[0][1]
+    if name >= coverage * size:
+        return min(name, NAME_SEED_WORDS)
+    return SEED_WORDS if size < 20 else LONG_SEED_WORDS
+
+
 def best_alignment(template: list[int], words: list[int], naming: list[tuple[int, int]]) -> float:
     """The largest share of ``template`` aligned at one place of ``words``.
 
@@ -124,7 +138,7 @@ def licenses(text: str = "text", templates: dict[str, list[str]] = TEMPLATES, co
     def named(texts: pa.Array) -> pa.Array:
         if not own:
             own["naming"] = [naming_spans(notice) for notice in notices]
-            own["notices"] = Passages(notices, SEED_WORDS)
+            own["notices"] = Passages(notices, [seed_words(notice, coverage / 2) for notice in notices])
         out: list[dict[str, float]] = [{} for _ in range(len(texts))]
         for first, _, data, offsets in text_blocks(texts):
             for row, i, template, words, _ in own["notices"].shared(data, offsets, coverage / 2):

@@ -243,6 +243,54 @@ def test_neighbouring_licenses_are_told_apart(spark):
         assert sorted(x["license"] for x in r["got"]) == r["want"], r["text"]
 
 
+def test_license_texts_and_file_headers(spark):
+    gnu = """# %s is free software; you can redistribute it and/or modify
+    # it under the terms of the GNU %s as published by
+    # the Free Software Foundation; either version %s of the License, or
+    # (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+    modification, are permitted provided that the following conditions are met:
+    %s Redistributions of source code must retain the above copyright
+      notice, this list of conditions and the following disclaimer.
+    %s Redistributions in binary form must reproduce the above copyright
+      notice, this list of conditions and the following disclaimer in the
+      documentation and/or other materials provided with the distribution.
+    %s
+    THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES"""
+    names = """Neither the name of the University nor the names of its contributors
+      may be used to endorse or promote products derived from this software
+      without specific prior written permission."""
+    mit = """Permission is hereby granted, free of charge, to any
+    person obtaining a copy of this software and associated
+    documentation files (the "Software"), to deal in the
+    Software without restriction, including without
+    limitation the rights to use, copy, modify, merge,
+    publish, distribute, sublicense, and/or sell copies of
+    the Software, and to permit persons to whom the Software
+    is furnished to do so, subject to the following
+    conditions:
+
+    The above copyright notice and this permission notice
+    shall be included in all copies or substantial portions
+    of the Software."""
+    isc = """Permission to use, copy, modify, and distribute this software for any
+    purpose with or without fee is hereby granted, provided that the above
+    copyright notice and this permission notice appear in all copies."""
+    texts = [
+        (gnu % ("This program", "General Public License", "3"), ["GPL-3.0"]), (gnu % ("Foo", "General Public License", "2"), ["GPL-2.0"]),
+        (gnu % ("This library", "Lesser General Public License", "2.1"), ["LGPL-2.1"]),
+        (gnu % ("This program", "Affero General Public License", "3"), ["AGPL-3.0"]),
+        (bsd % ("*", "*", ""), ["BSD-2-Clause"]), (bsd % ("1.", "2.", ""), ["BSD-2-Clause"]),
+        (bsd % ("*", "*", "* " + names), ["BSD-3-Clause"]), (bsd % ("1.", "2.", "3. " + names), ["BSD-3-Clause"]),
+        (mit, ["MIT"]), (isc, ["ISC"]), ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", ["LGPL-3.0"]), ("// SPDX-License-Identifier: MPL-2.0", ["MPL-2.0"]),
+        ("You may copy it under the terms of the GNU GPLv3.", ["GPL-3.0"]), ("as the GNU General Public License, version 2, says", []),
+    ]
+    found = spark.createDataFrame(texts, "text string, want array<string>").select("text", "want", license_scan.licenses().alias("got"))
+    for r in found.collect():
+        assert sorted(x["license"] for x in r["got"]) == r["want"], r["text"]
+
+
 def test_patience_alignment():
     assert license_scan.longest_rising([(3, 0), (1, 1), (2, 2), (0, 3), (5, 4)]) == [(1, 1), (2, 2), (5, 4)]
     assert license_scan.aligned([1, 2, 9, 3, 4, 4, 5], [1, 2, 3, 4, 5]) == 5
