@@ -7,8 +7,8 @@ uniform guess. Once counting is over the statistics are frozen, so the length in
 bits to which a language's model would code a text is an exact sum of table
 entries, and the language with the shortest code wins.
 
-Counting covers all texts given. The trees keep the most frequent byte sequences
-of each language, so the model's size does not depend on the corpus.
+Counting covers all texts given, and the trees keep every byte sequence counted, so
+code lengths are exact. The model grows with the distinct sequences of four bytes.
 """
 
 from __future__ import annotations
@@ -18,13 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.tables import null_as_empty, text_blocks
 
 ORDER = 3
-SEQUENCES = 150_000
 UNKNOWN = "und"
 
 
@@ -86,8 +85,8 @@ class LanguageModel(NamedTuple):
     levels: list[Level]
 
 
-def learn(texts: DataFrame, text: str = "text", lang: str = "lang", keep: int = SEQUENCES) -> LanguageModel:
-    """Count all byte sequences of ``texts`` by language and freeze the ``keep`` most frequent of each.
+def learn(texts: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
+    """Count all byte sequences of ``texts`` by language and freeze the counts.
 
     Rows without a language are passed over; NULL texts count as empty.
     """
@@ -110,8 +109,7 @@ def learn(texts: DataFrame, text: str = "text", lang: str = "lang", keep: int =
 
     known = texts.where(F.col(lang).isNotNull()).select(null_as_empty(text).alias("text"), F.col(lang).alias("lang"))
     counts = known.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
-    found = counts.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= keep).drop("place").toPandas()
+    found = counts.toPandas()
     languages = sorted(found["lang"].unique())
     if not languages:
         return LanguageModel([], [])

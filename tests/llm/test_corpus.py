@@ -310,6 +310,13 @@ def test_language_of_held_out_text(spark, no_docs):
     assert known.limit(1).select(langid.language(known, nothing).alias("t")).first()["t"]["lang"] == "und"
 
 
+def test_language_model_keeps_every_sequence(spark):
+    text = "".join(random.Random(7).choices(string.ascii_letters + string.digits, k=200_000))
+    model = langid.learn(spark.createDataFrame([(text, "aa")], "text string, lang string"))
+    data = np.frombuffer(text.encode(), np.uint8)
+    assert (model.levels[-1].codes == np.unique(langid.sequences(data, np.array([0, len(data)])))).all()
+
+
 def test_frozen_contexts_are_probabilities():
     data = np.frombuffer(b"abracadabra abracadabra", np.uint8)
     codes, n = np.unique(langid.sequences(data, np.array([0, 11, len(data)])), return_counts=True)
