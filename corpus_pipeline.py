@@ -1,9 +1,9 @@
 """The corpus pipeline: from raw documents to token ids.
 
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps, with
-the columns of ``documents``; the last returns their token ids. Between stages the
-documents are written as Parquet and read again, so a lost executor costs no more
-than the tasks it held.
+the columns of ``documents``; the last returns their token ids and a digest of the
+text that these spell. Between stages the documents are written as Parquet and read
+again, so a lost executor costs no more than the tasks it held.
 """
 
 from __future__ import annotations
@@ -40,8 +40,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, packed as little-endian unsigned 32-bit integers."""
-    return bpe.encode(docs, byte_vocabulary())
+    """Token ids of every document, packed as little-endian unsigned 32-bit integers, and the digest of the text they decode to.
+
+    The ids are stored first, so that encoding and decoding do not hold memory side by side.
+    """
+    encoded = stored(bpe.encode(docs, byte_vocabulary()), "token-ids")
+    return bpe.decode(encoded, byte_vocabulary()).withColumn("decoded_sha256", F.sha2(F.col("text").cast("binary"), 256)).drop("text")
 
 
 STAGES = [

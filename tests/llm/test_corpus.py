@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from roadlens.llm import bpe, chat, decontaminate, exact_dedup, langid, license_scan, quality, repeats, simhash, token_rollup
 from roadlens.llm.jobs import byte_vocabulary
 
@@ -145,6 +146,11 @@ def test_bpe_equals_the_tokenizers_library_and_round_trips(docs, no_docs):
     assert bpe.encode(no_docs, byte_vocabulary()).count() == 0
 
 
+def test_the_last_stage_tells_what_its_ids_spell(spark, docs):
+    found = corpus_pipeline.to_token_ids(spark, docs, "").select("doc_id", "decoded_sha256").collect()
+    assert Counter(map(tuple, found)) == Counter((r["doc_id"], hashlib.sha256((r["text"] or "").encode()).hexdigest()) for r in docs.collect())
+
+
 def test_forced_boundaries_on_random_characters():
     vocabulary = bpe.load_vocabulary(byte_vocabulary())
     encoder, forced = bpe.PieceEncoder(vocabulary), bpe.forced_boundaries(vocabulary["tokens"])
