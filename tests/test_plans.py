@@ -17,13 +17,16 @@ def _plan(df, mode: str = "simple") -> str:
     return out.getvalue()
 
 
+# Helpers that take no data folder, jobs that store results on the way, and the one job
+# that needs Python: Spark has no function for Unicode's composed form (NFC).
+NOT_TESTED = {"joined_readings", "joined_partials", "write_traffic_report", "read_traffic_report", "street_junction_components", "street_name_spellings"}
 BATCH_JOBS = [
     name
     for name in dir(batch)
     if not name.startswith("_")
     and callable(getattr(batch, name))
     and getattr(getattr(batch, name), "__module__", "") == batch.__name__
-    and name not in {"joined_readings", "joined_partials", "write_traffic_report", "street_junction_components"}
+    and name not in NOT_TESTED
 ]
 
 
