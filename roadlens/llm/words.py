@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import unicodedata
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +31,6 @@ class Tokens(NamedTuple):
     words: np.ndarray
 
 
-@cache
 def _characters() -> tuple[np.ndarray, np.ndarray]:
     """For each character: whether it is a mark or white space, and whether it is a word by itself."""
     category = [unicodedata.category(chr(c))[0] for c in range(_PLANE_2)] + ["L"]
@@ -44,9 +42,11 @@ def _characters() -> tuple[np.ndarray, np.ndarray]:
     return mark, alone & ~mark
 
 
+_MARKS, _ALONE = _characters()
+
+
 def _split_characters(data: np.ndarray, kind: np.ndarray, new: np.ndarray) -> None:
     """Correct ``kind`` and the token starts ``new`` at characters beyond ASCII."""
-    mark, alone = _characters()
     padded = np.append(data, np.zeros(4, np.uint8)).astype(np.int32)
     for size, low, high in ((2, 0xC2, 0xE0), (3, 0xE0, 0xF0), (4, 0xF0, 0xF5)):
         at = np.flatnonzero((data >= low) & (data < high))
@@ -55,8 +55,8 @@ def _split_characters(data: np.ndarray, kind: np.ndarray, new: np.ndarray) -> No
             code = code << 6 | padded[at + i] & 0x3F
         code = np.minimum(code, _PLANE_2)
         for i in range(size):
-            kind[at[mark[code]] + i] = _MARK
-        apart = at[mark[code] | alone[code]]
+            kind[at[_MARKS[code]] + i] = _MARK
+        apart = at[_MARKS[code] | _ALONE[code]]
         new[apart] = True
         new[apart[apart + size < len(data)] + size] = True
 
