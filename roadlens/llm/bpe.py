@@ -13,7 +13,8 @@ column: four bytes a token, ready to be written to training shards.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.llm.tables import BLOCK_BYTES, null_as_empty
+from roadlens.llm.tables import null_as_empty, text_blocks
 
 # How the vocabulary's byte-level pre-tokenizer splits a text into words.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECE_END, TEXT_END = 0xFF, 0xFE  # bytes that UTF-8 never uses
-CACHED_PIECES = 600_000
+CACHED_PIECES, CACHED_LENGTH = 200_000, 64  # encoded pieces that a worker remembers, and their bytes at most: some 50 MB
+LONG_WORD = 200  # ids from which the merges of a word are kept in a heap
 
 
 def _byte_letters() -> dict[str, int]:
@@ -93,17 +95,21 @@ class PieceEncoder(dict):
         self.words = regex.compile(WORD)
 
     def __missing__(self, piece: bytes) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
         ids: list[int] = []
         single = self.single
         for word in self.words.findall(piece.decode()):
             ids += self.merged([single[b] for b in word.encode()])
-        self[piece] = packed = b"".join([self.packed[i] for i in ids])
+        packed = b"".join([self.packed[i] for i in ids])
+        if len(piece) <= CACHED_LENGTH:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = packed
         return packed
 
     def merged(self, ids: list[int]) -> list[int]:
         """Apply the merges to one word: the earliest learned first, from left to right."""
+        if len(ids) > LONG_WORD:
+            return self.merged_by_heap(ids)
         look_up, none = self.merges.get, 1 << 62
         pairs = [look_up(pair, none) for pair in zip(ids, ids[1:])]
         while pairs and (best := min(pairs)) != none:
@@ -116,6 +122,26 @@ class PieceEncoder(dict):
                 pairs[i] = look_up((ids[i], ids[i + 1]), none)
         return ids
 
+    def merged_by_heap(self, ids: list[int]) -> list[int]:
+        """The same for words of any length: possible merges wait in a heap, and each id knows its neighbours."""
+        look_up, n = self.merges.get, len(ids)
+        ids = [*ids, -1]  # no merge has -1: it stands for merged ids and for both ends
+        before, after = [*range(-1, n)], [*range(1, n + 2)]
+        heap = [(merge, i) for i, pair in enumerate(zip(ids, ids[1:])) if (merge := look_up(pair)) is not None]
+        heapify(heap)
+        while heap:
+            merge, i = heappop(heap)
+            j = after[i]
+            if look_up((ids[i], ids[j])) != merge:  # a neighbour has changed since
+                continue
+            ids[i], ids[j] = merge & 0xFFFFFFFF, -1
+            after[i] = after[j]
+            before[after[j]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if (merge := look_up((ids[left], ids[right]))) is not None:
+                    heappush(heap, (merge, left))
+        return [i for i in ids if i >= 0]
+
 
 def cut(data: np.ndarray, forced: np.ndarray) -> bytes:
     """``data`` with ``PIECE_END`` put in at every forced boundary.
@@ -156,20 +182,11 @@ def encode_texts(texts: list[bytes], encoder: PieceEncoder, forced: np.ndarray,
     return out
 
 
-def _in_blocks(values: list[bytes]) -> Iterator[list[bytes]]:
-    block, size = [], 0
-    for value in values:
-        if block and size + len(value) > BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-        block.append(value)
-        size += len(value)
-    if block:
-        yield block
-
-
 def _converted(column: pa.Array, convert: Callable[[list[bytes]], list], kind: pa.DataType) -> pa.Array:
-    return pa.array([x for block in _in_blocks(column.cast(pa.binary()).to_pylist()) for x in convert(block)], kind)
+    """``convert`` applied to the values of a column, some megabytes at a time."""
+    column = column.cast(pa.binary())
+    blocks = [pa.array(convert(column.slice(first, end - first).to_pylist()), kind) for first, end, _, _ in text_blocks(column)]
+    return pa.concat_arrays(blocks) if blocks else pa.array([], kind)
 
 
 def encode(docs: DataFrame, vocabulary_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
