@@ -55,8 +55,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document encoded and decoded again: token count and digests of the ids and of the text they spell."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), byte_vocabulary())
+    """Every document encoded and decoded again: token count and digests of the ids and of the text they spell.
+
+    The ids are stored in between, so that encoding and decoding do not hold memory side by side.
+    """
+    encoded = stored(bpe.encode(read_table(spark, data_dir, "documents"), byte_vocabulary()), "token-ids")
     return bpe.decode(encoded, byte_vocabulary()).select(
         "doc_id",
         "n_tokens",
@@ -103,7 +106,10 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with how much of it repeats in long passages, and the digest of what is left without them."""
+    """Every document with how much of it repeats in long passages, and the digest of what is left without them.
+
+    ``kept_text`` is what is left, as text: a character that a passage cuts in two becomes U+FFFD.
+    """
     found = repeats.without_repeats(read_table(spark, data_dir, "documents"))
     return found.select(
         "doc_id",
@@ -111,4 +117,5 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
