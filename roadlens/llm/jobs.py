@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, decontaminate, exact_dedup, langid, license_scan, quality, repeats, simhash, token_rollup
+from roadlens.llm import bpe, clusters, decontaminate, exact_dedup, langid, license_scan, packing, quality, repeats, simhash, token_rollup
 from roadlens.llm.tables import read_table, stored
 from roadlens.session import new_work_dir
 
@@ -119,3 +120,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its cluster, its squared distance to the centroid, and how tight its cluster and all clusters are."""
+    found = clusters.cluster(read_table(spark, data_dir, "embeddings"))
+    members = stored(found.members, "cluster-members")
+    inertia = dict(members.groupBy("cluster").agg(F.sum("distance")).collect())  # one row per cluster
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    of_cluster = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+    return members.withColumns({
+        "cluster_inertia": of_cluster([inertia.get(i, 0) for i in range(len(digests))], "bigint"),
+        "inertia": F.lit(sum(inertia.values())).cast("long"),
+        "centroid_sha256": of_cluster(digests, "string"),
+    })
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document with its place in the training sequences and a checksum of its ids."""
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), byte_vocabulary())
+    length = (F.octet_length("ids") / 4).cast("long").alias("length")
+    return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
