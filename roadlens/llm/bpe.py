@@ -28,8 +28,9 @@ from roadlens.llm.tables import null_as_empty, text_blocks
 # How the vocabulary's byte-level pre-tokenizer splits a text into words.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECE_END, TEXT_END = 0xFF, 0xFE  # bytes that UTF-8 never uses
-CACHED_PIECES, CACHED_LENGTH = 200_000, 64  # encoded pieces that a worker remembers, and their bytes at most: some 50 MB
-LONG_WORD = 200  # ids from which the merges of a word are kept in a heap
+CACHED_BYTES, PIECE_BYTES = 60 << 20, 200  # of encoded fragments that a worker remembers, and what each takes besides its own bytes
+LONG_WORD = 200  # bytes from which the merges of a word are kept in a heap
+NEVER = 1 << 30
 
 
 def _byte_letters() -> dict[str, int]:
@@ -84,63 +85,115 @@ def forced_boundaries(tokens: list[bytes]) -> np.ndarray:
 
 
 class PieceEncoder(dict):
-    """Packed token ids of text fragments; a fragment not yet seen is encoded on first use."""
+    """Packed token ids of text fragments. Those that a block of text brings in are encoded together."""
 
     def __init__(self, vocabulary: dict):
         super().__init__()
-        self.single = vocabulary["single"]
-        # A merge as one number: the earlier learned is the smaller.
-        self.merges = {pair: rank << 32 | token for pair, (rank, token) in vocabulary["merges"].items()}
-        self.packed = [i.to_bytes(4, "little") for i in range(len(vocabulary["tokens"]))]
+        self.single = np.array(vocabulary["single"], np.int64)
+        ranked = sorted((rank, *pair, token) for pair, (rank, token) in vocabulary["merges"].items())
+        _, left, right, self.merged = np.array(ranked, np.int64).reshape(-1, 4).T
+        self.size = len(vocabulary["tokens"])
+        pairs = left * self.size + right
+        self.ranks = np.argsort(pairs)
+        self.pairs = pairs[self.ranks]
+        self.by_pair: dict[int, int] = {}  # ranks for long words, filled when one is met
         self.words = regex.compile(WORD)
-
-    def __missing__(self, piece: bytes) -> bytes:
-        ids: list[int] = []
-        single = self.single
-        for word in self.words.findall(piece.decode()):
-            ids += self.merged([single[b] for b in word.encode()])
-        packed = b"".join([self.packed[i] for i in ids])
-        if len(piece) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
-
-    def merged(self, ids: list[int]) -> list[int]:
-        """Apply the merges to one word: the earliest learned first, from left to right."""
-        if len(ids) > LONG_WORD:
-            return self.merged_by_heap(ids)
-        look_up, none = self.merges.get, 1 << 62
-        pairs = [look_up(pair, none) for pair in zip(ids, ids[1:])]
-        while pairs and (best := min(pairs)) != none:
-            i = pairs.index(best)
-            ids[i : i + 2] = [best & 0xFFFFFFFF]
-            del pairs[i]
-            if i:
-                pairs[i - 1] = look_up((ids[i - 1], ids[i]), none)
-            if i < len(pairs):
-                pairs[i] = look_up((ids[i], ids[i + 1]), none)
-        return ids
-
-    def merged_by_heap(self, ids: list[int]) -> list[int]:
-        """The same for words of any length: possible merges wait in a heap, and each id knows its neighbours."""
-        look_up, n = self.merges.get, len(ids)
-        ids = [*ids, -1]  # no merge has -1: it stands for merged ids and for both ends
-        before, after = [*range(-1, n)], [*range(1, n + 2)]
-        heap = [(merge, i) for i, pair in enumerate(zip(ids, ids[1:])) if (merge := look_up(pair)) is not None]
+        self.held = 0
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """When the merge of each pair of ids was learned; ``NEVER`` if it was not."""
+        pair = left * self.size + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.ranks[at], NEVER) if len(self.pairs) else np.full(len(pair), NEVER)
+
+    def learn(self, pieces: set[bytes]) -> None:
+        """Encode the fragments among ``pieces`` that are not yet known."""
+        if self.held > CACHED_BYTES:
+            self.clear()
+            self.held = 0
+        new = list(pieces - self.keys())
+        words, n_words = [], []
+        for piece in new:
+            text = piece.decode()
+            found = [text] if text.isalpha() or text[:1] == " " and text[1:].isalpha() else self.words.findall(text)
+            words += found
+            n_words.append(len(found))
+        ids, ends = self.encoded([word.encode() for word in words])
+        packed, ends = ids.astype("<u4").tobytes(), np.append(0, 4 * ends)[np.append(0, np.cumsum(n_words, dtype=np.int64))].tolist()
+        for piece, start, end in zip(new, ends, ends[1:]):
+            self[piece] = packed[start:end]
+            self.held += len(piece) + end - start + PIECE_BYTES
+
+    def encoded(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and where each word's ids end.
+
+        In every turn each word gets its next merge: the earliest learned, of equal
+        ones the leftmost. Words without a merge left are done.
+        """
+        sizes = np.array([len(word) for word in words], np.int64)
+        ids = self.single[np.frombuffer(b"".join(words), np.uint8)]
+        owner = np.repeat(np.arange(len(words)), sizes)
+        long, ends = sizes > LONG_WORD, np.cumsum(sizes)
+        done = [(owner[:0], ids[:0])]
+        for i in np.flatnonzero(long).tolist():
+            own = self.merged_by_heap(ids[ends[i] - sizes[i] : ends[i]])
+            done.append((np.full(len(own), i), own))
+        if long.any():
+            ids, owner = ids[~long[owner]], owner[~long[owner]]
+        ranks = np.full(len(ids), NEVER)  # of the merge with the next id
+        inside = np.flatnonzero(owner[1:] == owner[:-1])
+        ranks[inside] = self.rank(ids[inside], ids[inside + 1])
+        while len(ids):
+            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), starts)
+            going = best >> 32 != NEVER
+            if not going.all():
+                on = np.repeat(going, np.diff(starts, append=len(ids)))
+                done.append((owner[~on], ids[~on]))
+                moved = np.cumsum(on) - 1
+                ids, owner, ranks = ids[on], owner[on], ranks[on]
+                best = best[going]
+                at = moved[best & 0xFFFFFFFF]
+                starts = moved[starts[going]]
+            else:
+                at = best & 0xFFFFFFFF
+            if not len(ids):
+                break
+            ids[at] = self.merged[best >> 32]
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            ids, owner, ranks = ids[keep], owner[keep], ranks[keep]
+            at, starts = at - np.arange(len(at)), starts - np.arange(len(at))  # one id less in each word before
+            last = np.append(starts[1:], len(ids)) - 1
+            ranks[at] = NEVER
+            for left in (at[at < last], at[at > starts] - 1):
+                ranks[left] = self.rank(ids[left], ids[left + 1])
+        owner, ids = (np.concatenate(x) for x in zip(*done))
+        return ids[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=len(words)))
+
+    def merged_by_heap(self, ids: np.ndarray) -> np.ndarray:
+        """The ids of one long word: possible merges wait in a heap, and each id knows its neighbours."""
+        if not self.by_pair:
+            self.by_pair.update(zip(self.pairs.tolist(), self.ranks.tolist()))
+        merges, size, n = self.by_pair, self.size, len(ids)
+        ranks = self.rank(ids[:-1], ids[1:])
+        some = np.flatnonzero(ranks != NEVER)
+        heap = list(zip(ranks[some].tolist(), some.tolist()))
         heapify(heap)
+        gone = -size * size  # no pair with it is a merge: it stands for merged ids and for both ends
+        ids, before, after = [*ids.tolist(), gone], [*range(-1, n)], [*range(1, n + 2)]
         while heap:
-            merge, i = heappop(heap)
+            rank, i = heappop(heap)
             j = after[i]
-            if look_up((ids[i], ids[j])) != merge:  # a neighbour has changed since
+            if merges.get(ids[i] * size + ids[j]) != rank:  # a neighbour has changed since
                 continue
-            ids[i], ids[j] = merge & 0xFFFFFFFF, -1
+            ids[i], ids[j] = int(self.merged[rank]), gone
             after[i] = after[j]
             before[after[j]] = i
             for left, right in ((before[i], i), (i, after[i])):
-                if (merge := look_up((ids[left], ids[right]))) is not None:
-                    heappush(heap, (merge, left))
-        return [i for i in ids if i >= 0]
+                if (rank := merges.get(ids[left] * size + ids[right])) is not None:
+                    heappush(heap, (rank, left))
+        return np.array([i for i in ids if i != gone], np.int64)
 
 
 def cut(data: np.ndarray, forced: np.ndarray) -> bytes:
@@ -173,8 +226,10 @@ def encode_texts(texts: list[bytes], encoder: PieceEncoder, forced: np.ndarray,
         parts += found[::2]
         of_text.append((len(found[::2]), [np.array([added[a]], "<u4").tobytes() for a in found[1::2]]))
     joined = np.frombuffer(bytes([TEXT_END]).join(parts), np.uint8)
+    pieces = [part.split(b"\xff") for part in cut(joined, forced).split(b"\xfe")]
+    encoder.learn(set().union(*pieces))
     look_up = encoder.__getitem__
-    ids = [b"".join(map(look_up, part.split(b"\xff"))) for part in cut(joined, forced).split(b"\xfe")]
+    ids = [b"".join(map(look_up, part)) for part in pieces]
     out, at = [], 0
     for n, between in of_text:
         own, at = ids[at : at + n], at + n

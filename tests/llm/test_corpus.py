@@ -162,6 +162,16 @@ def test_forced_boundaries_on_random_characters():
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [w.ids for w in want]
 
 
+def test_long_words_among_short_ones():
+    vocabulary = bpe.load_vocabulary(byte_vocabulary())
+    encoder, forced = bpe.PieceEncoder(vocabulary), bpe.forced_boundaries(vocabulary["tokens"])
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("abé中", k=rng.choice([3, 90, 250, 2000]))) for _ in range(9)) for _ in range(20)]
+    found = bpe.encode_texts([t.encode() for t in texts], encoder, forced, vocabulary["added"])
+    want = Tokenizer.from_file(byte_vocabulary()).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [w.ids for w in want]
+
+
 def test_quality_model_learns_grades_and_keeps_order(spark, no_docs):
     rng = random.Random(1)
     rows = []
