@@ -57,7 +57,6 @@ def drop_redeliveries(feed: DataFrame) -> DataFrame:
 
 def start_dedup(feed: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the table behind :func:`kept_messages` at ``output_dir`` up to date with a live feed."""
-    store.create(feed.sparkSession, output_dir)
     writer = feed.writeStream.foreachBatch(lambda rows, epoch: store.write_batch(_bucket_firsts(rows), output_dir, epoch))
     return writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 

@@ -3,7 +3,7 @@
 * ``start_enriched``  -- active decoded readings joined to segment metadata;
 * ``start_ingest``    -- decoded readings and the quarantine of bad messages;
 * ``start_current_state`` -- newest reading per segment, upserted as messages arrive;
-* ``start_street_windows`` -- per street and 15-minute event-time window, readable once final;
+* ``start_street_windows`` -- per street and 15-minute event-time window, written once, when final;
 * ``start_scoring``   -- every decoded reading scored by a fitted regression model.
 
 File outputs use Spark's file sink, which commits each micro-batch through a
@@ -26,8 +26,8 @@ from roadlens.streaming import store
 from roadlens.streaming.monitor import BATCH_INTERVAL, active_messages
 
 WINDOW = "15 minutes"
-WINDOW_MICROS = 15 * 60 * 1_000_000
 MAX_LATENESS_SECONDS = 3_600
+CLOSING_MICROS = (15 * 60 + MAX_LATENESS_SECONDS) * 1_000_000  # from a window's start until no reading can join it
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint_dir: str, trigger: dict | None, partition_by=()):
@@ -95,7 +95,6 @@ def newest_per_segment(messages: DataFrame) -> DataFrame:
 
 def start_current_state(feed, output_dir, checkpoint_dir, trigger=None) -> StreamingQuery:
     """Upsert the newest reading of every trigger's segments into the table at ``output_dir``."""
-    store.create(feed.sparkSession, output_dir)
     return _each_batch(feed, lambda rows, epoch: store.write_batch(newest_per_segment(rows), output_dir, epoch), checkpoint_dir, trigger)
 
 
@@ -107,7 +106,8 @@ def _each_batch(feed, write, checkpoint_dir, trigger) -> StreamingQuery:
 # --- event-time windows -----------------------------------------------------------
 
 WINDOW_SCHEMA = "window_start timestamp, street string, n long, speed_sum double, speed_count long, vehicle_count_sum double"
-PROGRESS_SCHEMA = "kafka_partition int, arrived_at timestamp"
+PROGRESS_SCHEMA = "kafka_partition int, arrived_at timestamp, partitions int"
+PROGRESS_GROUP = 1_000  # batches whose progress is stored side by side
 
 
 def window_partials(messages: DataFrame, segments: DataFrame, max_lateness_seconds: int = MAX_LATENESS_SECONDS) -> DataFrame:
@@ -133,38 +133,73 @@ def _merged(parts: DataFrame) -> DataFrame:
     return parts.groupBy("window_start", "street").agg(*sums)
 
 
-def start_street_windows(feed, segments, output_dir, checkpoint_dir, trigger=None) -> StreamingQuery:
-    """Store every trigger's share of the windows, and how far each partition of the feed has been read."""
+def start_street_windows(feed, segments, output_dir, checkpoint_dir, trigger=None, partitions: int | None = None) -> StreamingQuery:
+    """Store every trigger's share of the windows and, once for each window, its final figures.
+
+    ``partitions`` is the number of partitions of the feed. A window is final when
+    each of them has been read to a time at which a reading of the window would be
+    too late; a sensor clock running ahead closes nothing. What a batch closes
+    follows from how far the feed was read before and after it, which is stored, so
+    a batch that runs again writes the same windows in the same place. Without
+    ``partitions`` nothing is closed before the feed ends.
+    """
 
     def write(rows: DataFrame, epoch: int) -> None:
+        spark = rows.sparkSession
         store.write_batch(window_partials(rows, segments), f"{output_dir}/windows", epoch)
-        newest = rows.groupBy("kafka_partition").agg(F.max("arrived_at").alias("arrived_at"))
-        store.write_batch(newest, f"{output_dir}/progress", epoch)
+        if partitions is None:
+            return
+        known = _progress(spark, output_dir, epoch)
+        newest = rows.groupBy("kafka_partition").agg(F.max("arrived_at").alias("arrived_at")).withColumn("partitions", F.lit(partitions))
+        both = known.unionByName(newest).groupBy("kafka_partition").agg(F.max("arrived_at").alias("arrived_at"), F.max("partitions").alias("partitions"))
+        store.write_batch(both, f"{output_dir}/progress", epoch, F.lit(epoch // PROGRESS_GROUP).cast("long"))
+        since, until = _read_until(known), _read_until(_progress(spark, output_dir, epoch + 1))
+        if until is not None and until != since:
+            store.write_batch(_windows_between(spark, output_dir, since, until), f"{output_dir}/closed", epoch)
 
-    for table in ("windows", "progress"):
-        store.create(feed.sparkSession, f"{output_dir}/{table}")
     return _each_batch(feed, write, checkpoint_dir, trigger)
 
 
-def street_windows(spark: SparkSession, output_dir: str, partitions: int | None = None) -> DataFrame:
-    """Per 15-minute event-time window and street: readings, mean speed, vehicles.
+def _progress(spark: SparkSession, output_dir: str, before: int) -> DataFrame:
+    """The newest arrival read from each partition before a batch. Every batch stores it anew for all partitions."""
+    group = before // PROGRESS_GROUP
+    return store.read_batches(spark, f"{output_dir}/progress", PROGRESS_SCHEMA, [group - 1, group]).where(F.col(store.EPOCH) < before).drop(store.EPOCH)
 
-    With ``partitions``, the number of partitions of a live feed, only windows that
-    can no longer change: every partition has been read to a time at which a
-    reading of the window would be too late. A sensor clock running ahead closes
-    nothing. Without it the feed is taken to have ended, and all windows are final.
-    """
-    merged = _merged(store.read_batches(spark, f"{output_dir}/windows", WINDOW_SCHEMA))
-    if partitions is not None:
-        read = store.read_batches(spark, f"{output_dir}/progress", PROGRESS_SCHEMA)
-        read = read.groupBy("kafka_partition").agg(F.max("arrived_at").alias("arrived_at"))
-        until = read.agg(F.count("*").alias("_seen"), F.min(F.unix_micros("arrived_at")).alias("_until"))
-        last = F.unix_micros("window_start") + F.lit(WINDOW_MICROS + MAX_LATENESS_SECONDS * 1_000_000)
-        merged = merged.crossJoin(until).where((F.col("_seen") >= partitions) & (last <= F.col("_until")))
+
+def _read_until(progress: DataFrame) -> int | None:
+    """The time (epoch microseconds) up to which all partitions have been read; None while one is missing."""
+    newest = progress.groupBy("kafka_partition").agg(F.max("arrived_at").alias("arrived_at"), F.max("partitions").alias("partitions"))
+    seen, expected, until = newest.agg(F.count("*"), F.max("partitions"), F.min(F.unix_micros("arrived_at"))).first()
+    return until if seen and seen >= expected else None
+
+
+def _windows_between(spark: SparkSession, output_dir: str, since: int | None, until: int | None) -> DataFrame:
+    """Figures of the windows that become final after ``since`` and not after ``until``; only their hours are read."""
+    hour = lambda micros: (micros - CLOSING_MICROS) // 3_600_000_000
+    hours = None if since is None or until is None else range(hour(since), hour(until) + 1)
+    final = F.unix_micros("window_start") + F.lit(CLOSING_MICROS)
+    merged = _merged(store.read_batches(spark, f"{output_dir}/windows", WINDOW_SCHEMA, hours))
+    if since is not None:
+        merged = merged.where(final > since)
+    if until is not None:
+        merged = merged.where(final <= until)
     speed = F.when(F.col("speed_count") > 0, F.col("speed_sum") / F.col("speed_count"))
     return merged.select("window_start", "street", "n", speed.alias("avg_speed_avg"), "vehicle_count_sum")
 
 
+def closed_street_windows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per 15-minute event-time window and street: readings, mean speed, vehicles. Only windows that can no longer change."""
+    schema = "window_start timestamp, street string, n long, avg_speed_avg double, vehicle_count_sum double"
+    return store.read_batches(spark, f"{output_dir}/closed", schema).drop(store.EPOCH)
+
+
+def street_windows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The closed windows and those still open, with what has been read of them: all there is once the feed has ended."""
+    groups = sorted(store.live_folders(spark, f"{output_dir}/progress")[1].items())
+    until = _read_until(_progress(spark, output_dir, max(groups[-1][1]) + 1)) if groups else None
+    return closed_street_windows(spark, output_dir).unionByName(_windows_between(spark, output_dir, until, None))
+
+
 # --- scoring ---------------------------------------------------------------------
 
 

@@ -207,8 +207,8 @@ def latest_reading_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_time_street_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per street and 15-minute event-time window: rows, mean speed, vehicles."""
     work = new_work_dir(spark, "street-windows")
-    segments = read_segments(spark, data_dir)
-    _drain(spark, lambda: feeds.start_street_windows(feed_of(spark, data_dir), segments, f"{work}/out", f"{work}/checkpoint", DRAIN))
+    segments, partitions = read_segments(spark, data_dir), read_feed(spark, data_dir).select("kafka_partition").distinct().count()
+    _drain(spark, lambda: feeds.start_street_windows(feed_of(spark, data_dir), segments, f"{work}/out", f"{work}/checkpoint", DRAIN, partitions))
     return feeds.street_windows(spark, f"{work}/out")
 
 

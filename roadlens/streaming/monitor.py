@@ -15,6 +15,10 @@ partial rows stored so far. A partition of the feed that is read minutes or
 hours after the others therefore adds to its windows; there is no watermark that
 could drop it, and no state but the stored rows.
 
+Rows are stored by hour, and a trigger reads only the hours of its own windows. Now
+and then the batches of an hour are merged into one snapshot. So the work of a
+trigger depends on what arrived, not on how long the monitor has been running.
+
 The join is planned anew for every trigger, from the segment table as it is then.
 """
 
@@ -115,6 +119,13 @@ def batch_partials(messages: DataFrame, segments: DataFrame, levels: Iterable[st
     return tagged.groupBy("batch_start", "_group.level", "_group.key").agg(*merge)
 
 
+def merged_partials(partials: DataFrame) -> DataFrame:
+    """Fewer partial rows that mean the same: one per window and group."""
+    parts = {"sum": F.sum, "cnt": F.sum, "min": F.min, "max": F.max}
+    merge = [F.sum(c).alias(c) for c in ("seen", "_n")] + [f(f"_{p}_{m}").alias(f"_{p}_{m}") for m in MEASURES for p, f in parts.items()]
+    return partials.groupBy("batch_start", "level", "key").agg(*merge)
+
+
 def merged_groups(partials: DataFrame) -> DataFrame:
     """Final figures per (batch_start, level, key): ``n``, the nine statistics, ``gid`` and ``version``.
 
@@ -202,11 +213,13 @@ class MonitorSink:
         levels = sorted({level for table in self.tables for level in LEVELS.get(table, ())})
         if QUARANTINE in self.tables:
             self.write(quarantined(messages), f"{self.output_dir}/{QUARANTINE}", batch_id)
-        store.write_batch(batch_partials(messages, self.segments, levels, self.areas), path, batch_id)
-        partials = store.read_batches(spark, path, PARTIAL_SCHEMA).where(F.col(store.EPOCH) <= batch_id)
-        touched = partials.where(F.col(store.EPOCH) == batch_id).select("batch_start").distinct()
-        merged = merged_groups(partials.join(touched, "batch_start", "left_semi")).persist()
+        own = batch_partials(messages, self.segments, levels, self.areas).persist()
+        merged = None
         try:
+            store.write_batch(own, path, batch_id)
+            hours = [r[0] for r in own.select(store.hour_of(own)).distinct().collect()]
+            stored = store.read_batches(spark, path, PARTIAL_SCHEMA, hours)
+            merged = merged_groups(stored.join(own.select("batch_start").distinct(), "batch_start", "left_semi")).persist()
             rows = result_tables(merged)
             for name in self.tables:
                 if name != QUARANTINE:
@@ -217,7 +230,17 @@ class MonitorSink:
                         latest = rows[f"{level}_ranking"].orderBy(F.desc("batch_start"), "position").take(20)
                         log.info("latest %s ranking: %s", level, [(str(r[1]), *r[2:5]) for r in latest])
         finally:
-            merged.unpersist()
+            own.unpersist()
+            if merged is not None:
+                merged.unpersist()
+        self.compact(spark, hours, batch_id)
+
+    def compact(self, spark: SparkSession, hours: Iterable[int], before: int) -> None:
+        """Merge the batches of those ``hours`` that have gathered many."""
+        due = store.compact(spark, f"{self.output_dir}/{PARTIALS}", PARTIAL_SCHEMA, merged_partials, before, hours)
+        if due and self.write is store.write_batch:
+            for name in self.tables:
+                store.compact(spark, f"{self.output_dir}/{name}", result_schema(spark, name), store.latest, before, due, least=2)
 
 
 def start_monitor(
@@ -243,8 +266,6 @@ def start_monitor(
     ``area`` as well.
     """
     sink = MonitorSink(output_dir, segments, tuple(tables), areas, show_rankings, write)
-    for table in (PARTIALS, *sink.tables):
-        store.create(feed.sparkSession, f"{output_dir}/{table}")
     writer = feed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"processingTime": BATCH_INTERVAL})).start()
 

@@ -31,8 +31,6 @@ def start_listening(feed: DataFrame, output_dir: str, checkpoint_dir: str, trigg
         store.write_batch(times, f"{output_dir}/heard", epoch)
         store.write_batch(rows.agg(F.max("arrived_at").alias("arrived_at")), f"{output_dir}/newest", epoch)
 
-    for table in ("heard", "newest"):
-        store.create(feed.sparkSession, f"{output_dir}/{table}")
     writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"processingTime": BATCH_INTERVAL})).start()
 

@@ -89,7 +89,8 @@ def test_replayed_batch_leaves_one_copy(spark, staged):
     before = monitor.read_result(spark, out, "monitor").collect()
     raw = spark.read.parquet(f"{out}/monitor")
     first = raw.agg(F.min("epoch")).first()[0]
-    rows = spark.createDataFrame(raw.where(F.col("epoch") == first).drop("epoch").collect(), raw.drop("epoch").schema)
+    raw_rows = raw.drop("epoch", "period")
+    rows = spark.createDataFrame(raw.where(F.col("epoch") == first).select(*raw_rows.columns).collect(), raw_rows.schema)
     store.write_batch(rows, f"{out}/monitor", first)
     store.write_batch(rows, f"{out}/monitor", first + 100)
     after = monitor.read_result(spark, out, "monitor")
@@ -168,7 +169,6 @@ def test_a_partition_read_late_adds_to_its_batches(spark, scratch):
 
 def test_an_old_result_delivered_again_brings_no_old_value_back(spark, scratch):
     rows = lambda value, version: spark.createDataFrame([("a", value, version)], "id string, value int, version long")
-    store.create(spark, f"{scratch}/t")
     assert store.read_latest(spark, f"{scratch}/t", rows(0, 0).schema).count() == 0
     for value, version, epoch in ((1, 1, 0), (2, 2, 1), (1, 1, 2)):
         store.write_batch(rows(value, version), f"{scratch}/t", epoch)

@@ -60,12 +60,32 @@ def test_windows_close_by_what_was_read_not_by_sensor_clocks(spark, scratch):
     segments = spark.createDataFrame([("s1", "Long Lane", "Long Lane")], "report_id string, street_1 string, street_2 string")
     for n, part in enumerate((feed.where("message_id < 5"), feed.where("message_id = 5"), feed.where("message_id = 4").withColumn("kafka_partition", F.lit(1)))):
         part.coalesce(1).write.parquet(f"{scratch}/feed/part-{n}")
-        feeds.start_street_windows(feed_stream(spark, f"{scratch}/feed/part-*"), segments, f"{scratch}/out", f"{scratch}/ck", DRAIN).awaitTermination()
-        closed = [r.n for r in feeds.street_windows(spark, f"{scratch}/out", partitions=2).collect()]
+        feeds.start_street_windows(feed_stream(spark, f"{scratch}/feed/part-*"), segments, f"{scratch}/out", f"{scratch}/ck", DRAIN, 2).awaitTermination()
+        closed = [r.n for r in feeds.closed_street_windows(spark, f"{scratch}/out").collect()]
         assert closed == ([3] if n == 2 else [])
     assert sorted(r.n for r in feeds.street_windows(spark, f"{scratch}/out").collect()) == [1, 3]
 
 
+def test_each_window_is_written_once_when_final(spark, sf_mid, scratch):
+    """The feed in order in eight triggers, with a restart after each, and the last batch before a restart run again."""
+    feed = read_feed(spark, sf_mid).withColumn("_part", F.ntile(8).over(Window.orderBy("arrived_at", "message_id"))).persist()
+    segments, partitions = read_segments(spark, sf_mid), feed.select("kafka_partition").distinct().count()
+    closed = {}
+    for part in range(1, 9):
+        feed.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(f"{scratch}/feed/part-{part}")
+        if part == 5:  # the batch was stored, but its end was not recorded
+            Path(f"{scratch}/ck/commits/3").unlink()
+            Path(f"{scratch}/ck/commits/.3.crc").unlink(missing_ok=True)
+        stream = feed_stream(spark, f"{scratch}/feed/part-*", 1)
+        feeds.start_street_windows(stream, segments, f"{scratch}/out", f"{scratch}/ck", DRAIN, partitions).awaitTermination()
+        rows = feeds.closed_street_windows(spark, f"{scratch}/out").collect()
+        now = {(r.window_start, r.street): tuple(r)[2:] for r in rows}
+        assert len(now) == len(rows) and closed.items() <= now.items()
+        closed = now
+    assert len(closed) > 100
+    assert_matches_sql(feeds.street_windows(spark, f"{scratch}/out"), (SQL_DIR / "stream_event_time_street_windows.sql").read_text(), sf_mid, rel=1e-6)
+
+
 @pytest.mark.parametrize("name", ["stream_counts", "stream_traffic_monitor", "stream_dedup_messages", "stream_event_time_street_windows", "latest_reading_per_segment", "ingest_feed_messages", "stream_enriched", "stream_silent_segments"])
 def test_an_empty_feed_gives_no_rows(spark, sf_small, name, tmp_path):
     for table in ("feed_messages", "road_segments"):
