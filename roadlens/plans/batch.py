@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.text import mask_non_ascii
-from roadlens.operators import anomalies, congestion, filters, forecast, graph, health, names, quality, ranking, report, sketches, timeseries
+from roadlens.operators import anomalies, congestion, delays, filters, forecast, graph, health, names, quality, ranking, report, sketches, timeseries
 from roadlens.operators import partials as P
 from roadlens.operators.joins import enrich
 from roadlens.operators.stats import measure_aggs
@@ -328,3 +328,13 @@ def travel_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     found = spark.read.parquet(f"{out}/forecasts")
     forecast.mean_absolute_error(found).write.parquet(f"{out}/error")
     return found
+
+
+def street_hours_lost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle hours lost per street against free-flowing traffic."""
+    return delays.hours_lost(read_readings(spark, data_dir), read_segments(spark, data_dir))
+
+
+def segment_travel_time_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each segment's travel time changed most lastingly."""
+    return delays.travel_time_shifts(read_readings(spark, data_dir))
