@@ -7,7 +7,8 @@ the corpus. Instead of sorting all suffixes of the corpus:
    depends on the text alone. Every window of ``LENGTH`` bytes belongs to the
    trigger it holds, and the windows of one trigger form a phrase. Neighbouring
    phrases overlap by ``LENGTH - 1`` bytes, so each window lies in exactly one.
-2. *Dictionary.* Equal phrases are one entry. All windows of a phrase that occurs
+2. *Dictionary.* Equal phrases are one entry: their fingerprints agree, and so do
+   those of the text around their triggers. All windows of a phrase that occurs
    twice are repeated, however often it occurs.
 3. *Order.* A window may also stand in two different phrases. Those then agree
    around their triggers, so only such phrases are compared: their windows are
@@ -36,6 +37,8 @@ TRIGGER = 24  # bytes that the rolling hash sees
 BLOCK = 1 << 20
 WINDOWS = 1 << 21  # compared at once in a task
 PARTS = 20_000  # phrases with a common key that one task compares
+HOT = 1_000  # a phrase with more than this part of all phrases is hot, so fewer than this many are
+SAME = ["phrase", "middle"]  # 128 bits that tell whether two phrases are the same
 
 _BASE = 0x9E3779B97F4A7C15
 _BACK = np.uint64(pow(_BASE, -1, 1 << 64))
@@ -181,32 +184,36 @@ def _runs(key: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``id``, ``seal`` and ``spans``, the byte ranges (``start``, ``end``) under repeated windows; ranges may overlap."""
-    phrases = stored(_phrases(texts, length), "phrases")
-    entries = phrases.groupBy("phrase").agg(
+    found = _phrases(texts, length).withColumn("middle", F.xxhash64("left", "right", "windows", "early"))
+    phrases = stored(found, "phrases")
+    entries = phrases.groupBy(*SAME).agg(
         F.count("*").alias("copies"),
         F.min_by(F.struct("id", "seal", "start", "windows", "early", "left", "right"), F.struct("id", "seal", "start")).alias("one"),
     )
     sides = entries.select(
-        "phrase",
+        *SAME,
         F.explode(F.array(F.struct(F.col("one.left").alias("key"), F.lit(0).alias("side")), F.struct(F.col("one.right").alias("key"), F.lit(1).alias("side")))).alias("s"),
-    ).select("phrase", "s.*").where("key <> 0")
+    ).select(*SAME, "s.*").where("key <> 0")
     common = sides.groupBy("key").count().where("count > 1").withColumn("shares", F.ceil(F.col("count") / PARTS)).drop("count")
-    unsure = stored(entries.join(sides.join(common, "key"), "phrase").select("phrase", "copies", "one.*", "key", "side", "shares"), "unsure-phrases")
+    unsure = stored(entries.join(sides.join(common, "key"), SAME).select(*SAME, "copies", "one.*", "key", "side", "shares"), "unsure-phrases")
 
-    needed = unsure.groupBy("id", "seal").agg(F.collect_list(F.struct("phrase", "start", "windows", "early", "key", "side", "shares")).alias("needed"))
+    needed = unsure.groupBy("id", "seal").agg(F.collect_list(F.struct(*SAME, "start", "windows", "early", "key", "side", "shares")).alias("needed"))
     cut = _with_rows(texts, needed, "inner").select(F.col("text").cast("binary").alias("text"), F.explode("needed").alias("n"))
     from_window = F.when(F.col("n.side") == 0, 0).otherwise(F.col("n.early"))
     n_windows = F.when(F.col("n.side") == 0, F.col("n.early")).otherwise(F.col("n.windows") - F.col("n.early"))
     parts = cut.select(
         "n.key", "n.shares", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n.shares") - 1)).alias("share"),
-        F.xxhash64("n.phrase", "n.side").alias("part"),
+        F.xxhash64("n.phrase", "n.middle", "n.side").alias("part"),
         F.substring("text", (F.col("n.start") + from_window + 1).cast("int"), (n_windows + length - 1).cast("int")).alias("bytes"),
     )
     found = _repeated_windows(parts, length)
 
-    single = unsure.where("copies = 1").select("id", "seal", F.xxhash64("phrase", "side").alias("part"), (F.col("start") + F.when(F.col("side") == 0, 0).otherwise(F.col("early"))).alias("base"))
+    single = unsure.where("copies = 1").select("id", "seal", F.xxhash64(*SAME, "side").alias("part"), (F.col("start") + F.when(F.col("side") == 0, 0).otherwise(F.col("early"))).alias("base"))
     edges = found.join(single, "part").select("id", "seal", (F.col("base") + F.col("first")).alias("start"), "windows")
-    whole = phrases.join(entries.where("copies > 1").select("phrase"), "phrase", "left_semi").select("id", "seal", "start", "windows")
+    again = entries.where("copies > 1").select(*SAME, (F.col("copies") > phrases.count() / HOT).alias("hot"))
+    marked = phrases.join(F.broadcast(again.where("hot")), SAME, "left")  # hot phrases stay where they are
+    cold = marked.where("hot IS NULL").join(again.where("NOT hot"), SAME, "left_semi")
+    whole = marked.where("hot").unionByName(cold).select("id", "seal", "start", "windows")
     span = F.struct("start", (F.col("start") + F.col("windows") - 1 + length).alias("end"))
     return whole.unionByName(edges).groupBy("id", "seal").agg(F.collect_list(span).alias("spans"))
 
