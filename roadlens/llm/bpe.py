@@ -13,7 +13,7 @@ column: four bytes a token, ready to be written to training shards.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -28,9 +28,10 @@ from roadlens.llm.tables import null_as_empty, text_blocks
 # How the vocabulary's byte-level pre-tokenizer splits a text into words.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECE_END, TEXT_END = 0xFF, 0xFE  # bytes that UTF-8 never uses
-CACHED_BYTES, PIECE_BYTES = 60 << 20, 200  # of encoded fragments that a worker remembers, and what each takes besides its own bytes
+CACHED_BYTES, PIECE_BYTES = 40 << 20, 200  # of encoded fragments that a worker remembers, and what each takes besides its own bytes
 LONG_WORD = 200  # bytes from which the merges of a word are kept in a heap
 NEVER = 1 << 30
+BLOCK = 1 << 20  # bytes of text that a worker cuts up at a time
 
 
 def _byte_letters() -> dict[str, int]:
@@ -238,9 +239,9 @@ def encode_texts(texts: list[bytes], encoder: PieceEncoder, forced: np.ndarray,
 
 
 def _converted(column: pa.Array, convert: Callable[[list[bytes]], list], kind: pa.DataType) -> pa.Array:
-    """``convert`` applied to the values of a column, some megabytes at a time."""
+    """``convert`` applied to the values of a column, about a megabyte at a time."""
     column = column.cast(pa.binary())
-    blocks = [pa.array(convert(column.slice(first, end - first).to_pylist()), kind) for first, end, _, _ in text_blocks(column)]
+    blocks = [pa.array(convert(column.slice(first, end - first).to_pylist()), kind) for first, end, _, _ in text_blocks(column, BLOCK)]
     return pa.concat_arrays(blocks) if blocks else pa.array([], kind)
 
 
@@ -252,14 +253,18 @@ def encode(docs: DataFrame, vocabulary_file: str, key: str = "doc_id", text: str
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(vocabulary_file))
 
-    @F.arrow_udf(T.BinaryType())
-    def ids(texts: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value  # lives as long as the worker, and so do the encoded pieces
         if "encoder" not in own:
             own["encoder"], own["forced"] = PieceEncoder(own), forced_boundaries(own["tokens"])
-        return _converted(texts, lambda x: encode_texts(x, own["encoder"], own["forced"], own["added"]), pa.binary())
-
-    found = docs.select(F.col(key), ids(null_as_empty(text)).alias("ids"))
+        for batch in batches:
+            texts = batch.column(1).cast(pa.binary())
+            for first, end, _, _ in text_blocks(texts, BLOCK):  # each goes back to Spark before the next is cut up
+                ids = encode_texts(texts.slice(first, end - first).to_pylist(), own["encoder"], own["forced"], own["added"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(ids, pa.binary())], names=[key, "ids"])
+
+    kind = T.StructType([docs.schema[key], T.StructField("ids", T.BinaryType())])
+    found = docs.select(F.col(key), null_as_empty(text)).mapInArrow(run, kind)
     return found.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
