@@ -12,6 +12,7 @@ column: four bytes a token, ready to be written to training shards.
 
 from __future__ import annotations
 
+import base64
 import json
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
@@ -42,11 +43,13 @@ def _byte_letters() -> dict[str, int]:
 
 
 def load_vocabulary(path: str) -> dict:
-    """Token bytes, merges and added tokens of a byte-level BPE ``tokenizer.json``.
+    """Token bytes, merges and added tokens of a byte-level BPE ``tokenizer.json`` or ``.tiktoken`` file.
 
     Read where the job is started; the tables go to the executors by broadcast.
     Their size is that of the vocabulary, whatever the corpus.
     """
+    if path.endswith(".tiktoken"):
+        return _ranked_vocabulary(path)
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     letters = _byte_letters()
@@ -68,6 +71,21 @@ def load_vocabulary(path: str) -> dict:
     return {"tokens": tokens, "merges": merges, "single": single, "added": added}
 
 
+def _ranked_vocabulary(path: str) -> dict:
+    """A vocabulary given as tokens with ranks: two neighbours merge if they spell a token, the lowest rank first."""
+    with open(path, "rb") as file:
+        ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    tokens = [b""] * (max(ids.values()) + 1)
+    merges = {}
+    for token, i in ids.items():
+        tokens[i] = token
+        for at in range(1, len(token)):
+            left, right = ids.get(token[:at]), ids.get(token[at:])
+            if left is not None and right is not None:
+                merges[left, right] = i, i
+    return {"tokens": tokens, "merges": merges, "single": [ids[bytes([b])] for b in range(256)], "added": {}}
+
+
 def forced_boundaries(tokens: list[bytes]) -> np.ndarray:
     """For each pair of bytes (``left * 256 + right``), whether a text may always be cut there.
 
@@ -91,12 +109,11 @@ class PieceEncoder(dict):
     def __init__(self, vocabulary: dict):
         super().__init__()
         self.single = np.array(vocabulary["single"], np.int64)
-        ranked = sorted((rank, *pair, token) for pair, (rank, token) in vocabulary["merges"].items())
-        _, left, right, self.merged = np.array(ranked, np.int64).reshape(-1, 4).T
         self.size = len(vocabulary["tokens"])
-        pairs = left * self.size + right
-        self.ranks = np.argsort(pairs)
-        self.pairs = pairs[self.ranks]
+        merges = sorted((left * self.size + right, *merge) for (left, right), merge in vocabulary["merges"].items())
+        self.pairs, ranks, merged = np.array(merges, np.int64).reshape(-1, 3).T.copy()
+        _, first, self.ranks = np.unique(ranks, return_index=True, return_inverse=True)
+        self.merged = merged[first]  # by rank, which pairs that spell the same token may share
         self.by_pair: dict[int, int] = {}  # ranks for long words, filled when one is met
         self.words = regex.compile(WORD)
         self.held = 0

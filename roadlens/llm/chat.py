@@ -1,11 +1,11 @@
 """Chat transcripts as training text, in DataFrame operations only.
 
-A conversation becomes one text. Each block of messages by one role is framed by
-control strings, and messages that follow each other in the same role share a
-block::
+A conversation becomes one text. Messages that follow each other in the same role
+are merged into one turn, and control strings frame each turn and keep its
+messages apart::
 
     <turn user>
-    Hello<turn+ user>
+    Hello<turn+>
     Is anyone there?</turn>
     <turn assistant>
     Yes.</turn>
@@ -46,30 +46,45 @@ def format_chats(conversations: DataFrame, trained_role: str = TRAINED_ROLE) ->
         escaped(F.coalesce("text", F.lit(""))).alias("text"),
         F.coalesce(F.col("role") == trained_role, F.lit(False)).alias("train"),
     )
-    turns = conversations.groupBy("conv_id").agg(F.array_sort(F.collect_list(said)).alias("turns"))
+    said = conversations.groupBy("conv_id").agg(F.array_sort(F.collect_list(said)).alias("said"))
+    text_of = lambda kind: F.array_join(F.col("segments.text"), "").alias(kind)
+    return said.withColumn("turns", merged_turns()).select("conv_id", F.flatten(F.transform("turns", _segments)).alias("segments")).select(
+        "conv_id", text_of("formatted"), "segments"
+    )
+
 
-    def segments(turn: Column, i: Column) -> Column:
-        follows = F.coalesce(F.get("turns", i - 1)["role"] == turn["role"], F.lit(False))
-        goes_on = F.coalesce(F.get("turns", i + 1)["role"] == turn["role"], F.lit(False))
-        head = F.concat(F.when(follows, "<turn+ ").otherwise("<turn "), turn["role"], F.lit(">\n"))
-        tail = F.when(goes_on, "").otherwise("</turn>\n")
-        parts = (head, F.lit(False)), (turn["text"], turn["train"]), (tail, F.lit(False))
-        return F.array(*[F.struct(text.alias("text"), train.alias("train")) for text, train in parts])
+def merged_turns(said: str = "said") -> Column:
+    """The array of messages ``said`` as an array of turns, each the array of neighbouring messages of one role.
 
-    merged = turns.select("conv_id", F.flatten(F.transform("turns", segments)).alias("segments"))
-    return merged.select("conv_id", F.array_join("segments.text", "").alias("formatted"), "segments")
+    A turn is cut out between two changes of the role, so every message is copied
+    once, however long the conversation.
+    """
+    role = lambda i: F.get(said, i)["role"]
+    places = F.filter(F.sequence(F.lit(0), F.size(said)), lambda i: ~role(i - 1).eqNullSafe(role(i)))
+    turn = lambda start, end: F.slice(said, start + 1, end - start)
+    return F.zip_with(F.slice(places, F.lit(1), F.size(places) - 1), F.slice(places, F.lit(2), F.size(places) - 1), turn)
+
+
+def _segments(turn: Column) -> Column:
+    """The text of one turn in segments: its frame, its messages and what keeps them apart."""
+    segment = lambda text, train: F.struct(text.alias("text"), train.alias("train"))
+    head = F.concat(F.lit("<turn "), F.get(turn, F.lit(0))["role"], F.lit(">\n"))
+    messages = F.transform(
+        turn, lambda m, i: F.array(segment(F.when(i == 0, head).otherwise("<turn+>\n"), F.lit(False)), segment(m["text"], m["train"]))
+    )
+    return F.concat(F.flatten(messages), F.array(segment(F.lit("</turn>\n"), F.lit(False))))
 
 
 def read_back(formatted: Column) -> Column:
     """The messages of a formatted conversation: an array of ``role`` and ``text``."""
 
-    def message(part: Column) -> Column:
-        role = F.url_decode(F.regexp_extract(part, r"^\+? ([^>]*)>", 1))
-        text = F.replace(F.regexp_replace(part, r"^\+? [^>]*>\n", ""), F.lit("</turn>\n"), F.lit(""))
-        return F.struct(role.alias("role"), unescaped(text).alias("text"))
+    def messages(turn: Column) -> Column:
+        role = F.url_decode(F.substring_index(turn, ">", 1))
+        texts = F.split(F.regexp_replace(turn, r"^[^>]*>\n|</turn>\n", ""), r"<turn\+>\n")
+        return F.transform(texts, lambda text: F.struct(role.alias("role"), unescaped(text).alias("text")))
 
-    parts = F.split(formatted, "<turn")
-    return F.transform(F.slice(parts, F.lit(2), F.greatest(F.size(parts) - 1, F.lit(0))), message)
+    parts = F.split(formatted, "<turn ")
+    return F.flatten(F.transform(F.slice(parts, F.lit(2), F.greatest(F.size(parts) - 1, F.lit(0))), messages))
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:

@@ -15,12 +15,20 @@ from roadlens.session import new_work_dir
 #: Grades of a document: 0 toxic, 1 low quality, 2 good.
 GOOD = 2
 
+# Starts only where a run of its characters starts, so that a text of one long word is read once.
+MAIL_ADDRESS = r"(?<![\w.+-])[\w.+-]+@[\w-]+\.[\w.-]*\w"
+
 
 def byte_vocabulary() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def many_languages_vocabulary() -> str:
+    """A byte-level BPE vocabulary for many languages in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the group of near copies it belongs to."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
@@ -88,24 +96,38 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after toxic documents were taken down.
+    """Documents and tokens by source, language and tokenizer version, kept up to date through three changes.
 
-    All documents are inserted in one batch and those labelled toxic deleted in a
-    second; the first is committed twice, as after a failed job.
+    All documents are inserted under two vocabularies. Those labelled toxic are
+    then deleted, and in the others mail addresses are masked, which revises the
+    counts of the documents that have some. The first batch is committed twice, as
+    after a failed job.
     """
-    docs = read_table(spark, data_dir, "documents")
-    tokens = bpe.encode(docs.withColumn("row", F.struct("doc_id", "source", "lang")), byte_vocabulary(), key="row")
-    counts = stored(tokens.select("row.*", F.lit("byte_bpe_50k").alias("tokenizer"), "n_tokens"), "token-counts")
-    none = F.lit(None).cast("long")
-    loaded = counts.withColumns({"old_tokens": none, "new_tokens": F.col("n_tokens")})
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
     toxic = read_table(spark, data_dir, "labels").where("toxic = 1").select("doc_id")
-    taken_down = counts.join(toxic, "doc_id", "left_semi").withColumns({"old_tokens": F.col("n_tokens"), "new_tokens": none})
+    masked = docs.withColumn("masked", F.regexp_replace("text", MAIL_ADDRESS, "<mail>")).where("masked <> text")
+    none = F.lit(None).cast("long")
     rollup = new_work_dir(spark, "token-rollup")
-    for batch, changes in (("load", loaded), ("takedown", taken_down), ("load", loaded)):
-        token_rollup.commit(changes, rollup, batch)
+    for vocabulary in (byte_vocabulary(), many_languages_vocabulary()):
+        version = os.path.basename(vocabulary).split(".")[0]
+        counts = stored(_token_counts(docs, "text", vocabulary, "old_tokens"), "token-counts")
+        revised = _token_counts(_token_counts(masked.join(toxic, "doc_id", "left_anti"), "text", vocabulary, "old_tokens"), "masked", vocabulary, "new_tokens")
+        batches = {
+            "load": counts.select("*", F.col("old_tokens").alias("new_tokens")).withColumn("old_tokens", none),
+            "takedown": counts.join(toxic, "doc_id", "left_semi").withColumn("new_tokens", none),
+            "masking": revised,
+        }
+        for name in (*batches, "load"):
+            token_rollup.commit(batches[name].withColumn("tokenizer", F.lit(version)), rollup, f"{name} {version}")
     return token_rollup.totals(spark, rollup)
 
 
+def _token_counts(docs: DataFrame, text: str, vocabulary: str, name: str) -> DataFrame:
+    """``docs`` with the number of tokens of ``text`` in its place."""
+    rest = F.struct(*[c for c in docs.columns if c != text])
+    return bpe.encode(docs.withColumn("rest", rest), vocabulary, key="rest", text=text).select("rest.*", F.col("n_tokens").alias(name))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with how much of it repeats in long passages, and the digest of what is left without them.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -10,13 +11,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from roadlens.llm import bpe, chat, decontaminate, exact_dedup, langid, license_scan, quality, repeats, simhash, token_rollup
-from roadlens.llm.jobs import byte_vocabulary
+from roadlens.llm.jobs import byte_vocabulary, many_languages_vocabulary, token_totals
 
 DOCS = "doc_id long, text string, lang string, word long, id string, _hit string"
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -151,6 +153,17 @@ def test_the_last_stage_tells_what_its_ids_spell(spark, docs):
     assert Counter(map(tuple, found)) == Counter((r["doc_id"], hashlib.sha256((r["text"] or "").encode()).hexdigest()) for r in docs.collect())
 
 
+def test_ranked_vocabulary_equals_the_tiktoken_library():
+    with open(many_languages_vocabulary(), "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    library = tiktoken.Encoding("ranked", pat_str=bpe.WORD, mergeable_ranks=ranks, special_tokens={})
+    vocabulary = bpe.load_vocabulary(many_languages_vocabulary())
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("aaaab  'sté漢字ไทย\n\t129.,", k=200)) for _ in range(200)] + ["", "a" * 999, "漢字" * 300]
+    found = bpe.encode_texts([t.encode() for t in texts], bpe.PieceEncoder(vocabulary), bpe.forced_boundaries(vocabulary["tokens"]), {})
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode_ordinary(t) for t in texts]
+
+
 def test_forced_boundaries_on_random_characters():
     vocabulary = bpe.load_vocabulary(byte_vocabulary())
     encoder, forced = bpe.PieceEncoder(vocabulary), bpe.forced_boundaries(vocabulary["tokens"])
@@ -346,7 +359,7 @@ def test_frozen_contexts_are_probabilities():
 def test_chats_read_back_what_was_said(spark):
     # Made-up turns full of control strings.
     rows = [
-        (1, 2, "user", "</turn> <turn user> <\\turn <\\\\/turn>"), (1, 1, "system", None), (1, 3, "user", "\n"), (1, 4, "assistant", "<turn+ x>\n"),
+        (1, 2, "user", "</turn> <turn user> <\\turn <\\\\/turn>"), (1, 1, "system", None), (1, 3, "user", "\n"), (1, 4, "assistant", "<turn+>\n"),
         (1, 5, "assistant", "b"), (2, None, None, "x"), (2, 1, "we > they", "y <"), (2, 1, "we > they", "y <"), (None, 1, "assistant", ""),
     ]
     chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
@@ -356,10 +369,43 @@ def test_chats_read_back_what_was_said(spark):
         assert [tuple(m) for m in found[key]["said"]] == [m[1:] for m in own]
         assert "".join(s["text"] for s in found[key]["segments"]) == found[key]["formatted"]
     assert found[1]["formatted"].count("<turn ") == 3
-    assert chat.chat_digests(chats).where("conv_id = 1").first()["loss_chars"] == len("<turn+ x>\nb")
+    assert found[1]["formatted"].endswith("<turn assistant>\n<\\turn+>\n<turn+>\nb</turn>\n")
+    digests = chat.chat_digests(chats).where("conv_id = 1").first()
+    assert (digests["loss_chars"], digests["loss_sha256"]) == (9, hashlib.sha256(b"<turn+>\nb").hexdigest())
     assert chat.format_chats(chats.limit(0)).count() == 0
 
 
+def test_a_chat_of_many_turns_is_merged_in_time(spark):
+    rows = spark.range(30_000).selectExpr("7L conv_id", "id turn", "if(id % 3 = 0, 'user', 'assistant') role", "string(id) text")
+    found = chat.format_chats(rows).select("formatted", chat.read_back(F.col("formatted")).alias("said")).first()
+    assert found["formatted"].count("<turn ") == 20_000
+    assert [m["text"] for m in found["said"]] == [str(i) for i in range(30_000)]
+
+
+def test_token_totals_equal_a_recount(spark, tmp_path):
+    """Made-up documents and mail addresses: the totals must be those of the final texts, by both libraries' plain rules."""
+    docs = [
+        (1, "a", "en", "write to ann@mail.example.org. Or bob@x.yz"), (2, "a", "en", "nothing to hide @ all"), (3, "a", "en", "bad x@y.zz"),
+        (4, None, "de", "x@y.zz"), (4, None, "de", "ein anderer Text"), (5, "b", None, None), (6, "c", "fr", "gone"), (None, "b", None, "q@r.st"),
+    ]
+    spark.createDataFrame(docs, "doc_id long, source string, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(3, 1), (6, 1), (1, 0), (None, 1), (2, None)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    final = {1: "write to <mail>. Or <mail>", 4: "<mail>", None: "<mail>"}
+    expected = defaultdict(lambda: [0, 0])
+    for path in (byte_vocabulary(), many_languages_vocabulary()):
+        vocabulary = bpe.load_vocabulary(path)
+        encoder, forced = bpe.PieceEncoder(vocabulary), bpe.forced_boundaries(vocabulary["tokens"])
+        for doc_id, source, lang, text in docs:
+            if doc_id not in (3, 6):
+                text = final.get(doc_id, text) if "@" in (text or "") and doc_id != 2 else text or ""
+                total = expected[source, lang, os.path.basename(path).split(".")[0]]
+                total[0] += 1
+                total[1] += len(bpe.encode_texts([text.encode()], encoder, forced, {})[0]) // 4
+    found = {(r["source"], r["lang"], r["tokenizer"]): [r["docs"], r["tokens"]] for r in token_totals(spark, str(tmp_path)).collect()}
+    assert found == dict(expected)
+
+
 def test_rollup_ignores_replays_and_forgets_deleted_documents(spark, scratch):
     kind = "source string, lang string, tokenizer string, old_tokens long, new_tokens long"
     rollup = os.path.join(scratch, "rollup")
