@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators import partials as P
 from roadlens.operators.filters import same_city_flag, same_street_flag
+from roadlens.operators.grid import segments_in_areas
 from roadlens.schemas import DEFAULT_BOX, MEASURES, BBox
 
 
@@ -58,20 +59,11 @@ def area_summaries(
 ) -> DataFrame:
     """The region summary for every named rectangle, empty areas included.
 
-    The containment test runs on the dimension tables (segment rows against
-    areas), giving (segment row, area)
-    pairs; per-segment partials of the readings then meet those pairs with an
-    equi-join on the segment id. Readings never take part in a range comparison.
+    Segments meet the rectangles around them through a grid; per-segment partials of
+    the readings then meet those pairs with an equi-join on the segment id. Readings
+    never take part in a range comparison.
     """
-    a = areas.select("area_id", "lat_min", "lat_max", "lon_min", "lon_max")
-
-    def inside(lat: str, lon: str) -> Column:
-        return (
-            (F.col(lat) > F.col("lat_min")) & (F.col(lat) < F.col("lat_max"))
-            & (F.col(lon) > F.col("lon_min")) & (F.col(lon) < F.col("lon_max"))
-        )
-
-    seg_areas = segments.join(a, inside("lat_1", "lon_1") & inside("lat_2", "lon_2")).select("report_id", "area_id")
+    seg_areas = segments_in_areas(segments.select("report_id", "lat_1", "lon_1", "lat_2", "lon_2"), areas).select("report_id", "area_id")
     joined = P.with_segments(P.per_segment(readings), seg_areas, ["area_id"])
     stats = joined.groupBy("area_id").agg(*P.merged_stats())
     return (

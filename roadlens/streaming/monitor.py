@@ -36,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadlens.functions.text import stable_id
 from roadlens.operators import partials as P
 from roadlens.operators.decode import decoded_readings, rejected_messages
+from roadlens.operators.grid import areas_of_segments
 from roadlens.operators.ranking import positions_within
 from roadlens.operators.stats import clamp_max, clamp_min, stat_names
 from roadlens.schemas import MEASURES
@@ -71,21 +72,6 @@ def _tag(level: str, key: Column) -> Column:
     return F.struct(F.lit(level).alias("level"), key.cast("string").alias("key"))
 
 
-def areas_of_segments(segments: DataFrame, areas: DataFrame) -> DataFrame:
-    """Every segment row with ``area_ids``: the areas holding both of its end points (maybe none)."""
-
-    def inside(lat: str, lon: str) -> Column:
-        return (
-            (F.col(lat) > F.col("lat_min")) & (F.col(lat) < F.col("lat_max"))
-            & (F.col(lon) > F.col("lon_min")) & (F.col(lon) < F.col("lon_max"))
-        )
-
-    rows = segments.withColumn("_row", F.monotonically_increasing_id())
-    bounds = areas.select("area_id", "lat_min", "lat_max", "lon_min", "lon_max")
-    hits = rows.join(bounds, inside("lat_1", "lon_1") & inside("lat_2", "lon_2"), "left")
-    return hits.groupBy("_row", *segments.columns).agg(F.collect_set("area_id").alias("area_ids")).drop("_row")
-
-
 def batch_partials(messages: DataFrame, segments: DataFrame, levels: Iterable[str], areas: DataFrame | None = None) -> DataFrame:
     """One partial row per window and group of the messages given (``PARTIAL_SCHEMA``).
 
