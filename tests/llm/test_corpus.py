@@ -391,14 +391,13 @@ def test_token_totals_equal_a_recount(spark, tmp_path):
     spark.createDataFrame(docs, "doc_id long, source string, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(3, 1), (6, 1), (1, 0), (None, 1), (2, None)]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-    final = {1: "write to <mail>. Or <mail>", 4: "<mail>", None: "<mail>"}
     expected = defaultdict(lambda: [0, 0])
     for path in (byte_vocabulary(), many_languages_vocabulary()):
         vocabulary = bpe.load_vocabulary(path)
         encoder, forced = bpe.PieceEncoder(vocabulary), bpe.forced_boundaries(vocabulary["tokens"])
         for doc_id, source, lang, text in docs:
             if doc_id not in (3, 6):
-                text = final.get(doc_id, text) if "@" in (text or "") and doc_id != 2 else text or ""
+                text = (text or "").replace("@", " at ")
                 total = expected[source, lang, os.path.basename(path).split(".")[0]]
                 total[0] += 1
                 total[1] += len(bpe.encode_texts([text.encode()], encoder, forced, {})[0]) // 4
