@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.text import mask_non_ascii
-from roadlens.operators import anomalies, congestion, delays, filters, forecast, graph, health, names, quality, ranking, report, sketches, timeseries
+from roadlens.operators import anomalies, congestion, delays, filters, forecast, graph, health, jams, names, quality, ranking, report, sketches, timeseries
 from roadlens.operators import partials as P
 from roadlens.operators.joins import enrich
 from roadlens.operators.stats import measure_aggs
@@ -280,6 +280,11 @@ def segment_congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame
     return congestion.episodes(read_readings(spark, data_dir))
 
 
+def traffic_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Congestion that spread from segment to segment, merged into whole jams with their start, end and size."""
+    return jams.jams(congestion.episodes(read_readings(spark, data_dir)), read_segments(spark, data_dir))
+
+
 # --- approximate summaries -------------------------------------------------
 
 
