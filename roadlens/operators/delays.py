@@ -60,7 +60,7 @@ def travel_time_shifts(readings: DataFrame, least_days: int = LEAST_DAYS) -> Dat
     days = used.groupBy("report_id", utc_day(F.col("observed_at")).alias("day")).agg(
         F.count("*").alias("_n"), F.avg(time).alias("_mean"), (F.var_pop(time) * F.count("*")).alias("_within"),
         F.min(time).alias("_least"), F.max(time).alias("_most"),
-    )
+    )
     segment = Window.partitionBy("report_id")
     earlier = segment.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     n_all, mean_all = F.sum("_n").over(segment), F.sum(F.col("_n") * F.col("_mean")).over(segment) / F.sum("_n").over(segment)
@@ -71,7 +71,7 @@ def travel_time_shifts(readings: DataFrame, least_days: int = LEAST_DAYS) -> Dat
     split = placed.select(
         "*", F.sum(spread).over(segment).alias("_total"), F.sum("_n").over(earlier).alias("_before"), F.sum(apart).over(earlier).alias("_sum"),
         F.count("*").over(earlier).alias("_days_before"), (F.min("_least").over(segment) < F.max("_most").over(segment)).alias("_varied"),
-    )
+    )
     fair = (F.col("_days_before") >= least_days) & (F.col("_days") - F.col("_days_before") >= least_days) & F.col("_varied")
     after = F.col("_all") - F.col("_before")
     gained = F.pow("_sum", F.lit(2)) * F.col("_all") / (F.col("_before") * after)

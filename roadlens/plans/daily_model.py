@@ -66,7 +66,7 @@ def daily_models(spark: SparkSession, model_dir: str) -> DataFrame:
     return fitted.select(
         "day", "n", F.col("before_n").alias("n_trained"), "weight_avg_speed", "weight_vehicle_count", "intercept",
         F.sqrt(F.greatest(around, F.lit(0.0)) + bias * bias).alias("rmse"),
-    )
+    )
 
 
 def newest_model(spark: SparkSession, model_dir: str) -> DataFrame:

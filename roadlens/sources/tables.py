@@ -39,3 +39,13 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "areas")
+
+
+def save_bucketed(rows: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
+    """Save ``rows`` as the catalog table ``table``, dealt by ``key`` into ``buckets`` files, and return it.
+
+    Rows that are dealt the same way join it without moving it. The table must not exist yet.
+    """
+    dealt = rows.repartition(buckets, key)
+    dealt.write.bucketBy(buckets, key).saveAsTable(table)
+    return rows.sparkSession.table(table)

@@ -90,7 +90,7 @@ def newest_per_segment(messages: DataFrame) -> DataFrame:
     return d.groupBy("report_id").agg(newest.alias("r")).select(
         F.col("report_id").alias("id"), "report_id", "r.event_time", *[f"r.{m}" for m in MEASURES], "r.message_id", "r.arrived_at",
         F.struct("r.event_time", "r.arrived_at", "r.message_id").alias("version"),
-    )
+    )
 
 
 def start_current_state(feed, output_dir, checkpoint_dir, trigger=None) -> StreamingQuery:

@@ -19,7 +19,9 @@ Rows are stored by hour, and a trigger reads only the hours of its own windows.
 and then the batches of an hour are merged into one snapshot. So the work of a
 trigger depends on what arrived, not on how long the monitor has been running.
 
-The join is planned anew for every trigger, from the segment table as it is then.
+The join is planned anew for every trigger, from the segment table as it is then. A
+segment table too large to broadcast can be stored in buckets (``tables.save_bucketed``):
+then a trigger's partial rows move to the segments, and the segments stay where they are.
 """
 
 from __future__ import annotations
@@ -72,13 +74,20 @@ def _tag(level: str, key: Column) -> Column:
     return F.struct(F.lit(level).alias("level"), key.cast("string").alias("key"))
 
 
-def batch_partials(messages: DataFrame, segments: DataFrame, levels: Iterable[str], areas: DataFrame | None = None) -> DataFrame:
+def batch_partials(
+    messages: DataFrame,
+    segments: DataFrame,
+    levels: Iterable[str],
+    areas: DataFrame | None = None,
+    segment_buckets: int | None = None,
+) -> DataFrame:
     """One partial row per window and group of the messages given (``PARTIAL_SCHEMA``).
 
     ``levels`` names the groups wanted besides the batch itself: ``street``,
     ``city``. With ``areas``, every area holding both end points of a segment is a
     group too. ``seen`` counts active readings, matched or not, and only grows
-    when partial rows are merged.
+    when partial rows are merged. ``segment_buckets`` is the number of buckets that
+    ``segments`` are stored in by ``report_id``, if they are.
     """
     names = ["report_id", "street_1", "street_2", "city_1", "city_2"]
     if areas is None:
@@ -87,6 +96,8 @@ def batch_partials(messages: DataFrame, segments: DataFrame, levels: Iterable[st
         ends = ["lat_1", "lon_1", "lat_2", "lon_2"]
         seg = areas_of_segments(segments.select(*names, *ends), areas).drop(*ends)
     per_segment = P.per_segment(active_messages(messages), ["batch_start"])
+    if segment_buckets:
+        per_segment = per_segment.repartition(segment_buckets, "report_id")
     joined = per_segment.join(seg.withColumn("_matched", F.lit(True)), "report_id", "left")
     matched = F.col("_matched").isNotNull()
     tags = [_tag("batch", F.lit(None))]
@@ -165,7 +176,7 @@ def result_tables(groups: DataFrame) -> dict[str, DataFrame]:
             *[clamp_min(F.col(c)).cast("float").alias(c) for c in lows], *[clamp_max(F.col(c)).cast("float").alias(c) for c in highs]
         ),
         "keyed_compat": keyed_compat(keyed),
-    }
+    }
 
 
 def peak_rankings(groups: DataFrame, level: str) -> DataFrame:
@@ -193,13 +204,14 @@ class MonitorSink:
     show_rankings: bool = True
     # (rows, table path, batch id) -> None; the Parquet upsert store by default.
     write: Callable[[DataFrame, str, int], None] = field(default=store.write_batch)
+    segment_buckets: int | None = None
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         spark, path = messages.sparkSession, f"{self.output_dir}/{PARTIALS}"
         levels = sorted({level for table in self.tables for level in LEVELS.get(table, ())})
         if QUARANTINE in self.tables:
             self.write(quarantined(messages), f"{self.output_dir}/{QUARANTINE}", batch_id)
-        own = batch_partials(messages, self.segments, levels, self.areas).persist()
+        own = batch_partials(messages, self.segments, levels, self.areas, self.segment_buckets).persist()
         merged = None
         try:
             store.write_batch(own, path, batch_id)
@@ -240,6 +252,7 @@ def start_monitor(
     show_rankings: bool = True,
     write: Callable[[DataFrame, str, int], None] = store.write_batch,
     areas: DataFrame | None = None,
+    segment_buckets: int | None = None,
 ) -> StreamingQuery:
     """Start the monitor on a streaming feed; results go under ``output_dir``.
 
@@ -249,9 +262,10 @@ def start_monitor(
     result tables named in ``tables`` are computed. ``write`` stores each of them
     (the Parquet upsert store by default; see ``store.cassandra_writer``). With
     ``areas``, every named area holding a segment becomes a group of level
-    ``area`` as well.
+    ``area`` as well. ``segment_buckets`` says how many buckets a bucketed segment
+    table has.
     """
-    sink = MonitorSink(output_dir, segments, tuple(tables), areas, show_rankings, write)
+    sink = MonitorSink(output_dir, segments, tuple(tables), areas, show_rankings, write, segment_buckets)
     writer = feed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"processingTime": BATCH_INTERVAL})).start()
 

@@ -58,7 +58,7 @@ def long_history(spark, scratch):
     triggers = spark.range(1000).select(
         F.timestamp_seconds(F.lit(HOUR * 3600) + F.floor(F.col("id") / 10) * 3600 + F.col("id") % 10 * 10).alias("batch_start"),
         F.lit("batch").alias("level"), F.lit(1).cast("long").alias("seen"), F.lit(1).cast("long").alias("_n"), F.col("id").alias("epoch"),
-    )
+    )
     rows = triggers.withColumn("period", store.hour_of(triggers)).repartition("period")
     rows.write.partitionBy("period", "epoch").parquet(f"{scratch}/out/{monitor.PARTIALS}")
     return f"{scratch}/out"
