@@ -153,7 +153,7 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         "cluster_inertia": of_cluster([inertia.get(i, 0) for i in range(len(digests))], "bigint"),
         "inertia": F.lit(sum(inertia.values())).cast("long"),
         "centroid_sha256": of_cluster(digests, "string"),
-    })
+    })
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def parse(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> dict[s
     return {
         "row": row, "start": start, "windows": windows, "early": early,
         "phrase": whole.view(np.int64), "left": left.view(np.int64), "right": right.view(np.int64),
-    }
+    }
 
 
 def _phrases(texts: DataFrame, length: int) -> DataFrame:
@@ -205,7 +205,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         "n.key", "n.shares", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n.shares") - 1)).alias("share"),
         F.xxhash64("n.phrase", "n.middle", "n.side").alias("part"),
         F.substring("text", (F.col("n.start") + from_window + 1).cast("int"), (n_windows + length - 1).cast("int")).alias("bytes"),
-    )
+    )
     found = _repeated_windows(parts, length)
 
     single = unsure.where("copies = 1").select("id", "seal", F.xxhash64(*SAME, "side").alias("part"), (F.col("start") + F.when(F.col("side") == 0, 0).otherwise(F.col("early"))).alias("base"))

@@ -19,7 +19,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNSPACED = [
     (0x0E00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x2E80, 0xA4CF),
     (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9D), (0x1B000, 0x1B16F),
-]
+]
 _PLANE_2 = 0x20000
 
 

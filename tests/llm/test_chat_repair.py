@@ -76,7 +76,7 @@ def chats(spark):
         (2, None, "user", "a."), (2, 3, "user", "a."), (2, 3, "user", "a."), (2, 3, "assistant", "\t "), (2, 9, "tool", "x?"),
         (3, 1, None, None), (4, 2, "assistant", "Ünd so weiter!"), (None, 1, "user", "b."), (None, 2, "assistant", "c."), (5, None, "", "　"),
         *((6, i, "user" if i % 2 else "assistant", f"{i}.") for i in range(1, 451)),
-    ]
+    ]
     return spark.createDataFrame([(*r, "x", 0) for r in rows], "conv_id long, turn int, role string, text string, fault string, place int").repartition(4)
 
 

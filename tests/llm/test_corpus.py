@@ -44,7 +44,7 @@ def docs(spark):
         base, base.upper(), base, edited(base, [5]), edited(base, [5, 90]), edited(base, [300]), words(2, 300),
         words(3, 100) + " " + base[:900] + " " + words(4, 50), words(5, 20) + base[300:700], "a" * 1500, "a" * 450, "É " * 300,
         "é " * 300, "", None, "   \n\t", "one", "one two three", "ONE two three", "x" * 399, "<|endoftext|> b <|endoftext|>", "  　 'll's 12a\r\n",
-    ]
+    ]
     rows = [(i, t, "en", 7, "x", None) for i, t in enumerate(texts)]
     rows += [rows[3], (None, base, None, None, None, None), (None, None, None, None, None, None)]
     return spark.createDataFrame(rows, DOCS).repartition(3)
@@ -220,7 +220,7 @@ def test_leaks_are_found_in_any_order_of_passages(spark, docs):
     leaks = found.select("doc_id", decontaminate.leaked_items(found, benchmark).alias("leaks")).collect()
     assert {r["doc_id"]: [(x["item_id"], x["coverage"]) for x in r["leaks"]] for r in leaks} == {
         1: [(1, 1.0)], 2: [(2, 1.0)], 3: [], 4: [], 5: [(2, 1.0)]
-    }
+    }
     none = docs.select(F.size(decontaminate.leaked_items(docs, benchmark.limit(0))).alias("n"))
     assert {r["n"] for r in none.collect()} == {0}
 
@@ -229,12 +229,12 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     items = [
         (1, "Who wrote Hamlet?"), (2, "太陽系で一番大きい惑星は何ですか"), (3, "光合作用"), (4, "เมืองหลวงของประเทศไทยคืออะไร"), (5, "Zweiundvierzig"),
         (6, "?!"), (7, "Où est né Molière ?"), (8, "𠀀𠀁"),
-    ]
+    ]
     texts = [
         ("Quiz: “who wrote Hamlet”—who wrote Hamlet?", [1]), ("who really wrote Hamlet", []), ("問題。太陽系で一番大きい惑星は何ですか？木星です。", [2]),
         ("植物通过光合作用获得能量。", [3]), ("光合的作用", []), ("ถาม:เมืองหลวงของประเทศไทยคืออะไรตอบ", [4]), ("zweiundvierzig", [5]),
         ("zweiundvierzigste ?!", []), ("«Où est né Molière»", [7]), ("x𠀀𠀁", [8]), ("Who wrote", []), ("Hamlet?", []),
-    ]
+    ]
     found = spark.createDataFrame(texts, "text string, want array<long>").coalesce(1)
     leaks = decontaminate.leaked_items(found, spark.createDataFrame(items, "item_id long, text string"))
     for r in found.select("text", "want", leaks.alias("got")).collect():
@@ -252,7 +252,7 @@ def test_licenses_with_changed_words(spark):
         ("x y. This work is (c) licensed under the GNU General Public License , version 3. " + words(1, 50), ["GPL-3.0"]),
         ("Released under the MIT License.\nReleased under the MIT License.\nAll rights reserved.", ["MIT", "all rights reserved"]),
         ("the license of a driver under the version", []), ("", []), (None, []),
-    ]
+    ]
     found = spark.createDataFrame(texts, "text string, want array<string>").select("want", license_scan.licenses().alias("got"))
     for r in found.collect():
         assert sorted(x["license"] for x in r["got"]) == r["want"]
@@ -266,7 +266,7 @@ def test_neighbouring_licenses_are_told_apart(spark):
         ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
         ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
         ("Released under the Foo License.", []), ("Licensed under the Apache License, Version 3.0.", []), ("All images: some rights reserved.", []),
-    ]
+    ]
     found = spark.createDataFrame(texts, "text string, want array<string>").select("text", "want", license_scan.licenses().alias("got"))
     for r in found.collect():
         assert sorted(x["license"] for x in r["got"]) == r["want"], r["text"]
@@ -314,7 +314,7 @@ def test_license_texts_and_file_headers(spark):
         (mit, ["MIT"]), (isc, ["ISC"]), ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
         ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", ["LGPL-3.0"]), ("// SPDX-License-Identifier: MPL-2.0", ["MPL-2.0"]),
         ("You may copy it under the terms of the GNU GPLv3.", ["GPL-3.0"]), ("as the GNU General Public License, version 2, says", []),
-    ]
+    ]
     found = spark.createDataFrame(texts, "text string, want array<string>").select("text", "want", license_scan.licenses().alias("got"))
     for r in found.collect():
         assert sorted(x["license"] for x in r["got"]) == r["want"], r["text"]
@@ -361,7 +361,7 @@ def test_chats_read_back_what_was_said(spark):
     rows = [
         (1, 2, "user", "</turn> <turn user> <\\turn <\\\\/turn>"), (1, 1, "system", None), (1, 3, "user", "\n"), (1, 4, "assistant", "<turn+>\n"),
         (1, 5, "assistant", "b"), (2, None, None, "x"), (2, 1, "we > they", "y <"), (2, 1, "we > they", "y <"), (None, 1, "assistant", ""),
-    ]
+    ]
     chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     found = {r["conv_id"]: r for r in chat.format_chats(chats).withColumn("said", chat.read_back(F.col("formatted"))).collect()}
     for key in (1, 2, None):
@@ -387,7 +387,7 @@ def test_token_totals_equal_a_recount(spark, tmp_path):
     docs = [
         (1, "a", "en", "write to ann@mail.example.org. Or bob@x.yz"), (2, "a", "en", "nothing to hide @ all"), (3, "a", "en", "bad x@y.zz"),
         (4, None, "de", "x@y.zz"), (4, None, "de", "ein anderer Text"), (5, "b", None, None), (6, "c", "fr", "gone"), (None, "b", None, "q@r.st"),
-    ]
+    ]
     spark.createDataFrame(docs, "doc_id long, source string, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(3, 1), (6, 1), (1, 0), (None, 1), (2, None)]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

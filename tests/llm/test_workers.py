@@ -30,7 +30,7 @@ for job in sys.argv[3:]:
 """
 JOBS = [
     "pipeline", "license_notices", "document_languages", "repeated_passages", "benchmark_leaks", "document_grades", "token_totals",
-]
+]
 
 
 def test_jobs_run_without_the_package_on_workers(sf_small, scratch):
