@@ -20,8 +20,8 @@ from roadlens.plans.regression import LABEL_WEIGHTS, coefficients, train
 from roadlens.schemas import MEASURES
 from roadlens.session import new_work_dir, stream_partitions
 from roadlens.sources.feed import feed_stream
-from roadlens.sources.tables import read_areas, read_feed, read_segments, table_path
-from roadlens.streaming import dedup, feeds, monitor, silence, store
+from roadlens.sources.tables import read_areas, read_feed, read_readings, read_segments, table_path
+from roadlens.streaming import alerts, dedup, feeds, monitor, silence, store
 
 DRAIN = {"availableNow": True}
 
@@ -226,6 +226,15 @@ def stream_silent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return silence.silences(spark, read_segments(spark, data_dir), f"{work}/out")
 
 
+def stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts on segments that slowed to under half their normal speed, those that still last included."""
+    work = new_work_dir(spark, "alerts")
+    alerts.normal_speeds(read_readings(spark, data_dir)).write.parquet(f"{work}/normal-speeds")
+    normal = spark.read.parquet(f"{work}/normal-speeds")
+    _drain(spark, lambda: alerts.start_alerts(feed_of(spark, data_dir), normal, f"{work}/out", f"{work}/checkpoint", DRAIN))
+    return alerts.alerts(spark, f"{work}/out")
+
+
 def train_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the stored readings, report the fit, then score every decoded feed message."""
     work = new_work_dir(spark, "train-score")

@@ -20,6 +20,7 @@ def test_stream_job_matches_sql(spark, sf_mid, name):
 
 
 ODD_CASES = [
+    "stream_congestion_alerts",
     "stream_traffic_monitor",
     "stream_enriched",
     "stream_event_time_street_windows",

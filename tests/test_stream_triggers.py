@@ -10,8 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadlens.sources.feed import feed_stream
-from roadlens.sources.tables import read_feed, read_segments
-from roadlens.streaming import dedup, feeds, jobs, silence
+from roadlens.sources.tables import read_feed, read_readings, read_segments
+from roadlens.streaming import alerts, dedup, feeds, jobs, silence
 from tests.oracle import assert_matches_sql
 
 SQL_DIR = Path(jobs.__file__).parent
@@ -92,3 +92,23 @@ def test_an_empty_feed_gives_no_rows(spark, sf_small, name, tmp_path):
         spark.read.parquet(f"{sf_small}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     result = getattr(jobs, name)(spark, str(tmp_path))
     assert result.count() == 0 and result.columns == getattr(jobs, name)(spark, sf_small).columns
+
+
+def test_alerts_over_many_triggers_and_a_restart(spark, sf_mid, scratch, monkeypatch):
+    """Eight triggers, a restart after each, one of them processed again; the state is stored whole every third time."""
+    monkeypatch.setattr(alerts, "FULL_STATE_EVERY", 3)
+    feed = read_feed(spark, sf_mid).withColumn("_part", F.ntile(8).over(Window.orderBy("arrived_at", "message_id"))).persist()
+    normal = alerts.normal_speeds(read_readings(spark, sf_mid)).persist()
+    lasting = 0
+    for part in range(1, 9):
+        feed.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(f"{scratch}/feed/part-{part}")
+        for _ in range(2 if part == 5 else 1):
+            alerts.start_alerts(feed_stream(spark, f"{scratch}/feed/part-*", 1), normal, f"{scratch}/out", f"{scratch}/ck", DRAIN).awaitTermination()
+            if part == 5:  # as after a crash just before the trigger was committed
+                for name in (f"{scratch}/ck/commits/4", f"{scratch}/ck/commits/.4.crc"):
+                    Path(name).unlink(missing_ok=True)
+        lasting += alerts.alerts(spark, f"{scratch}/out").where("cleared_at IS NULL").count()
+    assert lasting > 0  # alerts are reported before they are cleared
+    assert_matches_sql(alerts.alerts(spark, f"{scratch}/out"), (SQL_DIR / "stream_congestion_alerts.sql").read_text(), sf_mid)
+    feed.unpersist()
+    normal.unpersist()
