@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.parsing import READING_ID_FIELD, field, is_integer, payload_text, reading_struct
+from roadlens.operators.copies import dealt
 from roadlens.operators.decode import parse_once
 from roadlens.schemas import MEASURES
 from roadlens.session import new_work_dir
@@ -63,7 +64,7 @@ def parsed_lines(lines: DataFrame, feed: DataFrame) -> DataFrame:
 def first_copies(rows: DataFrame) -> DataFrame:
     """One row per reading: the copy with the smallest origin."""
     columns = ["origin", "report_id", *MEASURES, "observed_at"]
-    return rows.groupBy("reading_id").agg(F.min(F.struct(*columns)).alias("_first")).select("reading_id", "_first.*")
+    return dealt(rows, "reading_id").groupBy("reading_id").agg(F.min(F.struct(*columns)).alias("_first")).select("reading_id", "_first.*")
 
 
 def _append_new(rows: DataFrame, path: str, schema: str, key: list[str]) -> None:
