@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.timebuckets import utc_day
+from roadlens.operators.copies import once
 from roadlens.session import new_work_dir
 from roadlens.sources.tables import read_readings
 
@@ -26,8 +27,7 @@ SUMS_SCHEMA = "n long, " + ", ".join(f"{c} double" for c in SUMS[1:]) + ", day d
 def usable(readings: DataFrame) -> DataFrame:
     """Readings with a time stamp, both features and a travel time, copies once, with their UTC ``day``."""
     known = F.col("observed_at").isNotNull() & F.col(_FIRST).isNotNull() & F.col(_SECOND).isNotNull() & (F.col(LABEL) > 0)
-    rows = readings.where(known).select("reading_id", utc_day(F.col("observed_at")).alias("day"), *FEATURES, LABEL)
-    return rows.dropDuplicates(["reading_id"])
+    return once(readings, known, utc_day(F.col("observed_at")).alias("day"), *FEATURES, LABEL)
 
 
 def learn_days(rows: DataFrame, model_dir: str) -> None:

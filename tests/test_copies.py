@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from roadlens.operators import copies
-from roadlens.plans import history
+from roadlens.plans import daily_model, history
+from roadlens.sources.tables import read_readings
 from tests.fixtures import readings_df
 
 
@@ -18,3 +19,8 @@ def test_first_copies_of_the_history(spark, few_rows_a_task):
     rows = readings_df(spark).withColumn("origin", history._origin("table"))
     found = history.first_copies(rows.union(rows))
     assert found.rdd.getNumPartitions() == 16 and found.count() == 8
+
+
+def test_readings_that_a_daily_model_learns_from(spark, few_rows_a_task, sf_small):
+    rows = read_readings(spark, sf_small).limit(30)
+    assert daily_model.usable(rows.union(rows)).rdd.getNumPartitions() == 60
