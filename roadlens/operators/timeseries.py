@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.timebuckets import hour_start, utc_day, utc_hour_of_day
 from roadlens.operators import partials as P
+from roadlens.operators.copies import dealt
 from roadlens.operators.filters import same_city, same_street
 
 INTERVALS_PER_DAY = 288  # five-minute intervals in a day
@@ -80,9 +81,10 @@ def hour_of_day_profile(readings: DataFrame, segments: DataFrame) -> DataFrame:
 
 def segment_daily_coverage(readings: DataFrame) -> DataFrame:
     """Per segment and UTC day: distinct five-minute stamps, rows and missing intervals."""
+    rows = _timed(readings).select("report_id", utc_day(F.col("observed_at")).alias("day"), "observed_at")
     return (
-        _timed(readings)
-        .groupBy("report_id", utc_day(F.col("observed_at")).alias("day"))
+        dealt(rows, "report_id", "day", count=readings.count())
+        .groupBy("report_id", "day")
         .agg(F.count_distinct("observed_at").alias("intervals"), F.count(F.lit(1)).alias("n"))
         .withColumn("missing", F.greatest(F.lit(INTERVALS_PER_DAY) - F.col("intervals"), F.lit(0)).cast("long"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadlens.operators import copies
+from roadlens.operators import copies, timeseries
 from roadlens.plans import daily_model, history
 from roadlens.sources.tables import read_readings
 from tests.fixtures import readings_df
@@ -24,3 +24,8 @@ def test_first_copies_of_the_history(spark, few_rows_a_task):
 def test_readings_that_a_daily_model_learns_from(spark, few_rows_a_task, sf_small):
     rows = read_readings(spark, sf_small).limit(30)
     assert daily_model.usable(rows.union(rows)).rdd.getNumPartitions() == 60
+
+
+def test_daily_coverage(spark, few_rows_a_task, sf_small):
+    rows = read_readings(spark, sf_small).limit(30)
+    assert timeseries.segment_daily_coverage(rows).rdd.getNumPartitions() == 30
