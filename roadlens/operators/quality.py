@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.operators.copies import dealt
 
 
 def unmatched_readings(readings: DataFrame, segments: DataFrame) -> DataFrame:
@@ -39,5 +40,6 @@ def duplicate_segment_ids(segments: DataFrame) -> DataFrame:
 
 def duplicate_rows(readings: DataFrame) -> DataFrame:
     """Readings delivered more than once. ``reading_id`` identifies a reading: rows that share it are copies."""
-    copies = readings.groupBy("reading_id", "report_id").agg(F.count(F.lit(1)).alias("copies"))
+    rows = dealt(readings.select("reading_id", "report_id"), "reading_id")
+    copies = rows.groupBy("reading_id", "report_id").agg(F.count(F.lit(1)).alias("copies"))
     return copies.where(F.col("copies") > 1).select("reading_id", "report_id", "copies")

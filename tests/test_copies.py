@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadlens.operators import copies, timeseries
+from roadlens.operators import copies, quality, timeseries
 from roadlens.plans import daily_model, history
 from roadlens.sources.tables import read_readings
 from tests.fixtures import readings_df
@@ -29,3 +29,10 @@ def test_readings_that_a_daily_model_learns_from(spark, few_rows_a_task, sf_smal
 def test_daily_coverage(spark, few_rows_a_task, sf_small):
     rows = read_readings(spark, sf_small).limit(30)
     assert timeseries.segment_daily_coverage(rows).rdd.getNumPartitions() == 30
+
+
+def test_duplicate_rows(spark, few_rows_a_task):
+    rows = readings_df(spark)
+    found = quality.duplicate_rows(rows.union(rows))
+    assert found.rdd.getNumPartitions() == 16
+    assert {tuple(r)[::2] for r in found.collect()} == {(i, 2) for i in range(1, 9)}
