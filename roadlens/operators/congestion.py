@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.timebuckets import seconds_between
+from roadlens.operators.copies import once
 
 SLOW_SHARE = 0.5  # of the segment's mean speed
 LONGEST_GAP_SECONDS = 30 * 60
@@ -24,11 +25,9 @@ def episodes(readings: DataFrame, slow_share: float = SLOW_SHARE, longest_gap: i
     the segment. A run ends at a time that is not slow and at a gap of more than
     ``longest_gap`` seconds.
     """
-    moving = readings.where(
-        F.col("observed_at").isNotNull() & F.col("avg_speed").isNotNull() & (F.col("vehicle_count") > 0)
-    )
-    once = moving.select("reading_id", "report_id", "observed_at", "avg_speed", "vehicle_count").dropDuplicates(["reading_id"])
-    times = once.groupBy("report_id", "observed_at").agg(
+    moving = F.col("observed_at").isNotNull() & F.col("avg_speed").isNotNull() & (F.col("vehicle_count") > 0)
+    used = once(readings, moving, "report_id", "observed_at", "avg_speed", "vehicle_count")
+    times = used.groupBy("report_id", "observed_at").agg(
         F.sum("avg_speed").alias("_sum"), F.count(F.lit(1)).alias("_n"), F.sum("vehicle_count").alias("_vehicles")
     )
     segment = Window.partitionBy("report_id")

@@ -8,10 +8,11 @@ readings it has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.timebuckets import utc_day
+from roadlens.operators.copies import once
 from roadlens.operators.filters import same_street
 
 FREE_PERCENT = 15  # of a segment's readings are no slower than its free travel time
@@ -19,11 +20,6 @@ LEAST_DAYS = 7
 TIE = 1e-9
 
 
-def _once(readings: DataFrame, condition: Column, *columns: str) -> DataFrame:
-    """The columns named, of readings that meet the condition, copies once."""
-    return readings.where(condition).select("reading_id", "report_id", *columns).dropDuplicates(["reading_id"])
-
-
 def hours_lost(readings: DataFrame, segments: DataFrame, free_percent: int = FREE_PERCENT) -> DataFrame:
     """Per street: readings, vehicles and the vehicle hours they lost against the free travel time of their segment.
 
@@ -31,7 +27,7 @@ def hours_lost(readings: DataFrame, segments: DataFrame, free_percent: int = FRE
     segment's readings do not exceed. A segment counts once for each street it starts
     and ends on.
     """
-    used = _once(readings, (F.col("avg_measured_time") > 0) & (F.col("vehicle_count") > 0), "avg_measured_time", "vehicle_count")
+    used = once(readings, (F.col("avg_measured_time") > 0) & (F.col("vehicle_count") > 0), "report_id", "avg_measured_time", "vehicle_count")
     times = used.groupBy("report_id", "avg_measured_time").agg(F.count("*").alias("_n"), F.sum("vehicle_count").alias("_vehicles"))
     segment = Window.partitionBy("report_id")
     as_fast = F.sum("_n").over(segment.orderBy("avg_measured_time"))
@@ -55,7 +51,7 @@ def travel_time_shifts(readings: DataFrame, least_days: int = LEAST_DAYS) -> Dat
     needs readings on ``least_days`` days. ``explained`` is the share of all squared
     differences from the overall mean that the split removes.
     """
-    used = _once(readings, F.col("observed_at").isNotNull() & (F.col("avg_measured_time") > 0), "observed_at", "avg_measured_time")
+    used = once(readings, F.col("observed_at").isNotNull() & (F.col("avg_measured_time") > 0), "report_id", "observed_at", "avg_measured_time")
     time = F.col("avg_measured_time")
     days = used.groupBy("report_id", utc_day(F.col("observed_at")).alias("day")).agg(
         F.count("*").alias("_n"), F.avg(time).alias("_mean"), (F.var_pop(time) * F.count("*")).alias("_within"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.timebuckets import utc_hour_of_day
+from roadlens.operators.copies import once
 
 GROUPS = 5
 HOURS = 24
@@ -24,9 +25,9 @@ def day_patterns(readings: DataFrame) -> DataFrame:
     Copies of a reading count once. Segments without readings in some hour, or
     without any vehicle, have no pattern.
     """
-    counted = readings.where(F.col("observed_at").isNotNull() & F.col("vehicle_count").isNotNull())
-    once = counted.select("reading_id", "report_id", "observed_at", "vehicle_count").dropDuplicates(["reading_id"])
-    hours = once.groupBy("report_id", utc_hour_of_day(F.col("observed_at")).alias("hour")).agg(F.avg("vehicle_count").alias("mean"))
+    counted = F.col("observed_at").isNotNull() & F.col("vehicle_count").isNotNull()
+    used = once(readings, counted, "report_id", "observed_at", "vehicle_count")
+    hours = used.groupBy("report_id", utc_hour_of_day(F.col("observed_at")).alias("hour")).agg(F.avg("vehicle_count").alias("mean"))
     days = hours.groupBy("report_id").agg(F.array_sort(F.collect_list(F.struct("hour", "mean"))).alias("hours"), F.sum("mean").alias("total"))
     whole = days.where((F.size("hours") == HOURS) & (F.col("total") > 0))
     return whole.select("report_id", F.transform("hours", lambda h: h["mean"] / F.col("total")).alias("pattern"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadlens.operators.copies import once
 from roadlens.operators.decode import decoded_readings
 from roadlens.streaming import store
 from roadlens.streaming.monitor import BATCH_INTERVAL
@@ -33,9 +34,8 @@ STATE_SCHEMA = "report_id string, newest timestamp, message_id long, raised_at t
 
 def normal_speeds(readings: DataFrame) -> DataFrame:
     """The mean speed of every segment over its stored readings with vehicles, copies once."""
-    moving = readings.where((F.col("vehicle_count") > 0) & F.col("avg_speed").isNotNull())
-    once = moving.select("reading_id", "report_id", "avg_speed").dropDuplicates(["reading_id"])
-    return once.groupBy("report_id").agg(F.avg("avg_speed").alias("normal_speed"))
+    moving = (F.col("vehicle_count") > 0) & F.col("avg_speed").isNotNull()
+    return once(readings, moving, "report_id", "avg_speed").groupBy("report_id").agg(F.avg("avg_speed").alias("normal_speed"))
 
 
 def judged_messages(messages: DataFrame, normal: DataFrame, state: DataFrame) -> DataFrame:

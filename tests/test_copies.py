@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from roadlens.operators import copies, quality, timeseries
+from roadlens.operators import copies, delays, quality, timeseries
 from roadlens.plans import daily_model, history
 from roadlens.sources.tables import read_readings
-from tests.fixtures import readings_df
+from tests.fixtures import readings_df, segments_df
 
 
 @pytest.fixture()
@@ -36,3 +37,15 @@ def test_duplicate_rows(spark, few_rows_a_task):
     found = quality.duplicate_rows(rows.union(rows))
     assert found.rdd.getNumPartitions() == 16
     assert {tuple(r)[::2] for r in found.collect()} == {(i, 2) for i in range(1, 9)}
+
+
+def test_hours_lost_group_dealt_readings(spark, few_rows_a_task, capsys):
+    delays.hours_lost(readings_df(spark), segments_df(spark)).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_once(spark, few_rows_a_task):
+    rows = readings_df(spark)
+    found = copies.once(rows.union(rows), F.col("vehicle_count") > 0, "report_id")
+    assert found.columns == ["reading_id", "report_id"] and found.rdd.getNumPartitions() == 16
+    assert sorted(r.reading_id for r in found.collect()) == [1, 3, 4, 5, 6, 8]
